@@ -123,3 +123,23 @@ def approx_history_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rows_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of the hourly history per city."""
     return history.rows_per_city(tables.history_table(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the profile jobs over the history table (session zone UTC).
+
+HISTORY_PROFILE_SQL = """
+SELECT count(*) AS rows, count(DISTINCT city) AS cities,
+       min(observed_at) AS first_observed_at, max(observed_at) AS last_observed_at,
+       count(*) FILTER (WHERE city IS NULL) + count(*) FILTER (WHERE observed_at IS NULL)
+         + count(*) FILTER (WHERE temperature_2m IS NULL) AS key_nulls,
+       count(european_aqi) / count(*) * 100 AS aqi_present_pct,
+       min(european_aqi) AS min_european_aqi, max(european_aqi) AS max_european_aqi,
+       min(pm2_5) AS min_pm2_5, max(pm2_5) AS max_pm2_5,
+       min(temperature_2m) AS min_temperature_2m, max(temperature_2m) AS max_temperature_2m
+FROM air_history
+"""
+
+ROWS_PER_CITY_SQL = "SELECT city, count(*) AS rows FROM air_history GROUP BY city"
+
+EXPORT_HISTORY_SQL = "SELECT *, row_number() OVER (ORDER BY city, observed_at) AS position FROM air_history"

@@ -136,3 +136,131 @@ def wind_pm25_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wind_pm25_trend(spark: SparkSession, tables_dir: str, points: int = 50) -> DataFrame:
     """Least-squares PM2.5-on-wind line sampled at evenly spaced winds."""
     return analytics.wind_pm25_trend(analytics.daily_wind_pm25(selection(spark, tables_dir)), points)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent statements of what the jobs above return, in DuckDB's dialect,
+# over the input tables registered as views under their own names, with the
+# session time zone set to UTC. The tests compare each job with its statement.
+
+_FRAME = (
+    "(SELECT * REPLACE (CAST(european_aqi AS DOUBLE) AS european_aqi), "
+    "CAST(observed_at AS DATE) AS day FROM air_history)"
+)
+_GROUP = "city, country_name, latitude, longitude, population"
+_GROUP_NOT_NULL = " AND ".join(f"{c} IS NOT NULL" for c in _GROUP.split(", "))
+_METRIC_NAMES = ["european_aqi", "pm2_5", "pm10", "ozone", "nitrogen_dioxide"]
+
+ANALYTICS_FRAME_SQL = f"SELECT * FROM {_FRAME}"
+
+FILTER_CITY_DATES_SQL = f"SELECT * FROM {_FRAME} WHERE city IS NOT NULL"
+
+FILTER_DOMAINS_SQL = "SELECT DISTINCT country_name, city FROM air_history WHERE country_name IS NOT NULL"
+
+SELECTION_SUMMARY_SQL = f"""
+SELECT min(day) AS first_day, max(day) AS last_day,
+       count(*) FILTER (WHERE city IS NOT NULL) AS readings,
+       count(DISTINCT city) AS cities
+FROM {_FRAME}
+"""
+
+CITY_METRIC_RANKING_SQL = f"""
+SELECT {_GROUP}, round_even(avg(european_aqi) * 10, 0) / 10 AS value, count(*) AS readings
+FROM {_FRAME} WHERE {_GROUP_NOT_NULL}
+GROUP BY {_GROUP}
+"""
+
+CITY_RANKING_ALL_METRICS_SQL = (
+    "SELECT metric, " + _GROUP + ", value, readings, CAST(row_number() OVER (PARTITION BY metric "
+    "ORDER BY value DESC NULLS LAST, city, country_name, latitude, longitude, population) AS INTEGER) AS rank FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{m}' AS metric, {_GROUP}, round_even(avg({m}) * 10, 0) / 10 AS value, count(*) AS readings "
+        f"FROM {_FRAME} WHERE {_GROUP_NOT_NULL} GROUP BY {_GROUP}"
+        for m in _METRIC_NAMES
+    )
+    + ")"
+)
+
+DAILY_CITY_SERIES_SQL = f"SELECT day, city, avg(european_aqi) AS value FROM {_FRAME} GROUP BY day, city"
+
+DAILY_SERIES_ALL_METRICS_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS metric, day, city, avg({m}) AS value FROM {_FRAME} GROUP BY day, city" for m in _METRIC_NAMES
+)
+
+MONTH_ORDER_SQL = """
+SELECT month_name, first_observed_at,
+       CAST(row_number() OVER (ORDER BY first_observed_at, month_name) AS INTEGER) AS position
+FROM (SELECT month_name, min(observed_at) AS first_observed_at FROM air_history GROUP BY month_name)
+"""
+
+_MONTHS = ["Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec", "Jan", "Feb", "Mar", "Apr", "May"]
+HOUR_MONTH_MATRIX_SQL = (
+    "SELECT hour, "
+    + ", ".join(
+        f"round_even(avg(european_aqi) FILTER (WHERE month_name = '{m}') * 10, 0) / 10 AS \"{m}\"" for m in _MONTHS
+    )
+    + f" FROM {_FRAME} WHERE european_aqi IS NOT NULL AND city IS NOT NULL GROUP BY hour"
+)
+
+SEASONAL_PROFILE_ALL_METRICS_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS metric, hour, month_name, round_even(avg({m}) * 10, 0) / 10 AS value "
+    f"FROM {_FRAME} WHERE {m} IS NOT NULL GROUP BY hour, month_name"
+    for m in _METRIC_NAMES
+)
+
+CATEGORY_MIX_SQL = """
+SELECT city, aqi_category, hours,
+       round_even(hours / sum(hours) OVER (PARTITION BY city) * 100 * 10, 0) / 10 AS share
+FROM (SELECT city, aqi_category, count(*) AS hours FROM air_history GROUP BY city, aqi_category)
+"""
+
+POPULATION_EXPOSURE_SQL = """
+SELECT city, population, total_hours, unhealthy_hours,
+       round_even(unhealthy_hours / total_hours * 100 * 10, 0) / 10 AS exceedance_pct,
+       round_even(population * unhealthy_hours / total_hours / 1000, 0) AS exposure_index
+FROM (SELECT city, population, count(*) AS total_hours,
+             count(*) FILTER (WHERE pm25_exceeds_who_24h) AS unhealthy_hours
+      FROM air_history WHERE city IS NOT NULL AND population IS NOT NULL GROUP BY city, population)
+"""
+
+EXCEEDANCE_RANKING_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY exceedance_pct, city, population) AS INTEGER) AS position,
+       city, population, exceedance_pct
+FROM ({POPULATION_EXPOSURE_SQL})
+"""
+
+HEADLINE_KPIS_SQL = """
+SELECT avg(european_aqi) AS avg_eaqi,
+       count(*) FILTER (WHERE aqi_category IN ('Poor', 'Very poor', 'Extremely poor')) * 100.0 / count(*) AS pct_unhealthy,
+       count(*) FILTER (WHERE pm25_exceeds_who_24h) AS who_hours
+FROM air_history
+"""
+
+WORST_AND_CLEANEST_CITY_SQL = f"""
+WITH r AS (SELECT city, value FROM ({CITY_METRIC_RANKING_SQL}) WHERE value IS NOT NULL)
+SELECT * FROM (SELECT 'worst' AS role, city, value FROM r ORDER BY value DESC, city LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'cleanest' AS role, city, value FROM r ORDER BY value ASC, city DESC LIMIT 1)
+"""
+
+DAILY_WIND_PM25_SQL = f"""
+SELECT day, city, avg(wind_speed_10m) AS wind, avg(pm2_5) AS pm25
+FROM {_FRAME} WHERE city IS NOT NULL GROUP BY day, city
+HAVING avg(wind_speed_10m) IS NOT NULL AND avg(pm2_5) IS NOT NULL
+"""
+
+WIND_PM25_CORRELATION_SQL = f"""
+SELECT count(*) AS points,
+       CASE WHEN count(*) >= 3 AND stddev_samp(wind) > 0 AND stddev_samp(pm25) > 0 THEN corr(wind, pm25) END AS correlation
+FROM ({DAILY_WIND_PM25_SQL})
+"""
+
+WIND_PM25_TREND_SQL = f"""
+WITH fit AS (
+  SELECT count(*) AS n, regr_slope(pm25, wind) AS slope, regr_intercept(pm25, wind) AS intercept,
+         min(wind) AS lo, max(wind) AS hi
+  FROM ({DAILY_WIND_PM25_SQL}))
+SELECT CAST(p AS INTEGER) AS point, lo + p * (hi - lo) / 49 AS wind, intercept + slope * (lo + p * (hi - lo) / 49) AS pm25
+FROM fit, range(0, 50) t(p)
+WHERE n >= 3 AND hi > lo
+"""

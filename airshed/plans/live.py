@@ -221,7 +221,7 @@ def poll_landing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing_dir = f"{lay.landing}/{_run_id()}"
     land_polls(records, landing_dir)
     _report_empty_polls(responses, records)
-    return spark.read.schema(schemas.LANDING).option("recursiveFileLookup", "true").json(landing_dir)
+    return records
 
 
 def _report_empty_polls(responses: DataFrame, records: DataFrame) -> None:
@@ -445,3 +445,226 @@ def load_city_seed(spark: SparkSession, seed_path: str, lay: LiveLayout) -> Data
     seed = scan_city_seed(spark, seed_path)
     publish_table(spark, seed, lay.name("cities"), lay.tables)
     return spark.table(lay.name("cities"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent DuckDB statements of the live-path jobs over the input tables
+# registered as views under their own names (session zone UTC). Ties between
+# rows of one key are broken like the jobs do (newest ingest, then the other
+# columns, greatest first), so the comparison is exact.
+
+_AQI_CASE = (
+    "CASE WHEN european_aqi IS NULL THEN 'Unknown' WHEN european_aqi <= 20 THEN 'Good' "
+    "WHEN european_aqi <= 40 THEN 'Fair' WHEN european_aqi <= 60 THEN 'Moderate' "
+    "WHEN european_aqi <= 80 THEN 'Poor' WHEN european_aqi <= 100 THEN 'Very poor' ELSE 'Extremely poor' END"
+)
+
+FLATTEN_LANDING_SQL = """
+SELECT city, country, latitude, longitude,
+       CAST(try_strptime(weather.time, '%Y-%m-%dT%H:%M') AS TIMESTAMPTZ) AS observed_at,
+       weather.temperature_2m AS temperature_2m,
+       TRY_CAST(weather.relative_humidity_2m AS INTEGER) AS relative_humidity_2m,
+       weather.wind_speed_10m AS wind_speed_10m,
+       TRY_CAST(weather.weather_code AS INTEGER) AS weather_code,
+       air_quality.pm10 AS pm10, air_quality.pm2_5 AS pm2_5,
+       TRY_CAST(air_quality.european_aqi AS INTEGER) AS european_aqi,
+       air_quality.ozone AS ozone,
+       CAST(try_strptime(ingested_at, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMPTZ) AS ingested_at
+FROM landing_records
+"""
+
+_TIE_BREAK = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in [
+        "ingested_at", "country", "latitude", "longitude", "temperature_2m", "relative_humidity_2m",
+        "wind_speed_10m", "weather_code", "pm10", "pm2_5", "european_aqi", "ozone",
+    ]
+)
+
+CLEAN_LANDING_BATCH_SQL = f"""
+SELECT city, country, latitude, longitude, observed_at, temperature_2m, relative_humidity_2m, wind_speed_10m,
+       weather_code, pm10, pm2_5, european_aqi, ozone, ingested_at, {_AQI_CASE} AS aqi_category
+FROM (SELECT *, row_number() OVER (PARTITION BY city, observed_at ORDER BY {_TIE_BREAK}) AS rn
+      FROM ({FLATTEN_LANDING_SQL})
+      WHERE city IS NOT NULL AND observed_at IS NOT NULL AND temperature_2m IS NOT NULL)
+WHERE rn = 1
+"""
+
+STG_WEATHER_SQL = f"""
+SELECT city, country, latitude, longitude, observed_at, temperature_2m AS temperature_c,
+       relative_humidity_2m AS humidity_pct, wind_speed_10m AS wind_speed_kmh, weather_code, pm10, pm2_5,
+       european_aqi, ozone, aqi_category, ingested_at
+FROM ({CLEAN_LANDING_BATCH_SQL})
+"""
+
+STG_CITIES_SQL = """
+SELECT city, country, country_name, latitude AS city_latitude, longitude AS city_longitude, population, timezone
+FROM city_reference
+"""
+
+FCT_WEATHER_READINGS_SQL = f"""
+SELECT md5(s.city || '|' || strftime(s.observed_at, '%Y-%m-%d %H:%M:%S') || '+00') AS reading_id,
+       s.city, s.country, c.country_name, c.population, c.timezone, s.observed_at, s.temperature_c,
+       s.humidity_pct, s.wind_speed_kmh, s.weather_code, s.pm10, s.pm2_5, s.european_aqi, s.ozone,
+       s.aqi_category,
+       CASE WHEN s.temperature_c IS NULL THEN 'Unknown' WHEN s.temperature_c < 0 THEN 'Freezing'
+            WHEN s.temperature_c < 10 THEN 'Cold' WHEN s.temperature_c < 20 THEN 'Mild'
+            WHEN s.temperature_c < 30 THEN 'Warm' ELSE 'Hot' END AS temperature_band,
+       s.ingested_at
+FROM ({STG_WEATHER_SQL}) s
+LEFT JOIN city_reference c ON s.city = c.city AND s.country = c.country
+"""
+
+AGG_WEATHER_BY_CITY_SQL = f"""
+SELECT city, country, count(*) AS reading_count,
+       round(avg(temperature_c) * 100, 0) / 100 AS avg_temperature_c,
+       round(min(temperature_c) * 100, 0) / 100 AS min_temperature_c,
+       round(max(temperature_c) * 100, 0) / 100 AS max_temperature_c,
+       round(avg(humidity_pct) * 10, 0) / 10 AS avg_humidity_pct,
+       round(max(wind_speed_kmh) * 10, 0) / 10 AS max_wind_speed_kmh,
+       max(observed_at) AS latest_observed_at
+FROM ({FCT_WEATHER_READINGS_SQL})
+GROUP BY city, country
+"""
+
+AGG_AIR_QUALITY_BY_COUNTRY_SQL = f"""
+SELECT country, country_name, count(*) AS reading_count,
+       round(avg(pm2_5) * 100, 0) / 100 AS avg_pm2_5,
+       round(avg(pm10) * 100, 0) / 100 AS avg_pm10,
+       round(avg(european_aqi) * 10, 0) / 10 AS avg_european_aqi,
+       round(avg(ozone) * 10, 0) / 10 AS avg_ozone,
+       max(observed_at) AS latest_observed_at
+FROM ({FCT_WEATHER_READINGS_SQL})
+GROUP BY country, country_name
+"""
+
+COUNTRY_AIR_LEADERBOARD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_european_aqi DESC NULLS LAST, country ASC NULLS LAST,
+                               country_name ASC NULLS LAST) AS INTEGER) AS position,
+       country, country_name, avg_european_aqi, reading_count
+FROM ({AGG_AIR_QUALITY_BY_COUNTRY_SQL})
+"""
+
+LANDING_REJECTS_SQL = """
+WITH r AS (
+  SELECT CASE WHEN city IS NULL THEN 'missing_city'
+              WHEN try_strptime(weather.time, '%Y-%m-%dT%H:%M') IS NULL THEN 'bad_observed_at'
+              WHEN weather.temperature_2m IS NULL THEN 'missing_temperature'
+              ELSE 'accepted' END AS reason,
+         try_strptime(ingested_at, '%Y-%m-%dT%H:%M:%SZ') IS NULL AS bad
+  FROM landing_records)
+SELECT reasons.reason, count(r.reason) AS rows, count(*) FILTER (WHERE r.bad) AS bad_ingested_at
+FROM (VALUES ('missing_city'), ('bad_observed_at'), ('missing_temperature'), ('accepted')) reasons(reason)
+LEFT JOIN r ON r.reason = reasons.reason
+GROUP BY reasons.reason
+"""
+
+DUPLICATE_READING_IDS_SQL = f"""
+SELECT reading_id, count(*) AS n FROM ({FCT_WEATHER_READINGS_SQL})
+WHERE reading_id IS NOT NULL GROUP BY reading_id HAVING count(*) > 1
+"""
+
+DUPLICATE_REFERENCE_CITIES_SQL = """
+SELECT city, count(*) AS n FROM city_reference WHERE city IS NOT NULL GROUP BY city HAVING count(*) > 1
+"""
+
+UNEXPECTED_AQI_CATEGORIES_SQL = f"""
+SELECT aqi_category, count(*) AS n FROM ({STG_WEATHER_SQL})
+WHERE aqi_category IS NOT NULL
+  AND aqi_category NOT IN ('Good', 'Fair', 'Moderate', 'Poor', 'Very poor', 'Extremely poor', 'Unknown')
+GROUP BY aqi_category
+"""
+
+ORPHAN_READING_CITIES_SQL = f"""
+SELECT city, count(*) AS readings FROM ({STG_WEATHER_SQL}) s
+WHERE city IS NOT NULL AND NOT EXISTS (SELECT 1 FROM city_reference c WHERE c.city = s.city)
+GROUP BY city
+"""
+
+
+def _null_count(model_sql: str, model: str, column: str) -> str:
+    return (
+        f"SELECT '{model}' AS model, '{column}' AS column_name, 'not_null' AS \"check\", "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS failures FROM ({model_sql})"
+    )
+
+
+def _unique_count(model_sql: str, model: str, column: str) -> str:
+    return (
+        f"SELECT '{model}' AS model, '{column}' AS column_name, 'unique' AS \"check\", count(*) AS failures "
+        f"FROM (SELECT {column} FROM ({model_sql}) WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1)"
+    )
+
+
+_MODEL_SQL = {
+    "cities": "SELECT * FROM city_reference",
+    "stg_cities": STG_CITIES_SQL,
+    "stg_weather": STG_WEATHER_SQL,
+    "fct_weather_readings": FCT_WEATHER_READINGS_SQL,
+    "agg_weather_by_city": AGG_WEATHER_BY_CITY_SQL,
+    "agg_air_quality_by_country": AGG_AIR_QUALITY_BY_COUNTRY_SQL,
+}
+
+NULL_KEY_VIOLATIONS_SQL = "SELECT model, column_name, failures AS nulls FROM (" + " UNION ALL ".join(
+    _null_count(_MODEL_SQL[m], m, c)
+    for m, c in [
+        ("cities", "city"), ("cities", "country"), ("stg_weather", "city"), ("stg_weather", "observed_at"),
+        ("stg_cities", "city"), ("fct_weather_readings", "reading_id"), ("fct_weather_readings", "city"),
+        ("fct_weather_readings", "observed_at"), ("agg_weather_by_city", "city"),
+        ("agg_air_quality_by_country", "country"),
+    ]
+) + ")"
+
+QUALITY_REPORT_SQL = (
+    "SELECT model, column_name, \"check\", failures, failures = 0 AS passed FROM ("
+    + " UNION ALL ".join(
+        [
+            f"SELECT model, column_name, 'not_null' AS \"check\", nulls AS failures FROM ({NULL_KEY_VIOLATIONS_SQL})",
+            *[
+                _unique_count(_MODEL_SQL[m], m, c)
+                for m, c in [
+                    ("cities", "city"), ("stg_cities", "city"), ("fct_weather_readings", "reading_id"),
+                    ("agg_weather_by_city", "city"), ("agg_air_quality_by_country", "country"),
+                ]
+            ],
+            "SELECT 'stg_weather' AS model, 'aqi_category' AS column_name, 'accepted_values' AS \"check\", "
+            f"count(*) AS failures FROM ({UNEXPECTED_AQI_CATEGORIES_SQL})",
+            "SELECT 'stg_weather' AS model, 'city' AS column_name, 'relationships' AS \"check\", "
+            f"coalesce(sum(readings), 0) AS failures FROM ({ORPHAN_READING_CITIES_SQL})",
+        ]
+    )
+    + ")"
+)
+
+RESPONSE_OUTCOMES_SQL = """
+WITH r AS (
+  SELECT 'current' AS source, kind, status, body,
+         coalesce(json_valid(body), false) AS valid,
+         coalesce(CASE WHEN json_valid(body) THEN len(json_keys(json_extract(body, '$.current'))) > 0 END, false) AS has_data
+  FROM current_responses
+  UNION ALL
+  SELECT 'hourly' AS source, kind, status, body,
+         coalesce(json_valid(body), false) AS valid,
+         coalesce(CASE WHEN json_valid(body) THEN json_array_length(json_extract(body, '$.hourly.time')) > 0 END, false) AS has_data
+  FROM hourly_responses)
+SELECT source, kind,
+       CASE WHEN status IS NULL THEN 'timeout' WHEN status >= 400 THEN 'http_error'
+            WHEN body IS NULL OR NOT valid THEN 'bad_json' WHEN NOT has_data THEN 'no_data' ELSE 'ok' END AS outcome,
+       count(*) AS responses
+FROM r GROUP BY ALL
+"""
+
+STREAM_CLEAN_LANDING_SQL = f"""
+SELECT city, country, latitude, longitude, observed_at, temperature_2m, relative_humidity_2m, wind_speed_10m,
+       weather_code, pm10, pm2_5, european_aqi, ozone, ingested_at, {_AQI_CASE} AS aqi_category
+FROM (SELECT *, row_number() OVER (PARTITION BY source_file, city, observed_at ORDER BY {_TIE_BREAK}) AS rn
+      FROM ({FLATTEN_LANDING_SQL.replace("FROM landing_records", ", source_file FROM landing_records")})
+      WHERE city IS NOT NULL AND observed_at IS NOT NULL AND temperature_2m IS NOT NULL)
+WHERE rn = 1
+"""
+
+MERGE_LATEST_READINGS_SQL = f"""
+SELECT city, country, latitude, longitude, observed_at, temperature_2m, relative_humidity_2m, wind_speed_10m,
+       weather_code, pm10, pm2_5, european_aqi, ozone, aqi_category, ingested_at
+FROM ({CLEAN_LANDING_BATCH_SQL})
+"""
