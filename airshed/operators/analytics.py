@@ -312,3 +312,120 @@ def wind_pm25_trend(daily: DataFrame, points: int = 50) -> DataFrame:
         "wind",
         (F.col("intercept") + F.col("slope") * F.col("wind")).alias("pm25"),
     )
+
+
+SNAPSHOT_COLUMNS = [
+    "panel", "city", "label", "day", "hour", "latitude", "longitude", "population", "value", "extra", "n",
+]
+
+
+def dashboard_snapshot(selected: DataFrame, metric: str = schemas.DEFAULT_METRIC, points: int = 50) -> DataFrame:
+    """Every dashboard panel for one selection and metric, in long form.
+
+    One grouping-sets aggregate reads the selection once and yields the groups
+    of all panels (overall, city, city-day, hour-month, city-band and
+    city-population); that small result is checkpointed and every panel is
+    derived from it. Panels (``panel`` column) and how they use the columns:
+
+    * ``kpi``: ``label`` is avg_eaqi, pct_unhealthy or who_hours; ``value``.
+    * ``ranking``: city, ``label`` = country name, coordinates, population,
+      ``value`` = mean metric (1 dp), ``n`` = readings.
+    * ``series``: city, day, ``value`` = mean metric (unrounded).
+    * ``heatmap``: hour, ``label`` = month name, ``value`` = mean metric (1 dp).
+    * ``band_mix``: city, ``label`` = AQI category, ``n`` = hours, ``value`` = share (%).
+    * ``exposure``: city, population, ``n`` = hours, ``value`` = exceedance %,
+      ``extra`` = exposure index.
+    * ``scatter``: city, day, ``extra`` = mean wind, ``value`` = mean PM2.5.
+    * ``correlation``: ``value`` = Pearson r, ``n`` = points.
+    * ``trend``: ``n`` = point, ``extra`` = wind, ``value`` = fitted PM2.5.
+    """
+    check_metric(metric)
+    sets = [
+        [],
+        CITY_GROUP,
+        ["day", "city"],
+        ["hour", "month_name"],
+        ["city", "aqi_category"],
+        ["city", "population"],
+    ]
+    cols = ["city", "country_name", "latitude", "longitude", "population", "day", "hour", "month_name", "aqi_category"]
+    groups = (
+        selected.groupingSets([[F.col(c) for c in s] for s in sets], *cols)
+        .agg(
+            F.grouping_id().alias("gid"),
+            F.count(F.lit(1)).alias("rows"),
+            F.avg(metric).alias("m"),
+            F.avg("wind_speed_10m").alias("wind"),
+            F.avg("pm2_5").alias("pm25"),
+            F.avg("european_aqi").alias("aqi"),
+            F.count_if(F.col("aqi_category").isin(UNHEALTHY_AQI_LABELS)).alias("unhealthy_band"),
+            F.count_if(F.col("pm25_exceeds_who_24h")).alias("who"),
+        )
+        .checkpoint(eager=True)
+    )
+
+    def gid(group: list[str]) -> int:
+        return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in group)
+
+    def part(group: list[str]) -> DataFrame:
+        return groups.where(F.col("gid") == gid(group))
+
+    def shape(df: DataFrame, panel: str, **exprs) -> DataFrame:
+        return df.select(
+            *[
+                (exprs[c] if c in exprs else (F.lit(panel) if c == "panel" else F.lit(None))).alias(c)
+                for c in SNAPSHOT_COLUMNS
+            ]
+        )
+
+    overall = part([])
+    kpi = overall.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("avg_eaqi").alias("k"), F.col("aqi").alias("v")),
+                F.struct(F.lit("pct_unhealthy").alias("k"), (F.col("unhealthy_band") * 100.0 / F.col("rows")).alias("v")),
+                F.struct(F.lit("who_hours").alias("k"), F.col("who").cast("double").alias("v")),
+            )
+        ).alias("kv")
+    )
+    city_rows = part(CITY_GROUP)
+    for c in CITY_GROUP:
+        city_rows = city_rows.where(F.col(c).isNotNull())
+    city_days = part(["day", "city"])
+    heat = part(["hour", "month_name"]).where(F.col("m").isNotNull())
+    bands = part(["city", "aqi_category"])
+    exposure_rows = part(["city", "population"]).where(F.col("city").isNotNull() & F.col("population").isNotNull())
+    daily = city_days.select("day", "city", "wind", "pm25").where(F.col("wind").isNotNull() & F.col("pm25").isNotNull())
+    corr = wind_pm25_correlation(daily)
+    trend = wind_pm25_trend(daily, points)
+    panels = [
+        shape(kpi, "kpi", label=F.col("kv.k"), value=F.col("kv.v")),
+        shape(
+            city_rows, "ranking", city=F.col("city"), label=F.col("country_name"), latitude=F.col("latitude"),
+            longitude=F.col("longitude"), population=F.col("population"), value=round_half_even("m", 1),
+            n=F.col("rows"),
+        ),
+        shape(city_days, "series", city=F.col("city"), day=F.col("day"), value=F.col("m")),
+        shape(heat, "heatmap", hour=F.col("hour"), label=F.col("month_name"), value=round_half_even("m", 1)),
+        shape(
+            bands, "band_mix", city=F.col("city"), label=F.col("aqi_category"), n=F.col("rows"),
+            value=round_half_even(F.col("rows") / F.sum("rows").over(Window.partitionBy("city")) * 100, 1),
+        ),
+        shape(
+            exposure_rows, "exposure", city=F.col("city"), population=F.col("population"), n=F.col("rows"),
+            value=round_half_even(F.col("who") / F.col("rows") * 100, 1),
+            extra=round_half_even(F.col("population") * F.col("who") / F.col("rows") / 1000, 0),
+        ),
+        shape(daily, "scatter", city=F.col("city"), day=F.col("day"), extra=F.col("wind"), value=F.col("pm25")),
+        shape(corr, "correlation", value=F.col("correlation"), n=F.col("points")),
+        shape(trend, "trend", n=F.col("point").cast("bigint"), extra=F.col("wind"), value=F.col("pm25")),
+    ]
+    out = panels[0]
+    for p in panels[1:]:
+        out = out.unionByName(p)
+    return out.select(
+        F.col("panel").cast("string"), F.col("city").cast("string"), F.col("label").cast("string"),
+        F.col("day").cast("date"), F.col("hour").cast("int"), F.col("latitude").cast("double"),
+        F.col("longitude").cast("double"), F.col("population").cast("bigint"), F.col("value").cast("double"),
+        F.col("extra").cast("double"), F.col("n").cast("bigint"),
+    )

@@ -264,3 +264,15 @@ SELECT CAST(p AS INTEGER) AS point, lo + p * (hi - lo) / 49 AS wind, intercept +
 FROM fit, range(0, 50) t(p)
 WHERE n >= 3 AND hi > lo
 """
+
+
+def dashboard_snapshot(
+    spark: SparkSession,
+    tables_dir: str,
+    metric: str = schemas.DEFAULT_METRIC,
+    cities: Sequence[str] | None = None,
+    start=None,
+    end=None,
+) -> DataFrame:
+    """Every dashboard panel for one selection and metric, from one scan of the history."""
+    return analytics.dashboard_snapshot(selection(spark, tables_dir, cities, start, end), metric)
