@@ -89,6 +89,25 @@ def round_half_away(c: Column | str, digits: int) -> Column:
     return F.round(_col(c) * scale, 0) / scale
 
 
+# Measures are averaged as decimals with this many places, so a rounded mean is
+# rounded on the exact mean of the values as written, not on a float sum whose
+# last bits depend on the order of addition.
+MEAN_SCALE = 8
+
+
+def rounded_mean(c: Column | str, digits: int, half_even: bool = False) -> Column:
+    """Mean of the non-NULL values rounded to ``digits`` decimals, computed exactly.
+
+    Ties go away from zero, or to even with ``half_even``. A value that does
+    not fit DECIMAL(18, 8) is left out of the mean.
+    """
+    from pyspark.sql.types import DecimalType
+
+    exact = F.avg(_col(c).try_cast(DecimalType(18, MEAN_SCALE)))
+    rounded = F.bround(exact, digits) if half_even else F.round(exact, digits)
+    return rounded.cast("double")
+
+
 def clean_number(c: Column | str) -> Column:
     """Text or number to DOUBLE; junk, overflow and NaN become NULL."""
     v = _col(c).try_cast("double")

@@ -17,6 +17,7 @@ from airshed.functions.expressions import (
     UNHEALTHY_AQI_LABELS,
     day_range_filter,
     round_half_even,
+    rounded_mean,
     utc_day,
 )
 from airshed.functions.positions import with_positions
@@ -102,7 +103,7 @@ def city_metric_ranking(frame: DataFrame, metric: str = schemas.DEFAULT_METRIC)
     """
     check_metric(metric)
     return _city_groups(frame).groupBy(*CITY_GROUP).agg(
-        round_half_even(F.avg(metric), 1).alias("value"),
+        rounded_mean(metric, 1, half_even=True).alias("value"),
         F.count(F.lit(1)).alias("readings"),
     )
 
@@ -122,7 +123,7 @@ def city_ranking_all_metrics(frame: DataFrame) -> DataFrame:
     columns ascending, separately for each metric.
     """
     per_city = _city_groups(frame).groupBy(*CITY_GROUP).agg(
-        *[round_half_even(F.avg(m), 1).alias(f"v_{m}") for m in schemas.METRICS],
+        *[rounded_mean(m, 1, half_even=True).alias(f"v_{m}") for m in schemas.METRICS],
         F.count(F.lit(1)).alias("readings"),
     )
     long = _long_metrics(per_city, [*CITY_GROUP, "readings"], prefix="v_")
@@ -179,18 +180,18 @@ def hour_month_matrix(frame: DataFrame, metric: str = schemas.DEFAULT_METRIC, mo
         frame.where(F.col(metric).isNotNull())
         .groupBy("hour")
         .pivot("month_name", months)
-        .agg(F.avg(metric))
+        .agg(rounded_mean(metric, 1, half_even=True))
     )
-    return pivoted.select("hour", *[round_half_even(F.col(f"`{m}`"), 1).alias(m) for m in months])
+    return pivoted.select("hour", *[F.col(f"`{m}`").alias(m) for m in months])
 
 
 def seasonal_profile_all_metrics(frame: DataFrame) -> DataFrame:
     """Hour-by-month means of all five metrics in long form, from one aggregation."""
-    wide = frame.groupBy("hour", "month_name").agg(*[F.avg(m).alias(m) for m in schemas.METRICS])
+    wide = frame.groupBy("hour", "month_name").agg(*[rounded_mean(m, 1, half_even=True).alias(m) for m in schemas.METRICS])
     return (
         _long_metrics(wide, ["hour", "month_name"])
         .where(F.col("value").isNotNull())
-        .select("metric", "hour", "month_name", round_half_even("value", 1).alias("value"))
+        .select("metric", "hour", "month_name", "value")
     )
 
 
@@ -355,6 +356,7 @@ def dashboard_snapshot(selected: DataFrame, metric: str = schemas.DEFAULT_METRIC
             F.grouping_id().alias("gid"),
             F.count(F.lit(1)).alias("rows"),
             F.avg(metric).alias("m"),
+            rounded_mean(metric, 1, half_even=True).alias("m1"),
             F.avg("wind_speed_10m").alias("wind"),
             F.avg("pm2_5").alias("pm25"),
             F.avg("european_aqi").alias("aqi"),
@@ -402,11 +404,11 @@ def dashboard_snapshot(selected: DataFrame, metric: str = schemas.DEFAULT_METRIC
         shape(kpi, "kpi", label=F.col("kv.k"), value=F.col("kv.v")),
         shape(
             city_rows, "ranking", city=F.col("city"), label=F.col("country_name"), latitude=F.col("latitude"),
-            longitude=F.col("longitude"), population=F.col("population"), value=round_half_even("m", 1),
+            longitude=F.col("longitude"), population=F.col("population"), value=F.col("m1"),
             n=F.col("rows"),
         ),
         shape(city_days, "series", city=F.col("city"), day=F.col("day"), value=F.col("m")),
-        shape(heat, "heatmap", hour=F.col("hour"), label=F.col("month_name"), value=round_half_even("m", 1)),
+        shape(heat, "heatmap", hour=F.col("hour"), label=F.col("month_name"), value=F.col("m1")),
         shape(
             bands, "band_mix", city=F.col("city"), label=F.col("aqi_category"), n=F.col("rows"),
             value=round_half_even(F.col("rows") / F.sum("rows").over(Window.partitionBy("city")) * 100, 1),

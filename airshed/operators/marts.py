@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed import schemas
-from airshed.functions.expressions import reading_id, round_half_away, temperature_band
+from airshed.functions.expressions import reading_id, round_half_away, rounded_mean, temperature_band
 from airshed.functions.positions import with_positions
 from airshed.operators.cleaning import latest_per_key
 
@@ -106,10 +106,10 @@ def agg_weather_by_city(fact: DataFrame) -> DataFrame:
     """Weather KPIs per (city, country); rounding is half away from zero."""
     return fact.groupBy("city", "country").agg(
         F.count(F.lit(1)).alias("reading_count"),
-        round_half_away(F.avg("temperature_c"), 2).alias("avg_temperature_c"),
+        rounded_mean("temperature_c", 2).alias("avg_temperature_c"),
         round_half_away(F.min("temperature_c"), 2).alias("min_temperature_c"),
         round_half_away(F.max("temperature_c"), 2).alias("max_temperature_c"),
-        round_half_away(F.avg("humidity_pct"), 1).alias("avg_humidity_pct"),
+        rounded_mean("humidity_pct", 1).alias("avg_humidity_pct"),
         round_half_away(F.max("wind_speed_kmh"), 1).alias("max_wind_speed_kmh"),
         F.max("observed_at").alias("latest_observed_at"),
     )
@@ -123,10 +123,10 @@ def agg_air_quality_by_country(fact: DataFrame) -> DataFrame:
     """
     return fact.groupBy("country", "country_name").agg(
         F.count(F.lit(1)).alias("reading_count"),
-        round_half_away(F.avg("pm2_5"), 2).alias("avg_pm2_5"),
-        round_half_away(F.avg("pm10"), 2).alias("avg_pm10"),
-        round_half_away(F.avg("european_aqi"), 1).alias("avg_european_aqi"),
-        round_half_away(F.avg("ozone"), 1).alias("avg_ozone"),
+        rounded_mean("pm2_5", 2).alias("avg_pm2_5"),
+        rounded_mean("pm10", 2).alias("avg_pm10"),
+        rounded_mean("european_aqi", 1).alias("avg_european_aqi"),
+        rounded_mean("ozone", 1).alias("avg_ozone"),
         F.max("observed_at").alias("latest_observed_at"),
     )
 

@@ -165,7 +165,7 @@ FROM {_FRAME}
 """
 
 CITY_METRIC_RANKING_SQL = f"""
-SELECT {_GROUP}, round_even(avg(european_aqi) * 10, 0) / 10 AS value, count(*) AS readings
+SELECT {_GROUP}, round_even(avg(CAST(european_aqi AS DECIMAL(18, 8))) * 10, 0) / 10 AS value, count(*) AS readings
 FROM {_FRAME} WHERE {_GROUP_NOT_NULL}
 GROUP BY {_GROUP}
 """
@@ -174,7 +174,7 @@ CITY_RANKING_ALL_METRICS_SQL = (
     "SELECT metric, " + _GROUP + ", value, readings, CAST(row_number() OVER (PARTITION BY metric "
     "ORDER BY value DESC NULLS LAST, city, country_name, latitude, longitude, population) AS INTEGER) AS rank FROM ("
     + " UNION ALL ".join(
-        f"SELECT '{m}' AS metric, {_GROUP}, round_even(avg({m}) * 10, 0) / 10 AS value, count(*) AS readings "
+        f"SELECT '{m}' AS metric, {_GROUP}, round_even(avg(CAST({m} AS DECIMAL(18, 8))) * 10, 0) / 10 AS value, count(*) AS readings "
         f"FROM {_FRAME} WHERE {_GROUP_NOT_NULL} GROUP BY {_GROUP}"
         for m in _METRIC_NAMES
     )
@@ -197,13 +197,13 @@ _MONTHS = ["Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec", "Jan", "Feb", "Mar",
 HOUR_MONTH_MATRIX_SQL = (
     "SELECT hour, "
     + ", ".join(
-        f"round_even(avg(european_aqi) FILTER (WHERE month_name = '{m}') * 10, 0) / 10 AS \"{m}\"" for m in _MONTHS
+        f"round_even(avg(CAST(european_aqi AS DECIMAL(18, 8))) FILTER (WHERE month_name = '{m}') * 10, 0) / 10 AS \"{m}\"" for m in _MONTHS
     )
     + f" FROM {_FRAME} WHERE european_aqi IS NOT NULL AND city IS NOT NULL GROUP BY hour"
 )
 
 SEASONAL_PROFILE_ALL_METRICS_SQL = " UNION ALL ".join(
-    f"SELECT '{m}' AS metric, hour, month_name, round_even(avg({m}) * 10, 0) / 10 AS value "
+    f"SELECT '{m}' AS metric, hour, month_name, round_even(avg(CAST({m} AS DECIMAL(18, 8))) * 10, 0) / 10 AS value "
     f"FROM {_FRAME} WHERE {m} IS NOT NULL GROUP BY hour, month_name"
     for m in _METRIC_NAMES
 )

@@ -517,10 +517,10 @@ LEFT JOIN city_reference c ON s.city = c.city AND s.country = c.country
 
 AGG_WEATHER_BY_CITY_SQL = f"""
 SELECT city, country, count(*) AS reading_count,
-       round(avg(temperature_c) * 100, 0) / 100 AS avg_temperature_c,
+       round(avg(CAST(temperature_c AS DECIMAL(18, 8))) * 100, 0) / 100 AS avg_temperature_c,
        round(min(temperature_c) * 100, 0) / 100 AS min_temperature_c,
        round(max(temperature_c) * 100, 0) / 100 AS max_temperature_c,
-       round(avg(humidity_pct) * 10, 0) / 10 AS avg_humidity_pct,
+       round(avg(CAST(humidity_pct AS DECIMAL(18, 8))) * 10, 0) / 10 AS avg_humidity_pct,
        round(max(wind_speed_kmh) * 10, 0) / 10 AS max_wind_speed_kmh,
        max(observed_at) AS latest_observed_at
 FROM ({FCT_WEATHER_READINGS_SQL})
@@ -529,10 +529,10 @@ GROUP BY city, country
 
 AGG_AIR_QUALITY_BY_COUNTRY_SQL = f"""
 SELECT country, country_name, count(*) AS reading_count,
-       round(avg(pm2_5) * 100, 0) / 100 AS avg_pm2_5,
-       round(avg(pm10) * 100, 0) / 100 AS avg_pm10,
-       round(avg(european_aqi) * 10, 0) / 10 AS avg_european_aqi,
-       round(avg(ozone) * 10, 0) / 10 AS avg_ozone,
+       round(avg(CAST(pm2_5 AS DECIMAL(18, 8))) * 100, 0) / 100 AS avg_pm2_5,
+       round(avg(CAST(pm10 AS DECIMAL(18, 8))) * 100, 0) / 100 AS avg_pm10,
+       round(avg(CAST(european_aqi AS DECIMAL(18, 8))) * 10, 0) / 10 AS avg_european_aqi,
+       round(avg(CAST(ozone AS DECIMAL(18, 8))) * 10, 0) / 10 AS avg_ozone,
        max(observed_at) AS latest_observed_at
 FROM ({FCT_WEATHER_READINGS_SQL})
 GROUP BY country, country_name
