@@ -73,9 +73,15 @@ def raw_rows(landing: DataFrame) -> DataFrame:
     return cleaning.with_aqi_category(flat).select(*schemas.RAW_COLUMNS)
 
 
-def models_from(raw: DataFrame, cities: DataFrame) -> dict[str, DataFrame]:
-    """All live models as lazy DataFrames, keyed by model name."""
+def models_from(raw: DataFrame, cities: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
+    """All live models as lazy DataFrames, keyed by model name.
+
+    With ``materialize`` the deduplicated staging rows are checkpointed once,
+    so evaluating many checks over the models does not repeat the dedup.
+    """
     stg = marts.stg_weather(raw)
+    if materialize:
+        stg = stg.checkpoint(eager=True)
     fact = marts.fct_weather_readings(stg, cities)
     return {
         "cities": cities,
@@ -87,9 +93,11 @@ def models_from(raw: DataFrame, cities: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def _models(spark: SparkSession, tables_dir: str, materialize: bool = False) -> dict[str, DataFrame]:
     pin_utc(spark)
-    return models_from(raw_rows(tables.landing_table(spark, tables_dir)), tables.city_reference_table(spark, tables_dir))
+    return models_from(
+        raw_rows(tables.landing_table(spark, tables_dir)), tables.city_reference_table(spark, tables_dir), materialize
+    )
 
 
 # ---------------------------------------------------------------- cleaning
@@ -161,12 +169,12 @@ def country_air_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seventeen declared data checks with their failure counts."""
-    return quality.quality_report(_models(spark, tables_dir))
+    return quality.quality_report(_models(spark, tables_dir, materialize=True))
 
 
 def null_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts of every declared not-null column."""
-    return quality.null_key_violations(_models(spark, tables_dir))
+    return quality.null_key_violations(_models(spark, tables_dir, materialize=True))
 
 
 def duplicate_reading_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,7 +321,7 @@ def publish_models(
     ensure_database(spark, lay.database, f"{lay.tables}/_database")
     raw = spark.table(lay.name(RAW_TABLE))
     if gate:
-        report = quality.quality_report(models_from(raw, cities))
+        report = quality.quality_report(models_from(raw, cities, materialize=True))
         _raise_on_failure(report)
     publish_table(spark, cities, lay.name("cities"), lay.tables)
     spark.sql(f"CREATE OR REPLACE VIEW {lay.name('stg_cities')} AS {stg_cities_view_sql(lay.name('cities'))}")

@@ -25,9 +25,26 @@ def _select(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give CPU-heavy per-row work (JSON and time parsing) every core.
+
+    A scan yields one task per file split; when an input has fewer splits than
+    the cluster has cores (a few large row groups), the rows are hashed on
+    ``keys`` across ``defaultParallelism`` partitions first. The keys are fine
+    grained (no key holds many rows), so no partition runs hot; without keys
+    the rows are dealt round-robin, which suits a few very large rows. Inputs with
+    enough splits, the normal case for large tables, are left untouched, so
+    no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def landing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing lines with the name of the file each came from."""
-    return _select(read_table(spark, tables_dir, "landing_records"), schemas.LANDING_TABLE)
+    return spread(_select(read_table(spark, tables_dir, "landing_records"), schemas.LANDING_TABLE), "source_file", "city")
 
 
 def stations_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,11 +56,11 @@ def city_reference_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_responses_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _select(read_table(spark, tables_dir, "current_responses"), schemas.RESPONSES)
+    return spread(_select(read_table(spark, tables_dir, "current_responses"), schemas.RESPONSES), "city", "fetched_at", "kind")
 
 
 def hourly_responses_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _select(read_table(spark, tables_dir, "hourly_responses"), schemas.RESPONSES)
+    return spread(_select(read_table(spark, tables_dir, "hourly_responses"), schemas.RESPONSES))
 
 
 def history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
