@@ -67,6 +67,50 @@ def _measure(name: str) -> Column:
     return v.alias(name)
 
 
+def coerce_measures(df: DataFrame) -> DataFrame:
+    """Make the 13 hourly measures numeric: junk, overflow and NaN become NULL;
+    humidity, weather code and AQI round half to even into INT."""
+    return df.select(*[_measure(c) if c in schemas.HOURLY_MEASURES else F.col(c) for c in df.columns])
+
+
+def usable_runs(decoded: DataFrame) -> DataFrame:
+    """Backfill runs (city, fetched_at) whose weather and air calls both succeeded
+    and whose weather body has a non-empty ``hourly.time``. One small row per run."""
+    return (
+        decoded.groupBy("city", "fetched_at")
+        .agg(
+            F.bool_or((F.col("kind") == "weather") & F.col("ok") & (F.size("hourly.time") > 0)).alias("w"),
+            F.bool_or((F.col("kind") == "air") & F.col("ok")).alias("a"),
+        )
+        .where(F.col("w") & F.col("a"))
+        .select("city", "fetched_at")
+    )
+
+
+def join_weather_air(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Weather positions of usable runs with the air values of the same run and time.
+
+    Weather-only hours stay (NULL air); air-only hours go. The join key
+    (city, fetched_at, time) is fine grained, so a city with many rows spreads
+    over many partitions.
+    """
+    weather = rows.where(F.col("kind") == "weather").select(
+        "city", "fetched_at", "pos", "time", *schemas.HOURLY_WEATHER_ARRAYS
+    )
+    air = rows.where(F.col("kind") == "air").select("city", "fetched_at", "time", *schemas.HOURLY_AIR_ARRAYS)
+    return weather.join(runs, ["city", "fetched_at"], "left_semi").join(air, ["city", "fetched_at", "time"], "left")
+
+
+def attach_station_columns(hourly: DataFrame, stations_meta: DataFrame) -> DataFrame:
+    """Put the resolved station attributes on each hourly row; rows of unknown cities drop."""
+    return hourly.join(stations_meta, "city", "inner")
+
+
+def sort_history(history: DataFrame) -> DataFrame:
+    """Order the history by city, then time: range-partitioned, each partition sorted."""
+    return history.repartitionByRange("city", "observed_at").sortWithinPartitions("city", "observed_at")
+
+
 def build_history(responses: DataFrame, stations: DataFrame, seed: DataFrame, start=None, end=None) -> DataFrame:
     """Build the 30-column hourly history from stored backfill responses.
 
@@ -80,41 +124,22 @@ def build_history(responses: DataFrame, stations: DataFrame, seed: DataFrame, st
     run, then the lowest position, wins.
     """
     decoded = decode_hourly(responses)
-    # One small row per run: did both calls succeed and does weather have times?
-    runs = (
-        decoded.groupBy("city", "fetched_at")
-        .agg(
-            F.bool_or((F.col("kind") == "weather") & F.col("ok") & (F.size("hourly.time") > 0)).alias("w"),
-            F.bool_or((F.col("kind") == "air") & F.col("ok")).alias("a"),
+    hourly = join_weather_air(explode_hourly(decoded, start, end), usable_runs(decoded))
+    placed = attach_station_columns(hourly, resolve_station_metadata(stations, seed))
+    typed = coerce_measures(
+        placed.select(
+            "city",
+            "country",
+            "country_name",
+            "latitude",
+            "longitude",
+            "population",
+            "timezone",
+            "fetched_at",
+            "pos",
+            parse_observed_at(F.col("time")).alias("observed_at"),
+            *schemas.HOURLY_MEASURES,
         )
-        .where(F.col("w") & F.col("a"))
-        .select("city", "fetched_at")
-    )
-    rows = explode_hourly(decoded, start, end)
-    weather = rows.where(F.col("kind") == "weather").select(
-        "city", "fetched_at", "pos", "time", *schemas.HOURLY_WEATHER_ARRAYS
-    )
-    air = rows.where(F.col("kind") == "air").select(
-        "city", "fetched_at", "time", *schemas.HOURLY_AIR_ARRAYS
-    )
-    meta = resolve_station_metadata(stations, seed)
-    hourly = (
-        weather.join(runs, ["city", "fetched_at"], "left_semi")
-        .join(air, ["city", "fetched_at", "time"], "left")
-        .join(meta, "city", "inner")
-    )
-    typed = hourly.select(
-        "city",
-        "country",
-        "country_name",
-        "latitude",
-        "longitude",
-        "population",
-        "timezone",
-        "fetched_at",
-        "pos",
-        parse_observed_at(F.col("time")).alias("observed_at"),
-        *[_measure(m) for m in schemas.HOURLY_MEASURES],
     )
     valid = typed.where(F.col("observed_at").isNotNull() & F.col("temperature_2m").isNotNull())
     if start is not None:

@@ -44,6 +44,8 @@ def publish_table(
     path = f"{table_location(root, name)}/{new_version()}"
     out = df
     if sort_by:
+        # Range-partition, then sort each partition: files come out in order
+        # without funnelling the data through one task.
         out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
     writer = out.write.mode("errorifexists").format(fmt)
     for k, v in (options or {}).items():
