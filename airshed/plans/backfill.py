@@ -14,7 +14,6 @@ from airshed.operators import analytics, history
 from airshed.session import pin_utc, source_tag, workspace
 from airshed.sources import tables
 from airshed.sources.catalog import ensure_database, publish_table
-from airshed.sources.files import write_csv
 from airshed.sources.payloads import decode_hourly_payloads
 
 # The backfill's default date range (inclusive days).
@@ -81,14 +80,17 @@ def export_history_copies(spark: SparkSession, hist: DataFrame, database: str, r
 
 def build_history(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Backfill job: build the history, fail when no city is usable, export both copies,
-    log the profile and rows per city, and return the published history."""
+    publish its profile (``history_profile``) and rows per city
+    (``history_rows_per_city``), and return the published history."""
     hist = history_frame(spark, tables_dir, start, end)
     database, root = _database(spark, tables_dir)
     name = export_history_copies(spark, hist, database, root)
     published = spark.table(name)
     if published.isEmpty():
         raise RuntimeError("no city produced usable history rows")
-    profile = history.history_profile(published).first()
+    publish_table(spark, history.history_profile(published), f"{database}.history_profile", root)
+    publish_table(spark, history.rows_per_city(published), f"{database}.history_rows_per_city", root)
+    profile = spark.table(f"{database}.history_profile").first()
     log.info("history profile: %s", profile.asDict() if profile else None)
     return published
 

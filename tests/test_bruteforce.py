@@ -148,3 +148,33 @@ def test_decode_current_matches_python_json(spark, sf0001):
         )
     want.sort(key=lambda t: (t[0], t[1], str(t[2]), str(t)))
     assert got == want
+
+
+def test_decode_hourly_matches_raw_json_tokens(spark, sf001):
+    got = {
+        (r["city"], r["kind"], r["fetched_at"], r["pos"]): r
+        for r in backfill.decode_hourly(spark, sf001).collect()
+    }
+    want = {}
+    for r in rows_of(sf001, "hourly_responses"):
+        if not ok(r):
+            continue
+        raw = json.loads(r["body"], parse_float=str, parse_int=str)
+        block = raw.get("hourly") or {}
+        times = block.get("time")
+        if not isinstance(times, list):
+            continue
+        fetched = r["fetched_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        arrays = WEATHER if r["kind"] == "weather" else AIR
+        for pos, t in enumerate(times):
+            if not (isinstance(t, str) and re.match(r"\d{4}-\d{2}-\d{2}", t) and "2025-06-01" <= t[:10] <= "2026-06-01"):
+                continue
+            rec = {}
+            for m in arrays:
+                arr = block.get(m)
+                v = arr[pos] if isinstance(arr, list) and pos < len(arr) else None
+                rec[m] = None if v is None else str(v)
+            want[(r["city"], r["kind"], fetched, pos)] = rec
+    assert got.keys() == want.keys() and len(got) > 0
+    mismatched = [(k, m, got[k][m], w[m]) for k, w in want.items() for m in w if got[k][m] != w[m]]
+    assert not mismatched, mismatched[:5]

@@ -85,3 +85,12 @@ def test_history_copies_sorted_and_csv_matches(spark, sf0001):
     assert csv_copy.count() == parquet.count() == ranked.count()
     first = ranked.where(F.col("position") == 1).first()
     assert (first["city"], first["observed_at"]) == keys[0]
+
+
+def test_build_history_publishes_profile_and_counts(spark, sf0001):
+    hist = backfill.build_history(spark, sf0001)
+    db, _ = backfill._database(spark, sf0001)
+    profile = spark.table(f"{db}.history_profile").first()
+    assert profile["rows"] == hist.count() > 0
+    per_city = {r["city"]: r["rows"] for r in spark.table(f"{db}.history_rows_per_city").collect()}
+    assert sum(per_city.values()) == profile["rows"] and len(per_city) == profile["cities"]
