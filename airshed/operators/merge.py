@@ -1,14 +1,31 @@
-"""Upserting readings into a latest-readings table keyed by (city, observed_at)."""
+"""Upserting readings into a latest-readings table keyed by (city, observed_at).
+
+The table is partitioned by observation month. A merge rewrites only the
+months its batch touches: the stored rows of those months and the batch are
+reduced to one row per key, written as a new versioned folder, and each
+touched partition is then pointed at its new files. Untouched months are
+never read or rewritten, and old files are never overwritten, so a reader
+always sees complete partitions and a failed merge leaves the table as it was
+(or with some months already merged, which a replay of the batch completes).
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed import schemas
 from airshed.operators.cleaning import latest_per_key
-from airshed.sources.catalog import publish_table, table_exists
+from airshed.session import new_version
+from airshed.sources.catalog import table_exists, table_location
+
+PARTITION_COLUMN = "observed_month"
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
 def merge_latest(
@@ -19,20 +36,43 @@ def merge_latest(
     key: Sequence[str] = schemas.READING_KEY,
     order: Sequence[str] = ("ingested_at",),
     columns: Sequence[str] = schemas.RAW_COLUMNS,
-) -> str:
+) -> list[str]:
     """Merge ``updates`` into ``table``: a new key is inserted, an existing row is
     replaced only by one with a greater ``order`` value (NULL lowest).
 
-    The merge is a single keyed aggregation over the stored rows and the
-    updates; the winner is the greatest (order, remaining columns) struct, so
-    the outcome is the same whatever order batches arrive in, and merging the
-    same rows again changes nothing. The new table version is written beside
-    the old one and then published, so the table is never overwritten while it
-    is being read.
+    The winner per key is the greatest (order, remaining columns) struct, so the
+    outcome does not depend on batch order and merging the same rows again
+    changes nothing. Returns the months that were rewritten.
     """
     cols = list(columns)
-    incoming = updates.select(*cols)
-    if table_exists(spark, table):
-        incoming = spark.table(table).select(*cols).unionByName(incoming)
-    merged = latest_per_key(incoming, list(key), list(order))
-    return publish_table(spark, merged, table, root)
+    month = F.date_format(F.col("observed_at"), "yyyy-MM")
+    # Reduce the batch first: one row per key before anything is shuffled with the table.
+    incoming = latest_per_key(updates.select(*cols), list(key), list(order)).withColumn(PARTITION_COLUMN, month)
+    incoming = incoming.persist()
+    try:
+        # Calendar months present in the batch: a short, bounded list.
+        months = sorted(r[0] for r in incoming.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None)
+        if not months:
+            return []
+        version = f"{table_location(root, table)}/{new_version()}"
+        if table_exists(spark, table):
+            stored = spark.table(table).where(F.col(PARTITION_COLUMN).isin(months)).select(*cols, PARTITION_COLUMN)
+            merged = latest_per_key(stored.unionByName(incoming), list(key), list(order))
+        else:
+            merged = incoming
+        merged.select(*cols, PARTITION_COLUMN).write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(version)
+        if not table_exists(spark, table):
+            spark.sql(
+                f"CREATE TABLE {table} ({_ddl(merged.select(*cols, PARTITION_COLUMN))}) USING parquet "
+                f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{version}'"
+            )
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        else:
+            for m in months:
+                where = f"{version}/{PARTITION_COLUMN}={m}"
+                spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({PARTITION_COLUMN}='{m}') LOCATION '{where}'")
+                spark.sql(f"ALTER TABLE {table} PARTITION ({PARTITION_COLUMN}='{m}') SET LOCATION '{where}'")
+        spark.catalog.refreshTable(table)
+        return months
+    finally:
+        incoming.unpersist()

@@ -426,7 +426,7 @@ def merge_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     updates = raw_rows(tables.landing_table(spark, tables_dir))
     name = lay.name("latest_readings_merged")
     merge_latest(spark, updates, name, lay.tables)
-    return spark.table(name)
+    return spark.table(name).select(*schemas.RAW_COLUMNS)
 
 
 def stream_upsert_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -439,7 +439,7 @@ def stream_upsert_latest_readings(spark: SparkSession, tables_dir: str) -> DataF
     stream_upsert_latest(spark, stream, name, lay.tables, lay.upsert_checkpoint)
     if not table_exists(spark, name):
         return spark.createDataFrame([], schemas.RAW)
-    return spark.table(name)
+    return spark.table(name).select(*schemas.RAW_COLUMNS)
 
 
 # ---------------------------------------------------------------- city seed

@@ -128,3 +128,19 @@ def test_publish_replaces_whole_and_keeps_old_copy_on_failure(spark, place):
     with pytest.raises(Exception):
         publish_table(spark, bad, name, place)
     assert spark.table(name).count() == 5
+
+
+def test_merge_rewrites_only_touched_months(spark, place):
+    def rows(time, temp, ingested):
+        df = spark.createDataFrame([json.loads(line("A", time, temp, ingested))], schemas.LANDING)
+        return live.raw_rows(df)
+
+    table = f"default.months_{uuid.uuid4().hex[:6]}"
+    root = os.path.join(place, "tables")
+    merge_latest(spark, rows("2025-06-14T15:45", 20.0, "2025-06-14T15:50:00Z").unionByName(
+        rows("2025-07-14T15:45", 25.0, "2025-07-14T15:50:00Z")), table, root)
+    june = sorted(spark.table(table).where("observed_month = '2025-06'").inputFiles())
+    assert merge_latest(spark, rows("2025-07-14T15:45", 26.0, "2025-07-14T15:55:00Z"), table, root) == ["2025-07"]
+    assert sorted(spark.table(table).where("observed_month = '2025-06'").inputFiles()) == june
+    got = {r["observed_at"].month: r["temperature_2m"] for r in spark.table(table).collect()}
+    assert got == {6: 20.0, 7: 26.0}
