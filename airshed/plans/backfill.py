@@ -38,7 +38,7 @@ def decode_hourly(spark: SparkSession, tables_dir: str, start: str = DEFAULT_STA
 
 
 def resolve_station_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reference attributes for each station, with defaults where the reference lacks the city."""
+    """City-table attributes for each station, with defaults where the city table lacks the city."""
     return history.resolve_station_metadata(
         tables.stations_table(spark, tables_dir), tables.city_reference_table(spark, tables_dir)
     )

@@ -9,6 +9,7 @@ import os
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from airshed import schemas
 from airshed.plans import backfill, live
@@ -106,7 +107,9 @@ def brute_history(tables_dir, start, end):
     return {k: v[1] for k, v in out.items()}
 
 
-def test_build_history_matches_bruteforce(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_build_history_matches_bruteforce(spark, data_root, folder):
+    sf001 = os.path.join(data_root, folder)
     got = {(r["city"], r["observed_at"]): r for r in backfill.history_frame(spark, sf001).collect()}
     want = brute_history(sf001, backfill.DEFAULT_START, backfill.DEFAULT_END)
     assert got.keys() == want.keys() and len(got) > 0
@@ -118,7 +121,9 @@ def test_build_history_matches_bruteforce(spark, sf001):
         assert g["pm25_exceeds_who_24h"] == (w["pm2_5"] is not None and w["pm2_5"] > 15)
 
 
-def test_decode_current_matches_python_json(spark, sf0001):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_decode_current_matches_python_json(spark, data_root, folder):
+    sf0001 = os.path.join(data_root, folder)
     got = sorted(
         (tuple(r) for r in live.decode_current(spark, sf0001).collect()), key=lambda t: (t[0], t[1], str(t[2]), str(t))
     )
@@ -150,7 +155,9 @@ def test_decode_current_matches_python_json(spark, sf0001):
     assert got == want
 
 
-def test_decode_hourly_matches_raw_json_tokens(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decode_hourly_matches_raw_json_tokens(spark, data_root, folder):
+    sf001 = os.path.join(data_root, folder)
     got = {
         (r["city"], r["kind"], r["fetched_at"], r["pos"]): r
         for r in backfill.decode_hourly(spark, sf001).collect()
