@@ -144,3 +144,15 @@ def test_merge_rewrites_only_touched_months(spark, place):
     assert sorted(spark.table(table).where("observed_month = '2025-06'").inputFiles()) == june
     got = {r["observed_at"].month: r["temperature_2m"] for r in spark.table(table).collect()}
     assert got == {6: 20.0, 7: 26.0}
+
+
+def test_small_batches_give_the_same_processed_rows(spark, place):
+    lines = [line("A", f"2025-06-14T15:{m:02d}", 20.0, "2025-06-14T15:50:00Z") for m in (0, 15, 30)]
+    for i, ln in enumerate(lines + lines[:1]):
+        land(place, f"f{i}.json", [ln, ln])
+    lay = layout_for(place)
+    written = stream_clean_landing(
+        landing_stream(spark, os.path.join(place, "landing"), max_files_per_trigger=1), lay.processed, lay.ingest_checkpoint
+    )
+    assert written == [1, 1, 1, 1]
+    assert live.load_raw(spark, lay) == 4
