@@ -145,3 +145,33 @@ FROM air_history
 ROWS_PER_CITY_SQL = "SELECT city, count(*) AS rows FROM air_history GROUP BY city"
 
 EXPORT_HISTORY_SQL = "SELECT *, row_number() OVER (ORDER BY city, observed_at) AS position FROM air_history"
+
+_WEATHER_ARRAYS = ["temperature_2m", "relative_humidity_2m", "wind_speed_10m", "weather_code", "precipitation", "apparent_temperature"]
+_AIR_ARRAYS = ["pm2_5", "pm10", "european_aqi", "ozone", "nitrogen_dioxide", "sulphur_dioxide", "carbon_monoxide"]
+_ALL_ARRAYS = _WEATHER_ARRAYS + _AIR_ARRAYS
+
+
+def _array(name: str) -> str:
+    return f"json_transform(json_extract(body, '$.hourly.{name}'), '[\"VARCHAR\"]') AS a_{name}"
+
+
+# Parallel unnesting pads shorter lists with NULL, which is what a short array means.
+DECODE_HOURLY_PAYLOADS_SQL = f"""
+WITH ok AS (
+  SELECT city, kind, fetched_at, body FROM hourly_responses
+  WHERE status IS NOT NULL AND status < 400 AND coalesce(json_valid(body), false)
+    AND json_type(body, '$.hourly.time') = 'ARRAY'),
+lists AS (
+  SELECT city, kind, fetched_at, json_transform(json_extract(body, '$.hourly.time'), '["VARCHAR"]') AS a_time,
+         {", ".join(_array(m) for m in _ALL_ARRAYS)}
+  FROM ok),
+rows AS (
+  SELECT city, kind, fetched_at, unnest(range(len(a_time))) AS pos, unnest(a_time) AS time,
+         {", ".join(f"unnest(a_{m}[1:len(a_time)]) AS {m}" for m in _ALL_ARRAYS)}
+  FROM lists)
+SELECT city, kind, fetched_at, CAST(pos AS INTEGER) AS pos, time,
+       {", ".join(f"CASE WHEN kind = '{'weather' if m in _WEATHER_ARRAYS else 'air'}' THEN {m} END AS {m}" for m in _ALL_ARRAYS)}
+FROM rows
+WHERE regexp_matches(time, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+  AND substr(time, 1, 10) BETWEEN '{DEFAULT_START}' AND '{DEFAULT_END}'
+"""

@@ -676,3 +676,32 @@ SELECT city, country, latitude, longitude, observed_at, temperature_2m, relative
        weather_code, pm10, pm2_5, european_aqi, ozone, aqi_category, ingested_at
 FROM ({CLEAN_LANDING_BATCH_SQL})
 """
+
+# A field of the live body converts only when its JSON type fits the column:
+# whole numbers for BIGINT fields, any number for DOUBLE fields.
+_LONG_FIELDS = ["relative_humidity_2m", "weather_code", "european_aqi"]
+_WEATHER_FIELDS = ["temperature_2m", "relative_humidity_2m", "wind_speed_10m", "weather_code"]
+_AIR_FIELDS = ["pm10", "pm2_5", "european_aqi", "ozone"]
+
+
+def _current_field(name: str, kind: str) -> str:
+    path = f"'$.current.{name}'"
+    if name in _LONG_FIELDS:
+        value = f"CASE WHEN json_type(body, {path}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(body, {path}) AS BIGINT) END"
+    else:
+        value = (
+            f"CASE WHEN json_type(body, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST(json_extract_string(body, {path}) AS DOUBLE) END"
+        )
+    return f"CASE WHEN ok AND kind = '{kind}' THEN {value} END AS {name}"
+
+
+DECODE_CURRENT_PAYLOADS_SQL = (
+    "SELECT city, kind, fetched_at, status, ok, "
+    "ok AND coalesce(CASE WHEN ok THEN len(json_keys(json_extract(body, '$.current'))) > 0 END, false) AS has_current, "
+    "CASE WHEN ok THEN json_extract_string(body, '$.current.time') END AS time, "
+    + ", ".join([_current_field(n, "weather") for n in _WEATHER_FIELDS] + [_current_field(n, "air") for n in _AIR_FIELDS])
+    + " FROM (SELECT *, coalesce(status IS NOT NULL AND status < 400 AND json_valid(body), false) AS ok FROM current_responses)"
+)
+
+LOAD_CITY_REFERENCE_SQL = "SELECT city, country, country_name, latitude, longitude, population, timezone FROM city_reference"
