@@ -705,3 +705,15 @@ DECODE_CURRENT_PAYLOADS_SQL = (
 )
 
 LOAD_CITY_REFERENCE_SQL = "SELECT city, country, country_name, latitude, longitude, population, timezone FROM city_reference"
+
+POLL_LANDING_RECORDS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (city, fetched_at, kind) * FROM ({DECODE_CURRENT_PAYLOADS_SQL}) WHERE ok)
+SELECT s.city, s.country, s.latitude, s.longitude,
+       {{'time': w.time, 'temperature_2m': w.temperature_2m, 'relative_humidity_2m': w.relative_humidity_2m,
+         'wind_speed_10m': w.wind_speed_10m, 'weather_code': w.weather_code}} AS weather,
+       {{'time': a.time, 'pm10': a.pm10, 'pm2_5': a.pm2_5, 'european_aqi': a.european_aqi, 'ozone': a.ozone}} AS air_quality,
+       strftime(w.fetched_at, '%Y-%m-%dT%H:%M:%SZ') AS ingested_at
+FROM stations s
+JOIN d w ON w.city = s.city AND w.kind = 'weather'
+JOIN d a ON a.city = s.city AND a.fetched_at = w.fetched_at AND a.kind = 'air'
+"""

@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = ["stations", "city_reference", "landing_records", "current_responses", "hourly_responses", "air_history"]
 
@@ -23,6 +24,10 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, dt.datetime):

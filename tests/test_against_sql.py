@@ -25,6 +25,7 @@ CASES = [
     ("orphan_reading_cities", live.orphan_reading_cities, live.ORPHAN_READING_CITIES_SQL),
     ("response_outcomes", live.outcomes, live.RESPONSE_OUTCOMES_SQL),
     ("decode_current_payloads", live.decode_current, live.DECODE_CURRENT_PAYLOADS_SQL),
+    ("poll_landing_records", live.poll_landing_records, live.POLL_LANDING_RECORDS_SQL),
     ("decode_hourly_payloads", backfill.decode_hourly, backfill.DECODE_HOURLY_PAYLOADS_SQL),
     ("stream_clean_landing", live.stream_clean_landing, live.STREAM_CLEAN_LANDING_SQL),
     ("merge_latest_readings", live.merge_latest_readings, live.MERGE_LATEST_READINGS_SQL),

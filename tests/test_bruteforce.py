@@ -185,3 +185,22 @@ def test_decode_hourly_matches_raw_json_tokens(spark, data_root, folder):
     assert got.keys() == want.keys() and len(got) > 0
     mismatched = [(k, m, got[k][m], w[m]) for k, w in want.items() for m in w if got[k][m] != w[m]]
     assert not mismatched, mismatched[:5]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sketched_profile_is_close_to_exact(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    d = os.path.join(data_root, folder)
+    approx = backfill.approx_history_profile(spark, d).first()
+    hist = spark.read.parquet(os.path.join(d, "air_history.parquet"))
+    exact = hist.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("observed_at").alias("lo"),
+        F.max("observed_at").alias("hi"),
+        F.count_distinct("city").alias("cities"),
+        F.count_distinct("city", F.to_date("observed_at")).alias("city_days"),
+    ).first()
+    assert (approx["rows"], approx["first_observed_at"], approx["last_observed_at"]) == (exact["rows"], exact["lo"], exact["hi"])
+    for k in ["cities", "city_days"]:
+        assert abs(approx[k] - exact[k]) <= 0.05 * exact[k], (k, approx[k], exact[k])
