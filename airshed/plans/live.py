@@ -717,3 +717,20 @@ FROM stations s
 JOIN d w ON w.city = s.city AND w.kind = 'weather'
 JOIN d a ON a.city = s.city AND a.fetched_at = w.fetched_at AND a.kind = 'air'
 """
+
+LOAD_RAW_READINGS_SQL = f"""
+SELECT city, country, latitude, longitude, observed_at, temperature_2m, relative_humidity_2m, wind_speed_10m,
+       weather_code, pm10, pm2_5, european_aqi, ozone, aqi_category, ingested_at
+FROM ({STREAM_CLEAN_LANDING_SQL})
+"""
+
+BUILD_MODELS_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS model, '{kind}' AS materialization, count(*) AS rows FROM ({_MODEL_SQL[m]})"
+    for m, kind in [
+        ("stg_cities", "view"),
+        ("stg_weather", "view"),
+        ("fct_weather_readings", "table"),
+        ("agg_weather_by_city", "table"),
+        ("agg_air_quality_by_country", "table"),
+    ]
+)

@@ -28,6 +28,8 @@ CASES = [
     ("poll_landing_records", live.poll_landing_records, live.POLL_LANDING_RECORDS_SQL),
     ("decode_hourly_payloads", backfill.decode_hourly, backfill.DECODE_HOURLY_PAYLOADS_SQL),
     ("stream_clean_landing", live.stream_clean_landing, live.STREAM_CLEAN_LANDING_SQL),
+    ("load_raw_readings", live.load_raw_readings, live.LOAD_RAW_READINGS_SQL),
+    ("build_models", live.build_models, live.BUILD_MODELS_SQL),
     ("merge_latest_readings", live.merge_latest_readings, live.MERGE_LATEST_READINGS_SQL),
     ("stream_upsert_latest_readings", live.stream_upsert_latest_readings, live.MERGE_LATEST_READINGS_SQL),
     ("refresh_marts", live.refresh_marts_report, live.QUALITY_REPORT_SQL),
