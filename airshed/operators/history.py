@@ -25,14 +25,16 @@ def _blank_to_null(c: Column) -> Column:
     return F.when(c.isNull() | (c.cast("string") == F.lit("")), F.lit(None)).otherwise(c)
 
 
-def last_row_per_city(seed: DataFrame) -> DataFrame:
+def last_row_per_city(seed: DataFrame, order_col: str = "_stored_order") -> DataFrame:
     """One reference row per city: the last one in stored order.
 
-    Stored order is captured with ``monotonically_increasing_id`` right at the
-    scan, which increases with file and row position.
+    ``order_col`` holds the stored order captured at the scan (see
+    ``sources.tables.with_stored_order``). Without it, a monotonically
+    increasing id stands in, which follows the order of a single-file input.
     """
-    ordered = seed.withColumn("_order", F.monotonically_increasing_id())
-    return latest_per_key(ordered, ["city"], ["_order"]).drop("_order")
+    if order_col not in seed.columns:
+        seed = seed.withColumn(order_col, F.monotonically_increasing_id())
+    return latest_per_key(seed, ["city"], [order_col]).drop(order_col)
 
 
 def resolve_station_metadata(stations: DataFrame, seed: DataFrame) -> DataFrame:

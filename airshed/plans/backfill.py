@@ -40,7 +40,7 @@ def decode_hourly(spark: SparkSession, tables_dir: str, start: str = DEFAULT_STA
 def resolve_station_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City-table attributes for each station, with defaults where the city table lacks the city."""
     return history.resolve_station_metadata(
-        tables.stations_table(spark, tables_dir), tables.city_reference_table(spark, tables_dir)
+        tables.stations_table(spark, tables_dir), tables.city_reference_in_stored_order(spark, tables_dir)
     )
 
 
@@ -50,7 +50,7 @@ def history_frame(spark: SparkSession, tables_dir: str, start: str = DEFAULT_STA
     return history.build_history(
         tables.hourly_responses_table(spark, tables_dir),
         tables.stations_table(spark, tables_dir),
-        tables.city_reference_table(spark, tables_dir),
+        tables.city_reference_in_stored_order(spark, tables_dir),
         start,
         end,
     )

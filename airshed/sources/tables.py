@@ -55,6 +55,32 @@ def city_reference_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _select(read_table(spark, tables_dir, "city_reference"), schemas.CITIES)
 
 
+STORED_ORDER = "_stored_order"
+
+
+def with_stored_order(df: DataFrame) -> DataFrame:
+    """Add ``_stored_order``, increasing with file path, then position within the file.
+
+    Captured at the scan from the file path, the split's start offset and a
+    monotonically increasing id (increasing within a split), so it does not
+    depend on how Spark packs files into partitions.
+    """
+    return df.withColumn(
+        STORED_ORDER,
+        F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("row"),
+        ),
+    )
+
+
+def city_reference_in_stored_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city reference with its stored row order in ``_stored_order``."""
+    df = with_stored_order(read_table(spark, tables_dir, "city_reference"))
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.CITIES.fields], STORED_ORDER)
+
+
 def current_responses_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(_select(read_table(spark, tables_dir, "current_responses"), schemas.RESPONSES), "city", "fetched_at", "kind")
 

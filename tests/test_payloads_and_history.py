@@ -137,3 +137,29 @@ def test_history_range_end_is_inclusive(spark, end, expected):
     ]
     got = history.build_history(responses(spark, rows), stations, seed, "2025-05-01", end).count()
     assert got == expected
+
+
+def test_last_seed_row_wins_across_files(spark, scratch):
+    import os
+    import uuid
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from airshed.sources.tables import city_reference_in_stored_order
+
+    # Two made-up seed files. The later one by name is the larger, which Spark
+    # packs into a partition first; its row for city A must still win.
+    folder = os.path.join(scratch, "seed-" + uuid.uuid4().hex[:8])
+    os.makedirs(os.path.join(folder, "city_reference.parquet"))
+    cols = [f.name for f in schemas.CITIES.fields]
+
+    def write(name, rows):
+        table = pa.table({c: [r[i] for r in rows] for i, c in enumerate(cols)})
+        pq.write_table(table, os.path.join(folder, "city_reference.parquet", name))
+
+    write("part-0.parquet", [("A", "XA", "Aland", 0.0, 0.0, 100, "UTC")])
+    write("part-1.parquet", [(f"Z{i}", "XZ", "Zed", 0.0, 0.0, i, "UTC") for i in range(2000)] + [("A", "XA", "Aland", 0.0, 0.0, 200, "UTC")])
+    seed = city_reference_in_stored_order(spark, folder)
+    stations = spark.createDataFrame([("A", "XA", 1.0, 2.0)], schemas.STATIONS)
+    assert history.resolve_station_metadata(stations, seed).first()["population"] == 200
