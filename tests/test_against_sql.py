@@ -63,3 +63,12 @@ CASES = [
 def test_job_matches_sql(spark, sf001, name, job, sql):
     con = duck(sf001)
     assert_same_rows(job(spark, sf001), con, sql)
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, data_root, name, job, sql):
+    """The same statements over the small tables with NULLs, repeated rows and repeated keys."""
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    assert_same_rows(job(spark, odd), duck(odd), sql)
