@@ -14,7 +14,14 @@ from airshed.operators import cleaning, marts, quality
 from airshed.operators.merge import merge_latest
 from airshed.session import pin_utc, source_tag, workspace
 from airshed.sources import tables
-from airshed.sources.catalog import ensure_database, publish_table, table_exists
+from airshed.sources.catalog import (
+    VERSION_PROPERTY,
+    ensure_database,
+    publish_table,
+    set_table_property,
+    table_exists,
+    table_property,
+)
 from airshed.sources.files import scan_processed
 from airshed.sources.payloads import assemble_landing_records, decode_current_payloads, land_polls, response_outcomes
 from airshed.streaming.ingest import landing_stream, stream_clean_landing as run_ingest
@@ -22,6 +29,8 @@ from airshed.streaming.upsert import stream_upsert_latest
 
 # Mart and staging names, as the checks refer to them.
 RAW_TABLE = "raw_weather_readings"
+# Property on the last-published mart: the raw table copy the marts were built from.
+BUILT_FROM_PROPERTY = "airshed.built_from"
 MODEL_NAMES = ["stg_cities", "stg_weather", "fct_weather_readings", "agg_weather_by_city", "agg_air_quality_by_country"]
 
 
@@ -332,6 +341,9 @@ def publish_models(
     fact = spark.table(lay.name("fct_weather_readings"))
     publish_table(spark, marts.agg_weather_by_city(fact), lay.name("agg_weather_by_city"), lay.tables)
     publish_table(spark, marts.agg_air_quality_by_country(fact), lay.name("agg_air_quality_by_country"), lay.tables)
+    raw_version = table_property(spark, lay.name(RAW_TABLE), VERSION_PROPERTY)
+    if raw_version:
+        set_table_property(spark, lay.name("agg_air_quality_by_country"), BUILT_FROM_PROPERTY, raw_version)
     published = {m: spark.table(lay.name(m)) for m in ["cities", *MODEL_NAMES]}
     return quality.quality_report(published)
 
@@ -384,16 +396,23 @@ def refresh_marts(
     """
     pin_utc(spark)
     stream = landing_stream(spark, landing_source, fmt=landing_format, file_name=landing_file_name)
-    run_ingest(stream, lay.processed, lay.ingest_checkpoint)
-    load_raw(spark, lay)
-    if not table_exists(spark, lay.name(RAW_TABLE)):
-        raise RuntimeError("no processed readings to load; the raw table does not exist yet")
-    try:
-        report = publish_models(spark, lay, cities, gate=gate)
-    except quality.QualityCheckFailed as failed:
-        if fail:
-            raise
-        return spark.createDataFrame(failed.report_rows)
+    written = run_ingest(stream, lay.processed, lay.ingest_checkpoint)
+    raw_version = table_property(spark, lay.name(RAW_TABLE), VERSION_PROPERTY)
+    built_from = table_property(spark, lay.name("agg_air_quality_by_country"), BUILT_FROM_PROPERTY)
+    up_to_date = raw_version is not None and raw_version == built_from
+    if not sum(written) and up_to_date:
+        # Nothing new landed: keep every table as it is and re-run the checks on it.
+        report = quality.quality_report({m: spark.table(lay.name(m)) for m in ["cities", *MODEL_NAMES]})
+    else:
+        load_raw(spark, lay)
+        if not table_exists(spark, lay.name(RAW_TABLE)):
+            raise RuntimeError("no processed readings to load; the raw table does not exist yet")
+        try:
+            report = publish_models(spark, lay, cities, gate=gate)
+        except quality.QualityCheckFailed as failed:
+            if fail:
+                raise
+            return spark.createDataFrame(failed.report_rows)
     rows = report.collect()  # seventeen rows
     bad = [(r["model"], r["column_name"], r["check"], r["failures"]) for r in rows if not r["passed"]]
     if bad and fail:

@@ -53,9 +53,28 @@ def publish_table(
     writer.save(path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source=fmt, schema=df.schema, **(options or {}))
+    set_table_property(spark, name, VERSION_PROPERTY, path)
     return path
 
 
+# Table property holding the folder of the table's current copy.
+VERSION_PROPERTY = "airshed.version"
+
+
+def set_table_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """A table property's value, or None when the table or the property is missing."""
+    if not table_exists(spark, name):
+        return None
+    for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
+        if row["key"] == key:
+            return row["value"]
+    return None
+
+
 def publish_view(df: DataFrame, name: str) -> None:
     """Publish a lazily evaluated model under ``name`` for this session."""
     df.createOrReplaceTempView(name)

@@ -156,3 +156,14 @@ def test_small_batches_give_the_same_processed_rows(spark, place):
     )
     assert written == [1, 1, 1, 1]
     assert live.load_raw(spark, lay) == 4
+
+
+def test_refresh_rerun_without_new_files_keeps_tables(spark, place):
+    lay = layout_for(place)
+    land(place, "f1.json", [line("A", "2025-06-14T15:45", 20.0, "2025-06-14T15:50:00Z")])
+    cities = spark.createDataFrame([("A", "XA", "Aland", 1.0, 2.0, 10, "UTC")], schemas.CITIES)
+    first = live.refresh_marts(spark, os.path.join(place, "landing"), cities, lay).collect()
+    files = {m: spark.table(lay.name(m)).inputFiles() for m in ["cities", live.RAW_TABLE, "fct_weather_readings", "agg_weather_by_city", "agg_air_quality_by_country"]}
+    again = live.refresh_marts(spark, os.path.join(place, "landing"), cities, lay).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again)) and len(again) == 17
+    assert {m: spark.table(lay.name(m)).inputFiles() for m in files} == files
