@@ -26,6 +26,10 @@ def with_positions(
 ) -> DataFrame:
     """Append ``name``: the 1-based position of each row in ``order``.
 
+    ``order`` should be a total order (ending in key columns), as every caller
+    here makes it. Range partitioning cannot split rows with equal sort keys,
+    so a total order is also what keeps the sort's partitions balanced.
+
     ``within`` restarts the numbering for each value of those columns (a
     partitioned rank); the groups are sorted first, so positions inside a group
     are the global position minus the group's first position.
