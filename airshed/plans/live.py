@@ -3,6 +3,7 @@ views, the fact and KPI marts, and their data checks."""
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -259,12 +260,30 @@ def _run_id() -> str:
 # ---------------------------------------------------------------- incremental ingest and tables
 
 
+def landing_table_source(tables_dir: str) -> tuple[str, str | None]:
+    """Where to stream the landing table from: (folder, file-name filter).
+
+    A landing table is normally a folder of Parquet parts, streamed as it is.
+    A table stored as one local file is streamed from its folder, restricted
+    to that file name, because the file stream source only accepts folders.
+    """
+    path = tables.table_path(tables_dir, "landing_records")
+    local = path[len("file:"):] if path.startswith("file:") else (path if "://" not in path else None)
+    if local is not None and os.path.isfile(local):
+        return tables_dir.rstrip("/"), os.path.basename(local)
+    return path, None
+
+
+def _landing_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder, name = landing_table_source(tables_dir)
+    return landing_stream(spark, folder, fmt="parquet", file_name=name)
+
+
 def ingest_landing(spark: SparkSession, tables_dir: str, lay: LiveLayout | None = None) -> list[int]:
     """Stream the landing table's new files into the processed folder; returns rows per batch."""
     pin_utc(spark)
     lay = lay or layout(spark, tables_dir)
-    stream = landing_stream(spark, tables_dir.rstrip("/"), fmt="parquet", file_name="landing_records.parquet")
-    return run_ingest(stream, lay.processed, lay.ingest_checkpoint)
+    return run_ingest(_landing_table_stream(spark, tables_dir), lay.processed, lay.ingest_checkpoint)
 
 
 def stream_clean_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,14 +442,15 @@ def refresh_marts(
 def refresh_marts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live refresh over the landing table and return its check report without raising."""
     lay = layout(spark, tables_dir)
+    folder, name = landing_table_source(tables_dir)
     return refresh_marts(
         spark,
-        tables_dir.rstrip("/"),
+        folder,
         tables.city_reference_table(spark, tables_dir),
         lay,
         fail=False,
         landing_format="parquet",
-        landing_file_name="landing_records.parquet",
+        landing_file_name=name,
     )
 
 
@@ -454,8 +474,7 @@ def stream_upsert_latest_readings(spark: SparkSession, tables_dir: str) -> DataF
     lay = layout(spark, tables_dir)
     ensure_database(spark, lay.database, f"{lay.tables}/_database")
     name = lay.name("latest_readings")
-    stream = landing_stream(spark, tables_dir.rstrip("/"), fmt="parquet", file_name="landing_records.parquet")
-    stream_upsert_latest(spark, stream, name, lay.tables, lay.upsert_checkpoint)
+    stream_upsert_latest(spark, _landing_table_stream(spark, tables_dir), name, lay.tables, lay.upsert_checkpoint)
     if not table_exists(spark, name):
         return spark.createDataFrame([], schemas.RAW)
     return spark.table(name).select(*schemas.RAW_COLUMNS)

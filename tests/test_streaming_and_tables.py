@@ -167,3 +167,13 @@ def test_refresh_rerun_without_new_files_keeps_tables(spark, place):
     again = live.refresh_marts(spark, os.path.join(place, "landing"), cities, lay).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again)) and len(again) == 17
     assert {m: spark.table(lay.name(m)).inputFiles() for m in files} == files
+
+
+def test_landing_table_stored_as_a_folder_of_parts(spark, scratch, sf0001):
+    folder = os.path.join(scratch, "tables-" + uuid.uuid4().hex[:8])
+    src = spark.read.parquet(os.path.join(sf0001, "landing_records.parquet"))
+    src.repartition(3).write.parquet(os.path.join(folder, "landing_records.parquet"))
+    assert live.landing_table_source(folder) == (os.path.join(folder, "landing_records.parquet"), None)
+    assert live.landing_table_source(sf0001)[1] == "landing_records.parquet"
+    from_parts = live.stream_clean_landing(spark, folder).count()
+    assert from_parts == live.stream_clean_landing(spark, sf0001).count() > 0
