@@ -51,8 +51,13 @@ def publish_table(
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source=fmt, schema=df.schema, **(options or {}))
+    if table_exists(spark, name) and spark.table(name).schema == df.schema:
+        # Same shape: one catalog update repoints the table, with no moment without it.
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source=fmt, schema=df.schema, **(options or {}))
     set_table_property(spark, name, VERSION_PROPERTY, path)
     return path
 
