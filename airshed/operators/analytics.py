@@ -42,6 +42,11 @@ def analysis_frame(history: DataFrame) -> DataFrame:
     return history.select(*cols, utc_day("observed_at").alias("day"))
 
 
+def with_day(history: DataFrame) -> DataFrame:
+    """The history rows unchanged, with their UTC ``day`` appended."""
+    return history.withColumn("day", utc_day("observed_at"))
+
+
 def filter_city_dates(frame: DataFrame, cities: Sequence[str] | None = None, start=None, end=None) -> DataFrame:
     """Rows of the listed cities (exact names) with ``day`` in [start, end], both inclusive.
 

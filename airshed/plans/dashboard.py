@@ -33,9 +33,16 @@ def analytics_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frame(spark, tables_dir)
 
 
+def history_rows(spark: SparkSession, tables_dir: str, cities: Sequence[str] | None = None, start=None, end=None) -> DataFrame:
+    """Selected history rows with their 30 columns unchanged, plus ``day``."""
+    pin_utc(spark)
+    rows = analytics.with_day(tables.history_table(spark, tables_dir))
+    return analytics.filter_city_dates(rows, cities, start, end)
+
+
 def filter_city_dates(spark: SparkSession, tables_dir: str, cities: Sequence[str] | None = None, start=None, end=None) -> DataFrame:
     """History rows for the chosen cities and inclusive day range."""
-    return selection(spark, tables_dir, cities, start, end)
+    return history_rows(spark, tables_dir, cities, start, end)
 
 
 def filter_domains(spark: SparkSession, tables_dir: str, countries: Sequence[str] | None = None) -> DataFrame:
@@ -52,7 +59,7 @@ def export_filtered_csv(
     spark: SparkSession, tables_dir: str, cities: Sequence[str] | None = None, start=None, end=None, path: str | None = None
 ) -> DataFrame:
     """Write the selected rows, with their day, as UTF-8 CSV with a header; returns the rows written."""
-    rows = selection(spark, tables_dir, cities, start, end)
+    rows = history_rows(spark, tables_dir, cities, start, end)
     from airshed.session import new_version
 
     out = path or workspace(spark, "exports", new_version())
@@ -152,7 +159,7 @@ _METRIC_NAMES = ["european_aqi", "pm2_5", "pm10", "ozone", "nitrogen_dioxide"]
 
 ANALYTICS_FRAME_SQL = f"SELECT * FROM {_FRAME}"
 
-FILTER_CITY_DATES_SQL = f"SELECT * FROM {_FRAME} WHERE city IS NOT NULL"
+FILTER_CITY_DATES_SQL = "SELECT *, CAST(observed_at AS DATE) AS day FROM air_history WHERE city IS NOT NULL"
 
 FILTER_DOMAINS_SQL = "SELECT DISTINCT country_name, city FROM air_history WHERE country_name IS NOT NULL"
 

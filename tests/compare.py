@@ -52,6 +52,10 @@ def _sort_key(row):
 
 
 def _same(a, b) -> bool:
+    if a is not None and b is not None:
+        # Types must agree: a whole number never stands in for a double, nor a flag for a number.
+        if isinstance(a, bool) != isinstance(b, bool) or isinstance(a, float) != isinstance(b, float):
+            return False
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is b

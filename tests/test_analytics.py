@@ -90,3 +90,14 @@ def test_category_mix_shares(spark):
     rows = [("A", 1, t(1, h), 1.0, 1.0, None if h == 0 else 10, None) for h in range(3)]
     got = {r["aqi_category"]: (r["hours"], r["share"]) for r in analytics.category_mix(history(spark, rows)).collect()}
     assert got == {"Unknown": (1, 33.3), "Good": (2, 66.7)}
+
+
+def test_selected_rows_keep_their_types(spark, sf0001):
+    from airshed.plans import dashboard
+
+    rows = dashboard.filter_city_dates(spark, sf0001)
+    assert [f.name for f in rows.schema.fields] == schemas.HISTORY_COLUMNS + ["day"]
+    assert rows.schema["european_aqi"].dataType.simpleString() == "int"
+    assert rows.schema["day"].dataType.simpleString() == "date"
+    frame = dashboard.analytics_frame(spark, sf0001)
+    assert frame.schema["european_aqi"].dataType.simpleString() == "double"
