@@ -20,7 +20,7 @@ WINDOW = 13
 #: Everything in ASCII but digits and letters separates words.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: A vocabulary up to this many words is sent to all executors; a larger one is joined by a shuffle.
+#: Benchmark words, up to this many, are sent to all executors; more are joined by a shuffle.
 BROADCAST_WORDS = 500_000
 
 
@@ -78,6 +78,8 @@ def _alignments(index: PassageIndex, window: int) -> DataFrame:
     ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, window - 1)
     rarest = passages.withColumn("rarest", F.min(F.struct("n", "at", "term")).over(ahead)).where(F.expr(f"at = 0 or at + {window} <= n_words"))
     rarest = rarest.where("rarest.n > 0").select("item", "rarest.at", "rarest.term").distinct()
+    if index.passages.count() <= BROADCAST_WORDS:
+        rarest = F.broadcast(rarest)
     starts = index.postings.join(rarest, "term").select("row", "item", (F.col("pos") - F.col("at")).alias("shift")).distinct()
     expected = starts.join(passages.select("item", "at", "term", "n_words"), "item").withColumn("pos", F.col("shift") + F.col("at"))
     return expected.join(index.postings, ["row", "pos", "term"]).select("row", "item", "shift", "at", "pos", "n_words")

@@ -14,10 +14,11 @@ in the whole sequence (``part``, ``seq``).
 from __future__ import annotations
 
 import json
-import re
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pandas as pd
@@ -30,42 +31,124 @@ from tokenizers import Tokenizer
 BLOCK_IDS = 65_536
 SEGMENT_IDS = 4 * BLOCK_IDS
 #: A worker forgets its encoded words beyond this number, to bound its memory.
-REMEMBERED_WORDS = 600_000
-#: Before a single space that a visible character follows, byte-level splitting always starts a new piece.
-_WORD_START = re.compile(r"(?= [!-~¡-ᙿ、-퟿])")
+REMEMBERED_WORDS = 4_000_000
+#: Bytes of text that are looked up together.
+LOOKUP_BYTES = 1 << 21
+
+
+def _visible() -> np.ndarray:
+    """Bytes that can only begin a visible character: printable ASCII and two-byte letters."""
+    found = np.zeros(256, bool)
+    found[0x21:0x7F] = found[0xC3:0xE0] = True
+    return found
 
 
 class TextEncoder:
     """Encodes texts with a tokenizer file, each distinct word once.
 
-    A tokenizer that splits at words before it merges gives a word the same ids
-    in every text, so its words are encoded alone and remembered. Any other
-    tokenizer encodes each text whole.
+    Byte-level tokenizers split a text before they merge: always at a single
+    space before a visible character, at the start of a line, and between a
+    letter and a mark like the full stop. So the ids of a word do not depend on
+    its neighbours. Words are found by a 64-bit hash of their bytes; new ones are
+    encoded and remembered. Any other tokenizer encodes each text whole.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core already
         with open(path, encoding="utf-8") as f:
             content = f.read()
         split = json.loads(content).get("pre_tokenizer") or {}
         self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if not self.by_word:
-            return self._ids(texts)
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        words = [_WORD_START.split(t) for t in texts]
-        new = list(set().union(*words) - self.known.keys())
-        self.known.update(zip(new, self._ids(new)))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        if self.by_word:
+            vocabulary = self.tokenizer.get_vocab()
+            self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.spaced[[i for t, i in vocabulary.items() if t.startswith("\u0120")]] = True
+            self.visible = _visible()
+            self.letter, self.mark = (np.isin(np.arange(256), list(x)) for x in (ascii_letters.encode(), b".,;:!?"))
+            odd = 0x9E3779B97F4A7C15
+            self.values = np.random.default_rng(3).integers(1, 2**63, 256, np.uint64)
+            self.powers, self.inverses = (np.full(LOOKUP_BYTES + 1, x, np.uint64) for x in (odd, pow(odd, -1, 2**64)))
+            for powers in (self.powers, self.inverses):
+                powers[0] = 1
+                np.cumprod(powers, out=powers)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.pool, self.used = np.zeros(1 << 16, np.uint32), 0
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        raw = [t.encode() for t in texts]
+        out, at = [], 0
+        while at < len(texts):
+            end, size = at, 0
+            while end < len(texts) and (size := size + len(raw[end])) <= LOOKUP_BYTES:
+                end += 1
+            if self.by_word and end > at:
+                out += self._by_word(raw[at:end])
+            else:
+                end = max(end, at + 1)
+                out += [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts[at:end], add_special_tokens=False)]
+            at = end
+        return out
+
+    def _by_word(self, raw: list[bytes]) -> list[np.ndarray]:
+        text = np.frombuffer(b"".join(raw), np.uint8)
+        first = np.cumsum([0, *map(len, raw)])
+        begins = np.zeros(len(text) + 1, bool)
+        before, after = text[:-1], text[1:]
+        begins[: len(before)] = (before == 32) & self.visible[after]
+        begins[1 : len(text)] |= self.letter[before] & self.mark[after] | (before == 10) & self.visible[after]
+        begins[first] = True
+        begins[-1] = False
+        start = np.flatnonzero(begins)
+        end = np.r_[start[1:], len(text)] if len(start) else start
+        sums = np.r_[np.uint64(0), np.cumsum(self.values[text] * self.powers[: len(text)], dtype=np.uint64)]
+        hashes = (sums[end] - sums[start]) * self.inverses[start]
+        known, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        place = np.searchsorted(self.hashes, known)
+        new = np.ones(len(known), bool)
+        new[place < len(self.hashes)] = self.hashes[place[place < len(self.hashes)]] != known[place < len(self.hashes)]
+        if new.any():
+            if len(self.hashes) > REMEMBERED_WORDS:
+                self._forget()
+                return self._by_word(raw)
+            self._learn(text, start[at[new]], end[at[new]], known[new], place[new])
+            place = np.searchsorted(self.hashes, known)
+        place = place[inverse]
+        sizes = self.sizes[place]
+        total = np.r_[0, np.cumsum(sizes)]
+        ids = self.pool[np.repeat(self.starts[place] - total[:-1], sizes) + np.arange(total[-1])]
+        cuts = total[np.searchsorted(start, first)]
+        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+
+    def _learn(self, text: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray, place: np.ndarray) -> None:
+        """Encode new words: those with one leading space in runs, whose ids part at tokens with a space; others alone."""
+        spaces = np.r_[0, np.cumsum(text == 32)]
+        plain = (spaces[end] - spaces[start] == 1) & (text[start] == 32) & (end - start > 1)
+        plain[plain] &= self.visible[text[start[plain] + 1]]
+        whole = text.tobytes()
+        words = [whole[a:b].decode() for a, b in zip(start.tolist(), end.tolist())]
+        runs, alone = np.flatnonzero(plain), np.flatnonzero(~plain)
+        joined = ["".join(words[i] for i in runs[at : at + 100]) for at in range(0, len(runs), 100)]
+        found = self.tokenizer.encode_batch_fast([*joined, *(words[i] for i in alone)], add_special_tokens=False)
+        ids = [np.array(x.ids, np.uint32) for x in found]
+        run_ids = np.concatenate([np.zeros(0, np.uint32), *ids[: len(joined)]])
+        sizes = np.zeros(len(words), np.int64)
+        sizes[runs] = np.diff(np.r_[np.flatnonzero(self.spaced[run_ids]), len(run_ids)])
+        sizes[alone] = [len(x) for x in ids[len(joined) :]]
+        order = np.r_[runs, alone]
+        starts = np.zeros(len(words), np.int64)
+        starts[order] = self.used + np.cumsum(sizes[order]) - sizes[order]
+        fresh = np.concatenate([run_ids, *ids[len(joined) :]])
+        while self.used + len(fresh) > len(self.pool):
+            self.pool = np.r_[self.pool, np.zeros_like(self.pool)]
+        self.pool[self.used : self.used + len(fresh)] = fresh
+        self.used += len(fresh)
+        self.hashes, self.starts, self.sizes = (np.insert(old, place, more) for old, more in ((self.hashes, hashes), (self.starts, starts), (self.sizes, sizes)))
 
 
 @lru_cache(maxsize=2)
@@ -104,18 +187,18 @@ def write_token_store(
     """
     order = order or [key, "text"]
     kind = docs.schema[key].dataType.simpleString()
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], np.uint32)
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part, seq = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
         keys: list = []
-        held: list[bytes] = []
+        held: list[np.ndarray] = []
         size = 0
 
         def segment() -> pd.DataFrame:
-            ids = np.frombuffer(b"".join(held), "<u4")
+            ids = np.concatenate(held)
             planes = [p for at in range(0, len(ids), BLOCK_IDS) for p in pack_block(ids[at : at + BLOCK_IDS], bits)]
-            row = {"part": part, "seq": seq, "n_ids": len(ids), "keys": list(keys), "sizes": [len(h) // 4 for h in held], "planes": planes}
+            row = {"part": part, "seq": seq, "n_ids": len(ids), "keys": list(keys), "sizes": [len(h) for h in held], "planes": planes}
             return pd.DataFrame([row])
 
         for batch in batches:
@@ -124,8 +207,8 @@ def write_token_store(
             for at in range(0, len(texts), 256):
                 for one, ids in zip(ids_of[at : at + 256], encoder.encode(texts[at : at + 256])):
                     keys.append(int(one) if isinstance(one, float) else one)
-                    held.append(ids + end)
-                    size += len(ids) // 4 + 1
+                    held.append(np.append(ids, end))
+                    size += len(ids) + 1
                     if size >= SEGMENT_IDS:
                         yield segment()
                         keys, held, size, seq = [], [], 0, seq + 1
