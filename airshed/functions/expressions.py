@@ -98,14 +98,15 @@ MEAN_SCALE = 8
 def rounded_mean(c: Column | str, digits: int, half_even: bool = False) -> Column:
     """Mean of the non-NULL values rounded to ``digits`` decimals, computed exactly.
 
-    Ties go away from zero, or to even with ``half_even``. A value that does
-    not fit DECIMAL(18, 8) is left out of the mean.
+    Ties go away from zero, or to even with ``half_even``. A group with a value
+    that does not fit DECIMAL(18, 8) gets the mean of its doubles instead.
     """
     from pyspark.sql.types import DecimalType
 
-    exact = F.avg(_col(c).try_cast(DecimalType(18, MEAN_SCALE)))
-    rounded = F.bround(exact, digits) if half_even else F.round(exact, digits)
-    return rounded.cast("double")
+    as_decimal = _col(c).try_cast(DecimalType(18, MEAN_SCALE))
+    rounding = F.bround if half_even else F.round
+    plain = rounding(F.avg(_col(c).cast("double")), digits)
+    return F.when(F.count(as_decimal) == F.count(_col(c)), rounding(F.avg(as_decimal), digits).cast("double")).otherwise(plain)
 
 
 def clean_number(c: Column | str) -> Column:

@@ -56,9 +56,9 @@ def with_positions(
         "_global", F.col("_offset") + F.col("_local") + F.lit(1)
     )
     if within:
-        # One row per group: the first global position of each group.
+        # One row per group, the first global position of each. Groups are few (a metric, a model), their rows many.
         firsts = ranked.groupBy(*within).agg(F.min("_global").alias("_first"))
-        ranked = ranked.join(firsts, within, "inner").withColumn(
+        ranked = ranked.join(F.broadcast(firsts), within, "inner").withColumn(
             name, F.col("_global") - F.col("_first") + F.lit(1)
         )
     else:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airshed import schemas
 from airshed.functions.expressions import (
+    WHO_PM25_24H,
     UNHEALTHY_AQI_LABELS,
     day_range_filter,
     round_half_even,
@@ -251,9 +252,7 @@ def headline_kpis(frame: DataFrame) -> DataFrame:
     """Mean AQI, % of rows in the unhealthy AQI bands and hours above the WHO 24-hour guideline."""
     return frame.agg(
         F.avg("european_aqi").alias("avg_eaqi"),
-        (F.count_if(F.col("aqi_category").isin(UNHEALTHY_AQI_LABELS)) * 100.0 / F.count(F.lit(1))).alias(
-            "pct_unhealthy"
-        ),
+        F.try_divide(F.count_if(F.col("aqi_category").isin(UNHEALTHY_AQI_LABELS)) * 100.0, F.count(F.lit(1))).alias("pct_unhealthy"),
         F.count_if(F.col("pm25_exceeds_who_24h")).cast("bigint").alias("who_hours"),
     )
 
@@ -436,3 +435,52 @@ def dashboard_snapshot(selected: DataFrame, metric: str = schemas.DEFAULT_METRIC
         F.col("longitude").cast("double"), F.col("population").cast("bigint"), F.col("value").cast("double"),
         F.col("extra").cast("double"), F.col("n").cast("bigint"),
     )
+
+
+def pollution_episodes(frame: DataFrame) -> DataFrame:
+    """Runs of consecutive days on which a city's mean PM2.5 exceeds the WHO 24-hour guideline.
+
+    A day without values ends a run. One row per run, with the mean and the
+    greatest of its daily means.
+    """
+    daily = frame.groupBy("city", utc_day("observed_at").alias("day")).agg(F.avg("pm2_5").alias("mean"))
+    bad = daily.where(F.col("mean") > WHO_PM25_24H + 1e-9)
+    nth = F.row_number().over(Window.partitionBy("city").orderBy("day"))
+    return bad.withColumn("run", F.date_sub("day", nth)).groupBy("city", "run").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("days"),
+        F.avg("mean").alias("mean_pm2_5"), F.max("mean").alias("peak_pm2_5"),
+    ).drop("run")
+
+
+def history_gaps(history: DataFrame) -> DataFrame:
+    """Stretches of hours that a city lacks between the first and the last hour of the whole history."""
+    hours = history.select("city", F.date_trunc("hour", "observed_at").alias("hour")).where("hour is not null").distinct()
+    first, last = hours.agg(F.min("hour").cast("string"), F.max("hour").cast("string")).first()
+    hour = F.expr("interval 1 hour")
+    first, last = (F.lit(x).cast("timestamp") for x in (first, last))
+    # The hour after the last one closes a gap at the end.
+    points = hours.union(hours.select("city").distinct().select("city", last + hour))
+    before = F.coalesce(F.lag("hour").over(Window.partitionBy("city").orderBy("hour")), first - hour)
+    gaps = points.withColumn("before", before).where(F.col("hour") > F.col("before") + hour)
+    missing = F.expr("(unix_seconds(hour) - unix_seconds(before)) div 3600 - 1")
+    return gaps.select("city", (F.col("before") + hour).alias("gap_start"), (F.col("hour") - hour).alias("gap_end"), missing.alias("hours"))
+
+
+def reconcile_hours(live: DataFrame, history: DataFrame) -> DataFrame:
+    """Per city: hours in each dataset and in both, and how far their values lie apart where both have one.
+
+    ``live`` and ``history`` have one row per city and ``observed_at``, with the
+    columns ``temperature``, ``pm2_5`` and ``european_aqi``.
+    """
+    values = ["temperature", "pm2_5", "european_aqi"]
+    sides = {"l": live, "h": history}
+    packed = [
+        df.select("city", "observed_at", *[(F.struct(*values) if s == side else F.lit(None)).alias(s) for s in sides])
+        for side, df in sides.items()
+    ]
+    hours = packed[0].unionByName(packed[1]).groupBy("city", "observed_at").agg(F.max("l").alias("l"), F.max("h").alias("h"))
+    both = F.col("l").isNotNull() & F.col("h").isNotNull()
+    apart = [F.avg(F.abs(F.col(f"l.{v}").cast("double") - F.col(f"h.{v}"))).alias(f"{v}_diff") for v in values]
+    return hours.groupBy("city").agg(
+        F.count("l").alias("live_hours"), F.count("h").alias("history_hours"), F.count_if(both).alias("matched_hours"), *apart
+    )

@@ -85,13 +85,12 @@ def clean_readings(landing: DataFrame, key: Sequence[str] = schemas.READING_KEY)
 def clean_file_batch(landing: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Clean a batch of landing lines file by file: one row per (file, city, observed_at).
 
-    Deduplicating per file makes the result independent of how files are
-    grouped into micro-batches; a reading that arrives in two files is kept
-    twice, as the append-only processed folder expects.
+    A reading that arrives in two files is kept twice, as the append-only
+    processed folder expects. The file's name stays as ``source_file``.
     """
     flat = drop_incomplete_readings(flatten_readings(landing))
     kept = latest_per_key(flat.select(*schemas.FLAT_COLUMNS, file_col), [file_col, *schemas.READING_KEY], ["ingested_at"])
-    return with_aqi_category(kept).select(*schemas.PROCESSED_COLUMNS)
+    return with_aqi_category(kept).select(*schemas.PROCESSED_COLUMNS, F.col(file_col).alias("source_file"))
 
 
 def landing_rejects(landing: DataFrame) -> DataFrame:
@@ -119,12 +118,3 @@ def landing_rejects(landing: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(reasons)}, {stacked}) as (reason, rows, bad_ingested_at)").select(
         "reason", F.col("rows").cast("bigint"), F.col("bad_ingested_at").cast("bigint")
     )
-
-
-def union_readings(*frames: DataFrame) -> DataFrame:
-    """Stack frames by column name, keeping duplicates; a missing column is NULL."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-

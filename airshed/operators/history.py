@@ -108,11 +108,6 @@ def attach_station_columns(hourly: DataFrame, stations_meta: DataFrame) -> DataF
     return hourly.join(stations_meta, "city", "inner")
 
 
-def sort_history(history: DataFrame) -> DataFrame:
-    """Order the history by city, then time: range-partitioned, each partition sorted."""
-    return history.repartitionByRange("city", "observed_at").sortWithinPartitions("city", "observed_at")
-
-
 def build_history(responses: DataFrame, stations: DataFrame, seed: DataFrame, start=None, end=None) -> DataFrame:
     """Build the 30-column hourly history from stored backfill responses.
 
@@ -186,7 +181,7 @@ def history_profile(history: DataFrame) -> DataFrame:
             + F.count_if(F.col("observed_at").isNull())
             + F.count_if(F.col("temperature_2m").isNull())
         ).alias("key_nulls"),
-        (F.count("european_aqi") / F.count(F.lit(1)) * 100).alias("aqi_present_pct"),
+        (F.try_divide(F.count("european_aqi"), F.count(F.lit(1))) * 100).alias("aqi_present_pct"),
         F.min("european_aqi").alias("min_european_aqi"),
         F.max("european_aqi").alias("max_european_aqi"),
         F.min("pm2_5").alias("min_pm2_5"),

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from airshed import schemas
 from airshed.functions.positions import with_positions
 from airshed.operators import analytics, history
+from airshed.plans import live
 from airshed.session import pin_utc, source_tag, workspace
 from airshed.sources import tables
 from airshed.sources.catalog import ensure_database, publish_table
+from airshed.sources.files import CSV_OPTIONS
 from airshed.sources.payloads import decode_hourly_payloads
 
 # The backfill's default date range (inclusive days).
@@ -61,11 +63,12 @@ def export_history_copies(spark: SparkSession, hist: DataFrame, database: str, r
 
     Both are written as new versions and published as the ``history`` and
     ``history_csv`` tables only after the write succeeded, so a failed export
-    leaves the previous copies readable. Returns the Parquet copy's table name.
+    leaves the previous copies readable, and so does a history without rows,
+    which raises ``ValueError``. Returns the Parquet copy's table name.
     """
     order = ["city", "observed_at"]
     name = f"{database}.history"
-    publish_table(spark, hist, name, root, sort_by=order)
+    publish_table(spark, hist, name, root, sort_by=order, allow_empty=False)
     published = spark.table(name)
     publish_table(
         spark,
@@ -73,7 +76,7 @@ def export_history_copies(spark: SparkSession, hist: DataFrame, database: str, r
         f"{database}.history_csv",
         root,
         fmt="csv",
-        options={"header": "true", "encoding": "UTF-8", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX"},
+        options=CSV_OPTIONS,
     )
     return name
 
@@ -86,8 +89,6 @@ def build_history(spark: SparkSession, tables_dir: str, start: str = DEFAULT_STA
     database, root = _database(spark, tables_dir)
     name = export_history_copies(spark, hist, database, root)
     published = spark.table(name)
-    if published.isEmpty():
-        raise RuntimeError("no city produced usable history rows")
     publish_table(spark, history.history_profile(published), f"{database}.history_profile", root)
     publish_table(spark, history.rows_per_city(published), f"{database}.history_rows_per_city", root)
     profile = spark.table(f"{database}.history_profile").first()
@@ -101,6 +102,45 @@ def backfill_exposure(spark: SparkSession, tables_dir: str, start: str = DEFAULT
     return analytics.population_exposure(hist)
 
 
+def extend_history(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Add the hours of a new backfill that the stored history lacks; stored rows stay as they are.
+
+    The extended history replaces the published one. A backfill without any
+    usable city publishes nothing.
+    """
+    pin_utc(spark)
+    stored = tables.history_table(spark, tables_dir)
+    new = history_frame(spark, tables_dir, start, end).to(schemas.HISTORY).checkpoint()
+    if new.isEmpty():
+        log.error("the backfill has no usable city; the history stays as it is")
+        return stored
+    key = ["city", "observed_at"]
+    database, root = _database(spark, tables_dir)
+    name = f"{database}.history"
+    extended = stored.unionByName(new.join(stored.select(*key), key, "left_anti"))
+    publish_table(spark, extended, name, root, sort_by=key, allow_empty=False)
+    return spark.table(name)
+
+
+def pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of days with bad air in each city."""
+    pin_utc(spark)
+    return analytics.pollution_episodes(tables.history_table(spark, tables_dir))
+
+
+def history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the next backfill has to fetch: the hours that the history lacks."""
+    pin_utc(spark)
+    return analytics.history_gaps(tables.history_table(spark, tables_dir))
+
+
+def reconcile_live_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do the live readings and the backfilled history of the same hours agree?"""
+    on_the_hour = F.col("observed_at") == F.date_trunc("hour", "observed_at")
+    now = live.stg_weather(spark, tables_dir).where(on_the_hour).withColumnRenamed("temperature_c", "temperature")
+    return analytics.reconcile_hours(now, history_frame(spark, tables_dir).withColumnRenamed("temperature_2m", "temperature"))
+
+
 def export_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the history as sorted Parquet and CSV copies; return its rows with their positions."""
     pin_utc(spark)

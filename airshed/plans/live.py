@@ -3,6 +3,7 @@ views, the fact and KPI marts, and their data checks."""
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
@@ -32,9 +33,14 @@ from airshed.streaming.upsert import stream_upsert_latest
 RAW_TABLE = "raw_weather_readings"
 # Property on the last-published mart: the raw table copy the marts were built from.
 BUILT_FROM_PROPERTY = "airshed.built_from"
+# Property on the same mart: a digest of the city table's rows.
+CITIES_PROPERTY = "airshed.cities"
 MODEL_NAMES = ["stg_cities", "stg_weather", "fct_weather_readings", "agg_weather_by_city", "agg_air_quality_by_country"]
 
 
+log = logging.getLogger("airshed")
+
+
 @dataclass(frozen=True)
 class LiveLayout:
     """Where one deployment's live-path state lives."""
@@ -243,12 +249,10 @@ def poll_landing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _report_empty_polls(responses: DataFrame, records: DataFrame) -> None:
-    import logging
-
     polls = responses.select(F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("ingested_at")).distinct()
     empty = polls.join(records.select("ingested_at").distinct(), "ingested_at", "left_anti").count()
     if empty:
-        logging.getLogger("airshed").error("%d poll(s) produced no landing records and wrote nothing", empty)
+        log.error("%d poll(s) produced no landing records and wrote nothing", empty)
 
 
 def _run_id() -> str:
@@ -303,7 +307,9 @@ def load_raw(spark: SparkSession, lay: LiveLayout) -> int:
         return 0
     ensure_database(spark, lay.database, f"{lay.tables}/_database")
     publish_table(spark, processed.to(schemas.RAW), lay.name(RAW_TABLE), lay.tables)
-    return spark.table(lay.name(RAW_TABLE)).count()
+    rows = spark.table(lay.name(RAW_TABLE)).count()
+    log.info("%s: %d rows loaded", lay.name(RAW_TABLE), rows)
+    return rows
 
 
 def load_raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,10 +369,17 @@ def publish_models(
     raw_version = table_property(spark, lay.name(RAW_TABLE), VERSION_PROPERTY)
     if raw_version:
         set_table_property(spark, lay.name("agg_air_quality_by_country"), BUILT_FROM_PROPERTY, raw_version)
+    set_table_property(spark, lay.name("agg_air_quality_by_country"), CITIES_PROPERTY, _digest(cities))
     published = {m: spark.table(lay.name(m)) for m in ["cities", *MODEL_NAMES]}
     return quality.quality_report(published)
 
 
+def _digest(df: DataFrame) -> str:
+    """Changes with any row of ``df``, but not with the order of its rows."""
+    n, total = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{n}:{total}"
+
+
 def _raise_on_failure(report: DataFrame) -> list:
     rows = report.collect()  # seventeen rows, one per declared check
     failed = [(r["model"], r["column_name"], r["check"], r["failures"]) for r in rows if not r["passed"]]
@@ -411,14 +424,15 @@ def refresh_marts(
     publishing and any failure raises ``QualityCheckFailed``; with ``gate`` the
     checks run first and a failure leaves the published tables unchanged.
     ``fail=False`` returns the report instead of raising. A rerun without new
-    files leaves every table as it was.
+    files and with the same cities leaves every table as it was.
     """
     pin_utc(spark)
     stream = landing_stream(spark, landing_source, fmt=landing_format, file_name=landing_file_name)
     written = run_ingest(stream, lay.processed, lay.ingest_checkpoint)
     raw_version = table_property(spark, lay.name(RAW_TABLE), VERSION_PROPERTY)
     built_from = table_property(spark, lay.name("agg_air_quality_by_country"), BUILT_FROM_PROPERTY)
-    up_to_date = raw_version is not None and raw_version == built_from
+    same_cities = table_property(spark, lay.name("agg_air_quality_by_country"), CITIES_PROPERTY) == _digest(cities)
+    up_to_date = raw_version is not None and raw_version == built_from and same_cities
     if not sum(written) and up_to_date:
         # Nothing new landed: keep every table as it is and re-run the checks on it.
         report = quality.quality_report({m: spark.table(lay.name(m)) for m in ["cities", *MODEL_NAMES]})

@@ -27,6 +27,11 @@ def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name.replace('.', '/')}"
 
 
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    """Names and types. Whether a column may be NULL is a property of a plan, not of a stored table."""
+    return df.dtypes
+
+
 def publish_table(
     spark: SparkSession,
     df: DataFrame,
@@ -35,11 +40,14 @@ def publish_table(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     sort_by: list[str] | None = None,
+    allow_empty: bool = True,
 ) -> str:
     """Replace table ``name`` with the rows of ``df``; returns the new copy's folder.
 
     ``sort_by`` range-partitions and sorts the copy, so its files are in that
-    order (and readers get tight min/max statistics for pruning).
+    order (and readers get tight min/max statistics for pruning). Without
+    ``allow_empty`` a copy without rows raises ``ValueError`` and the table
+    keeps its old one.
     """
     path = f"{table_location(root, name)}/{new_version()}"
     out = df
@@ -51,7 +59,9 @@ def publish_table(
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(path)
-    if table_exists(spark, name) and spark.table(name).schema == df.schema:
+    if not allow_empty and spark.read.format(fmt).schema(df.schema).options(**(options or {})).load(path).isEmpty():
+        raise ValueError(f"{name}: the new copy has no rows; the table was left as it was")
+    if table_exists(spark, name) and _columns(spark.table(name)) == _columns(df):
         # Same shape: one catalog update repoints the table, with no moment without it.
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
@@ -78,8 +88,3 @@ def table_property(spark: SparkSession, name: str, key: str) -> str | None:
         if row["key"] == key:
             return row["value"]
     return None
-
-
-def publish_view(df: DataFrame, name: str) -> None:
-    """Publish a lazily evaluated model under ``name`` for this session."""
-    df.createOrReplaceTempView(name)
