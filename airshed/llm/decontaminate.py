@@ -68,15 +68,19 @@ def build_index(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_key
     )
 
 
-def _alignments(index: PassageIndex, window: int) -> DataFrame:
+def _alignments(index: PassageIndex, window: int, near: bool = False) -> DataFrame:
     """Confirmed words: passage position ``at`` of ``item`` stands at ``pos`` in ``row``; ``shift`` is pos - at.
 
     Only alignments are tried that put the rarest word of some window in place.
+    A window with a word that the corpus lacks has no occurrence; a ``near`` one
+    can still have, so there the rarest of its other words counts.
     """
     frequency = index.postings.groupBy("term").agg(F.count("*").alias("n"))
     passages = index.passages.join(frequency, "term", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    word = F.struct("n", "at", "term")
+    word = F.when(F.col("n") > 0, word) if near else word
     ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, window - 1)
-    rarest = passages.withColumn("rarest", F.min(F.struct("n", "at", "term")).over(ahead)).where(F.expr(f"at = 0 or at + {window} <= n_words"))
+    rarest = passages.withColumn("rarest", F.min(word).over(ahead)).where(F.expr(f"at = 0 or at + {window} <= n_words"))
     rarest = rarest.where("rarest.n > 0").select("item", "rarest.at", "rarest.term").distinct()
     if index.passages.count() <= BROADCAST_WORDS:
         rarest = F.broadcast(rarest)
@@ -102,7 +106,7 @@ def proximity_matches(index: PassageIndex, share: float = 0.8, window: int = WIN
 
     Unlike a phrase match it may have other words in between.
     """
-    found = _alignments(index, window).groupBy("row", "item", "shift").agg(
+    found = _alignments(index, window, near=True).groupBy("row", "item", "shift").agg(
         F.min("pos").alias("first"), F.max("pos").alias("last"), (F.count("*") / F.first("n_words")).alias("share")
     )
     names = index.passages.select("item", "item_id").distinct()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 BLOCK_CHARS = 100_000
 #: Documents per bucket of the running totals within a source.
-BUCKET_DOCS = 20_000
+BUCKET_DOCS = 2_000
 
 
 def _name(source: str) -> Column:
@@ -47,7 +47,7 @@ def plan_rounds(blocks: Mapping[str, int], weights: Mapping[str, int]) -> list[t
             left = {s: n - full * weights[s] for s, n in left.items()}
         if last := {s: min(n, weights[s]) for s, n in left.items() if n}:
             plan.append((1, last))
-            left = {s: n - last[s] for s, n in left.items() if n > last[s]}
+        left = {s: n - last[s] for s, n in left.items() if n > last.get(s, 0)}
     return plan
 
 
