@@ -31,9 +31,9 @@ from tokenizers import Tokenizer
 BLOCK_IDS = 65_536
 SEGMENT_IDS = 4 * BLOCK_IDS
 #: A worker forgets its encoded words beyond this number, to bound its memory.
-REMEMBERED_WORDS = 4_000_000
+REMEMBERED_WORDS = 1_500_000
 #: Bytes of text that are looked up together.
-LOOKUP_BYTES = 1 << 21
+LOOKUP_BYTES = 1 << 19
 
 
 def _visible() -> np.ndarray:
@@ -76,7 +76,7 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.pool, self.used = np.zeros(1 << 16, np.uint32), 0
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
