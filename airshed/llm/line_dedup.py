@@ -54,7 +54,8 @@ class CuckooFilter:
         hashes = np.asarray(hashes, np.int64).view(np.uint64)
         marks = (hashes >> np.uint64(48)).astype(np.uint16)
         marks[marks == 0] = 1
-        first = (hashes & np.uint64(len(self.table) - 1)).astype(np.int64)
+        # The lowest bits are the same all over a shard, so they cannot choose the bucket.
+        first = (hashes >> np.uint64(16) & np.uint64(len(self.table) - 1)).astype(np.int64)
         return marks, first, self._other(first, marks)
 
     def _other(self, bucket, marks):

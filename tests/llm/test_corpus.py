@@ -95,6 +95,12 @@ def test_cuckoo_filter():
     assert kept.contains(hashes[2000:4000]).all() and kept.contains(hashes[:2000]).mean() < 0.01
 
 
+def test_cuckoo_filter_of_one_shard_stays_small():
+    one_shard = np.random.default_rng(2).integers(-(2**55), 2**55, 20_000) * 256 + 7
+    kept = line_dedup.CuckooFilter.of(one_shard)
+    assert kept.contains(one_shard).all() and kept.table.size <= 4 * len(one_shard)
+
+
 def test_quality_model_learns_and_scores_everything(spark, docs, texts, none):
     noisy = docs.select("doc_id", F.when(F.col("doc_id") % 2 == 0, F.regexp_replace("text", " ", "!! ")).otherwise(F.col("text")).alias("text"), "n_chars")
     labels = spark.createDataFrame([(k, k % 2) for k in range(60)] + [(61, None)], "doc_id bigint, quality int")
