@@ -3,6 +3,9 @@
 Each stage gets what the one before kept. ``run`` writes every stage's result to
 the shared checkpoint folder and goes on from the written table, so a failure
 costs one stage at most.
+
+Rows that repeat an id count as one document, and so do rows without an id: they
+stay or go together, and stand together in the mixture.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from airshed.session import checkpoint_root
 
 
 def _keep(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    return docs.join(keys.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    keys = keys.select(F.col("doc_id").alias("_kept"))
+    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,7 +34,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the least id of each near-duplicate group."""
-    return _keep(docs, simhash.near_duplicates(docs, shingle=4, radius=4).where("doc_id = component_id"))
+    return _keep(docs, simhash.near_duplicates(docs, shingle=4, radius=4).where("doc_id <=> component_id"))
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,8 +45,8 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def order_by_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sort the documents so that every source keeps its target share from beginning to end."""
-    places = mixing.mix_sources(docs).select("doc_id", "slot", "place")
-    return docs.join(places, "doc_id").orderBy("slot", "place").select(docs.columns)
+    places = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_placed")).agg(F.min(F.struct("slot", "place")).alias("_at"))
+    return docs.join(places, F.col("doc_id").eqNullSafe(F.col("_placed"))).orderBy("_at").select(docs.columns)
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
