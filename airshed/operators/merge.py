@@ -7,14 +7,21 @@ touched partition is then pointed at its new files. Untouched months are
 never read or rewritten, and old files are never overwritten, so a reader
 always sees complete partitions and a failed merge leaves the table as it was
 (or with some months already merged, which a replay of the batch completes).
+
+An in-memory catalog forgets the table when its application ends, while the
+files and the stream's checkpoint stay. Because the newest reading of a key wins
+in every copy, the newest over all copies is the table again; the next merge
+restores it that way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airshed import schemas
 from airshed.operators.cleaning import latest_per_key
@@ -28,6 +35,17 @@ def _ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
+def _earlier_copies(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The readings of all copies under the table's folder; none if it was never written."""
+    reader = spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    try:
+        return reader.parquet(folder)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def merge_latest(
     spark: SparkSession,
     updates: DataFrame,
@@ -42,12 +60,16 @@ def merge_latest(
 
     The winner per key is the greatest (order, remaining columns) struct, so the
     outcome does not depend on batch order and merging the same rows again
-    changes nothing. Returns the months that were rewritten.
+    changes nothing. Returns the months that were rewritten. A table that the
+    catalog lacks is first restored from the copies in its folder, if any.
     """
     cols = list(columns)
+    updates = updates.select(*cols)
+    if not table_exists(spark, table):
+        updates = updates.unionByName(_earlier_copies(spark, table_location(root, table), updates.schema))
     month = F.date_format(F.col("observed_at"), "yyyy-MM")
     # Reduce the batch first: one row per key before anything is shuffled with the table.
-    incoming = latest_per_key(updates.select(*cols), list(key), list(order)).withColumn(PARTITION_COLUMN, month)
+    incoming = latest_per_key(updates, list(key), list(order)).withColumn(PARTITION_COLUMN, month)
     incoming = incoming.persist()
     try:
         # Calendar months present in the batch: a short, bounded list.

@@ -241,6 +241,8 @@ def poll_landing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     pin_utc(spark)
     responses = tables.current_responses_table(spark, tables_dir)
     records = assemble_landing_records(tables.stations_table(spark, tables_dir), decode_current_payloads(responses))
+    # The files, the count of empty polls and the caller all read the records; the bodies are parsed once.
+    records = records.checkpoint()
     lay = layout(spark, tables_dir)
     landing_dir = f"{lay.landing}/{_run_id()}"
     land_polls(records, landing_dir)
@@ -489,6 +491,9 @@ def stream_upsert_latest_readings(spark: SparkSession, tables_dir: str) -> DataF
     ensure_database(spark, lay.database, f"{lay.tables}/_database")
     name = lay.name("latest_readings")
     stream_upsert_latest(spark, _landing_table_stream(spark, tables_dir), name, lay.tables, lay.upsert_checkpoint)
+    if not table_exists(spark, name):
+        # No new batch, and a catalog that does not know the table: merge nothing, which restores it.
+        merge_latest(spark, spark.createDataFrame([], schemas.RAW), name, lay.tables)
     if not table_exists(spark, name):
         return spark.createDataFrame([], schemas.RAW)
     return spark.table(name).select(*schemas.RAW_COLUMNS)

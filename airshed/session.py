@@ -46,8 +46,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
-    """A folder for a job's outputs and stream state under the checkpoint root."""
-    return "/".join([checkpoint_root(spark), "airshed", *parts])
+    """A folder for a job's outputs and stream state, the same for every application.
+
+    Spark gives each application a folder of its own inside the configured
+    checkpoint folder. State that must outlive an application stands beside it.
+    """
+    configured = checkpoint_root(spark).rsplit("/", 1)[0]
+    return "/".join([configured, "airshed", *parts])
 
 
 def source_tag(path: str) -> str:

@@ -12,6 +12,7 @@ from airshed import schemas
 from airshed.operators import quality
 from airshed.operators.merge import merge_latest
 from airshed.plans import live
+from airshed.session import workspace
 from airshed.sources.catalog import publish_table
 from airshed.streaming.ingest import landing_stream, stream_clean_landing
 from airshed.streaming.upsert import stream_upsert_latest
@@ -130,6 +131,29 @@ def test_publish_replaces_whole_and_keeps_old_copy_on_failure(spark, place):
     assert spark.table(name).count() == 5
 
 
+def test_latest_readings_survive_a_catalog_that_forgets_them(spark, place):
+    table, ck = f"default.latest_{uuid.uuid4().hex[:6]}", os.path.join(place, "ck")
+
+    def upsert():
+        return stream_upsert_latest(spark, landing_stream(spark, os.path.join(place, "landing")), table, place, ck)
+
+    land(place, "f1.json", [line("A", "2025-06-14T15:45", 20.0, "2025-06-14T15:55:00Z"), line("B", "2025-05-14T15:45", 3.0, "2025-06-14T15:55:00Z")])
+    assert upsert() == 1
+    spark.sql(f"DROP TABLE {table}")  # its files stay, as when an application with an in-memory catalog ends
+    land(place, "f2.json", [line("A", "2025-06-14T15:45", 21.0, "2025-06-14T16:00:00Z")])
+    assert upsert() == 1
+    assert {r["city"]: r["temperature_2m"] for r in spark.table(table).collect()} == {"A": 21.0, "B": 3.0}
+    spark.sql(f"DROP TABLE {table}")
+    merge_latest(spark, spark.createDataFrame([], schemas.RAW), table, place)
+    assert {r["city"]: r["temperature_2m"] for r in spark.table(table).collect()} == {"A": 21.0, "B": 3.0}
+
+
+def test_workspace_is_the_same_for_every_application(spark, scratch):
+    before = workspace(spark, "live")
+    spark.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")  # a new folder, as a new application gets
+    assert workspace(spark, "live") == before
+
+
 def test_merge_rewrites_only_touched_months(spark, place):
     def rows(time, temp, ingested):
         df = spark.createDataFrame([json.loads(line("A", time, temp, ingested))], schemas.LANDING)
