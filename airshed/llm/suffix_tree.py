@@ -1,184 +1,169 @@
-"""Corpus language model: word counts that back off to a probabilistic suffix tree.
-
-The tree predicts the next byte of a word from a variable number of bytes before
-it. A context is kept if it is frequent enough and its next-byte distribution
-diverges from that of the context one byte shorter. Each distribution is
-smoothed with the one above it. A word's spelling is scored byte by byte, each
-time with the longest kept context.
-
-A word's probability is its discounted share of the training tokens, plus the
-discounted mass spread over all words by their spelling. Every distinct word of
-the corpus is scored once; documents then add up the scores of their words.
+"""Corpus language model: a probabilistic suffix tree over words.
+
+The tree predicts the next word of a text from a variable number of words before
+it. A context of one to ``DEPTH`` words is a candidate if it is frequent enough;
+it stays if the words after it are distributed differently from those after the
+context one word shorter. Each word is scored with the longest context that
+stayed. Its distribution is smoothed with that of the shorter context, down to
+the plain word counts, in which all words that training lacks are one symbol.
+
+Documents are encoded in blocks, as numbers of distinct (context, word) pairs.
+Only these pairs are counted, shuffled and scored; the documents then add up the
+scores of their own. Words travel as 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import xxhash
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.common import stored
 
-DEPTH = 6
-#: No word contains it: it ends a document and counts as a token.
+#: Most words in a context.
+DEPTH = 3
+#: No word contains it: it ends a document, counts as a token and is the context of the first word.
 END = b"\n"
-#: Distinct words after which a task starts a new block of documents.
-BLOCK_WORDS = 400_000
-_SPACE = 32
-
-
-def _contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte to predict: the bytes before it, how many of them count, the byte, and its word's number.
-
-    The end of a word is predicted as a space. Contexts reach back to the space before the word.
-    """
-    buffer = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
-    space = buffer == _SPACE
-    at = np.arange(len(buffer))
-    reach = at[1:] - np.maximum.accumulate(np.where(space, at, 0))[:-1]
-    packed, padded = np.zeros(len(buffer) - 1, np.uint64), np.r_[np.zeros(DEPTH, np.uint8), buffer]
+#: Tokens after which a task starts a new block of documents, to bound its memory.
+BLOCK_TOKENS = 4_000_000
+#: Taken off each count of a context, to leave room for words not yet seen after it.
+DISCOUNT = 0.75
+#: A context is one number: the word next to the predicted one stands in the lowest bits.
+_BITS = 16
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they first appear."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+    def hashes(self) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh64_intdigest, self), np.uint64, len(self)).view(np.int64)
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray], np.ndarray]]:
+    """Blocks of documents: their other columns, the word numbers of each text, and the hash of each number."""
+    rows, texts, size, number = [], [], 0, _Numbers()
+    for batch in batches:
+        others, start = batch.drop(columns="text"), 0
+        for at, text in enumerate(batch["text"], 1):
+            words = [*(text or "").encode("utf-8", "replace").lower().split(), END]
+            texts.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
+            size += len(words)
+            if size >= BLOCK_TOKENS:
+                yield pd.concat([*rows, others[start:at]], ignore_index=True), texts, number.hashes()
+                rows, texts, size, number, start = [], [], 0, _Numbers(), at
+        rows.append(others[start:])
+    if texts:
+        yield pd.concat(rows, ignore_index=True), texts, number.hashes()
+
+
+def _preceding(texts: list[np.ndarray], hashes: np.ndarray, frequent: np.ndarray) -> list[np.ndarray]:
+    """For each token the contexts of 1 to ``DEPTH`` words before it; 0 where a word is rare or the text begins."""
+    place = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
+    known = np.where(frequent[place] == hashes, place + 1, 0) if len(frequent) else np.zeros(len(hashes), np.int64)
+    end = int(np.searchsorted(frequent, _Numbers({END: 0}).hashes()[0])) + 1
+    tokens = known[np.concatenate(texts)]
+    end = end if tokens[-1] == end else 0
+    padded = np.r_[np.zeros(DEPTH - 1, np.int64), end, tokens]
+    out, packed, word = [], np.zeros(len(tokens), np.int64), None
     for back in range(1, DEPTH + 1):
-        packed |= padded[DEPTH + 1 - back : DEPTH + len(buffer) - back].astype(np.uint64) << np.uint64(8 * (back - 1))
-    return packed, np.minimum(reach, DEPTH), buffer[1:], np.cumsum(space)[:-1] - 1
-
-
-def _cut(packed: np.ndarray, depth) -> np.ndarray:
-    """The last ``depth`` bytes of each context, tagged with their number."""
-    depth = np.asarray(depth, np.uint64)
-    return packed & ((np.uint64(1) << (np.uint64(8) * depth)) - np.uint64(1)) | depth << np.uint64(48)
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """``contexts`` is sorted; ``log10`` has a row of 256 next-byte log probabilities for each."""
+        earlier, word = word, padded[DEPTH - back : DEPTH - back + len(tokens)]
+        alive = word > 0 if earlier is None else (packed > 0) & (earlier != end) & (word > 0)
+        packed = np.where(alive, packed | word << _BITS * (back - 1), 0)
+        out.append(packed)
+    return out
 
-    contexts: np.ndarray
-    log10: np.ndarray
 
-    def spell(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word's spelling, its end included."""
-        if not words:
-            return np.zeros(0)
-        packed, reach, byte, word = _contexts(words)
-        node = np.zeros(len(packed), np.int64)
-        alive = np.arange(len(packed))
-        for depth in range(1, DEPTH + 1):
-            alive = alive[reach[alive] >= depth]
-            wanted = _cut(packed[alive], depth)
-            found = np.minimum(np.searchsorted(self.contexts, wanted), len(self.contexts) - 1)
-            hit = self.contexts[found] == wanted
-            alive = alive[hit]
-            node[alive] = found[hit]
-        return np.bincount(word, self.log10[node, byte], len(words))
+def _shorter(context, words: int):
+    """The last ``words`` words of a context."""
+    return context & ((1 << _BITS * words) - 1)
 
 
-def count_contexts(words: DataFrame) -> DataFrame:
-    """``context``, next ``byte`` and count ``n`` over all depths, from the columns ``word`` and ``c``."""
+def frequent_contexts(texts: DataFrame, least: int, frequent: np.ndarray) -> np.ndarray:
+    """All contexts that precede at least ``least`` tokens, sorted, with the empty one, 0."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, sums = np.zeros(0, np.uint64), np.zeros(0)
-        for batch in batches:
-            packed, reach, byte, word = _contexts(batch["word"].tolist())
-            new = _cut(packed, reach) << np.uint64(8) | byte
-            keys, at = np.unique(np.r_[keys, new], return_inverse=True)
-            sums = np.bincount(at, np.r_[sums, batch["c"].to_numpy(float)[word]], len(keys))
-        # Each count so far stands at its longest context; pass it on to the shorter ones.
-        for depth in range(DEPTH, -1, -1):
-            here = keys >> np.uint64(56) == depth
-            yield pd.DataFrame({"context": (keys[here] >> np.uint64(8)).view(np.int64), "byte": (keys[here] & np.uint64(255)).astype(np.int32), "n": sums[here].astype(np.int64)})
-            if depth:
-                up = _cut(keys[here] >> np.uint64(8), depth - 1) << np.uint64(8) | keys[here] & np.uint64(255)
-                keys, at = np.unique(np.r_[keys[~here], up], return_inverse=True)
-                sums = np.bincount(at, np.r_[sums[~here], sums[here]], len(keys))
-
-    found = words.where(F.col("c") > 0).where(F.col("word") != F.lit(bytearray(END))).mapInPandas(run, "context bigint, byte int, n bigint")
-    return found.groupBy("context", "byte").agg(F.sum("n").alias("n"))
-
-
-def fit_suffix_tree(words: DataFrame, documents: int, least_share: float = 1e-4, divergence: float = 0.01, prior: float = 20.0) -> SuffixTree:
-    """Fit the tree to counted words. ``documents`` is how often a text ended.
-
-    Only contexts in at least ``least_share`` of all predictions are candidates.
-    At each depth at most 1 / ``least_share`` contexts can reach that, so the
-    tree has a bounded size for any corpus. A context stays if its distribution
-    diverges from the shorter one's by ``divergence`` nats, or if a longer one
-    that stays needs it.
-    """
-    counts = stored(count_contexts(words), "contexts")
-    total = counts.where("context = 0").agg(F.sum("n")).first()[0] or 0
-    frequent = counts.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= least_share * total)
-    return fit_from_counts(counts.join(frequent.select("context"), "context", "left_semi").toPandas(), documents, divergence, prior)
-
-
-def fit_from_counts(rows: pd.DataFrame, documents: int, divergence: float, prior: float) -> SuffixTree:
-    """The tree for the counts of all candidate contexts; see ``fit_suffix_tree``."""
-    contexts = np.unique(np.r_[np.uint64(0), _cut(np.array([_SPACE], np.uint64), 1), rows["context"].to_numpy(np.int64).view(np.uint64)])
-    n = np.zeros((len(contexts), 256), np.float64)
-    n[np.searchsorted(contexts, rows["context"].to_numpy(np.int64).view(np.uint64)), rows["byte"].to_numpy()] = rows["n"].to_numpy()
-    n[[0, np.searchsorted(contexts, _cut(np.array([_SPACE], np.uint64), 1)[0])], END[0]] += documents
-
-    depth = (contexts >> np.uint64(48)).astype(int)
-    above = np.searchsorted(contexts, _cut(contexts, np.maximum(depth - 1, 0)))
-    share = n / np.maximum(1, n.sum(axis=1, keepdims=True))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        apart = np.where(share > 0, share * np.log(share / share[above]), 0).sum(axis=1)
-    keep = (apart >= divergence) | (depth <= 1)
-    smooth = np.zeros_like(n)
-    smooth[0] = (n[0] + 0.5) / (n[0] + 0.5).sum()
-    for d in range(DEPTH, 1, -1):
-        keep[above[(depth == d) & keep]] = True
-    for d in range(1, DEPTH + 1):
-        at = np.flatnonzero((depth == d) & keep)
-        smooth[at] = (n[at] + prior * smooth[above[at]]) / (n[at].sum(axis=1, keepdims=True) + prior)
-    return SuffixTree(contexts[keep], np.log10(smooth[keep]).astype(np.float32))
-
-
-def _encode(docs: DataFrame, key: str) -> DataFrame:
-    """Documents as numbers and counts of distinct words, in blocks that share a list of words.
-
-    One table holds both: rows with ``ids`` are documents, rows with ``word`` are words with their training count.
-    """
+        for _, words, hashes in _blocks(batches):
+            for packed in _preceding(words, hashes, frequent)[1:]:
+                context, n = np.unique(packed[packed > 0], return_counts=True)
+                yield pd.DataFrame({"context": context, "n": n})
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
+    longer = texts.mapInPandas(run, "context bigint, n bigint").groupBy("context").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return np.unique(np.r_[np.arange(len(frequent) + 1), longer.select("context").toPandas()["context"].to_numpy(np.int64)])
 
-        block, number, ids, counts, learnt = TaskContext.get().partitionId() << 32, {}, [], [], []
 
-        def word_rows() -> Iterator[pd.DataFrame]:
-            seen = np.bincount(np.concatenate(ids), np.concatenate(counts) * np.concatenate(learnt), len(number)).astype(np.int64)
-            rows = pd.DataFrame({"block": block, "word": list(number), "slot": np.arange(len(number)), "seen": seen})
-            for at in range(0, len(rows), 50_000):
-                yield rows.iloc[at : at + 50_000].reindex(columns=columns)
+def _encode(docs: DataFrame, key: str, frequent: np.ndarray, contexts: np.ndarray) -> DataFrame:
+    """Rows with ``ids`` are documents; the others are the pairs that ``ids`` refer to, with their training count ``seen``."""
 
-        for batch in batches:
-            first = len(ids)
-            for text, learn in zip(batch["text"], batch["_learn"]):
-                found = Counter((text or "").encode("utf-8", "replace").lower().split())
-                found[END] += 1
-                ids.append(np.array([number.setdefault(w, len(number)) for w in found], np.int32))
-                counts.append(np.fromiter(found.values(), np.int32, len(found)))
-                learnt.append(np.full(len(found), bool(learn)))
-            own = pd.DataFrame({"block": block, key: batch[key], "held_out": ~batch["_learn"].astype(bool)})
-            own["ids"], own["counts"] = [x.tobytes() for x in ids[first:]], [x.tobytes() for x in counts[first:]]
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        squeeze = zstandard.ZstdCompressor(level=1)
+        for number, (rows, texts, hashes) in enumerate(_blocks(batches)):
+            block = (TaskContext.get().partitionId() << 32) + number
+            longest = np.zeros(sum(map(len, texts)), np.int64)
+            for packed in _preceding(texts, hashes, frequent):
+                at = np.minimum(np.searchsorted(contexts, packed), len(contexts) - 1)
+                longest = np.where((packed > 0) & (contexts[at] == packed), at, longest)
+            pairs, ids = np.unique(np.concatenate(texts).astype(np.int64) << 32 | longest, return_inverse=True)
+            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+            learn = rows["_learn"].to_numpy(bool)
+            seen = np.bincount(ids[np.repeat(learn, sizes)], minlength=len(pairs))
+            own = pd.DataFrame({"block": block, key: rows[key], "held_out": ~learn})
+            # The order of a document's pairs does not matter for their sum; sorted, they take little space.
+            own["ids"] = [squeeze.compress(np.diff(np.sort(x), prepend=0).astype("<u4").tobytes()) for x in np.split(ids, np.cumsum(sizes)[:-1])]
             yield own.reindex(columns=columns)
-            if len(number) >= BLOCK_WORDS:
-                yield from word_rows()
-                block, number, ids, counts, learnt = block + 1, {}, [], [], []
-        if ids:
-            yield from word_rows()
+            for at in range(0, len(pairs), 100_000):
+                some = pairs[at : at + 100_000]
+                found = {"block": block, "pair": np.arange(at, at + len(some)), "word": hashes[some >> 32], "context": contexts[some & 0xFFFFFFFF]}
+                yield pd.DataFrame(found | {"seen": seen[at : at + len(some)]}).reindex(columns=columns)
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"block bigint, {key} {kind}, held_out boolean, ids binary, counts binary, word binary, slot int, seen bigint"
+    schema = f"block bigint, {key} {kind}, held_out boolean, ids binary, pair int, word bigint, context bigint, seen bigint"
     columns = [c.split()[0] for c in schema.split(", ")]
     return docs.select(key, "text", "_learn").mapInPandas(run, schema)
 
 
-def score_corpus(docs: DataFrame, learn: Column, key: str = "doc_id") -> DataFrame:
+def kept_contexts(pairs: DataFrame, total: int, divergence: float) -> pd.DataFrame:
+    """The tree: per ``context`` that stays, how many tokens (``total``) and distinct words (``words``) follow it.
+
+    ``pairs`` has the count ``n`` of each word with its longest context, and
+    the counts ``n0``, ``n1``, ... of the word after the last 0, 1, ... words of
+    it. A context stays if it diverges from the shorter one by ``divergence``
+    nats, or if a longer one that stays needs it.
+    """
+    levels = []
+    for depth in range(1, DEPTH + 1):
+        own, above = F.col(f"n{depth}"), F.col(f"n{depth - 1}")
+        rows = pairs.where((F.col("n") > 0) & (F.shiftright("context", _BITS * (depth - 1)) > 0))
+        rows = rows.groupBy(_shorter_column(depth).alias("context"))
+        # Several rows can share a word and this context; their shares n / own add up to one.
+        level = rows.agg(F.sum("n").alias("total"), F.sum(F.col("n") / own).alias("words"), F.sum(F.col("n") * F.ln(own / above)).alias("apart"))
+        levels.append(level.toPandas().set_index("context").sort_index())
+    tree, needed = [], set()
+    for depth in range(DEPTH, 0, -1):
+        level = levels[depth - 1]
+        parents = _shorter(level.index.to_numpy(np.int64), depth - 1)
+        above = levels[depth - 2]["total"].loc[parents].to_numpy(float) if depth > 1 else float(total)
+        apart = level["apart"] / level["total"] + np.log(above / level["total"])
+        stay = (apart >= divergence).to_numpy() | level.index.isin(needed)
+        needed = set(parents[stay].tolist())
+        tree.append(level[stay])
+    return pd.concat(tree).sort_index()[["total", "words"]]
+
+
+def _shorter_column(words: int) -> Column:
+    return F.col("context").bitwiseAND(F.lit((1 << _BITS * words) - 1))
+
+
+def score_corpus(docs: DataFrame, learn: Column, key: str = "doc_id", least_share: float = 3e-4, divergence: float = 0.05) -> DataFrame:
     """Fit the model to the rows where ``learn`` is true and score all rows.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and
@@ -187,38 +172,58 @@ def score_corpus(docs: DataFrame, learn: Column, key: str = "doc_id") -> DataFra
     ``train_tokens``, ``base_score`` (log10 probability by word counts with half
     a count added) and ``score`` (log10 probability by the model). A null
     ``learn`` counts as false.
+
+    A context must precede at least ``least_share`` of the training tokens. So
+    there are at most ``DEPTH / least_share`` of them for any corpus, while the
+    words counted after each grow with it.
     """
-    encoded = stored(_encode(docs.withColumn("_learn", F.coalesce(learn, F.lit(False))), key), "encoded")
-    own = encoded.where("word is not null").select("block", "word", "slot", "seen")
-    words = stored(own.groupBy("word").agg(F.sum("seen").alias("c")), "words")
-    n, v, once, twice, ends = words.agg(
-        F.sum("c"), F.count_if(F.col("c") > 0), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2),
-        F.max(F.when(F.col("word") == F.lit(bytearray(END)), F.col("c"))),
-    ).first()
-    n, ends = n or 0, ends or 0
-    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-    tree = fit_suffix_tree(words, ends)
+    docs = docs.withColumn("_learn", F.coalesce(learn, F.lit(False))).select(key, "text", "_learn")
+    training = docs.where("_learn").select("text")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, texts, hashes in _blocks(batches):
+            yield pd.DataFrame({"word": hashes, "n": np.bincount(np.concatenate(texts), minlength=len(hashes))})
+
+    words = stored(training.mapInPandas(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    least = max(2, int(np.ceil(max(least_share, 2.0**-_BITS * 2) * n)))
+    frequent = np.sort(words.where(F.col("n") >= least).select("word").toPandas()["word"].to_numpy(np.int64))
+    encoded = stored(_encode(docs, key, frequent, frequent_contexts(training, least, frequent)), "encoded")
+
+    own = encoded.where("ids is null").select("block", "pair", "word", "context", "seen")
+    pairs = own.groupBy("word", "context").agg(F.sum("seen").alias("n"))
+    # A word has at most one row per context, so these groups are bounded.
+    after = [F.sum("n").over(Window.partitionBy("word", *[_shorter_column(d) for d in range(1, depth + 1)])).alias(f"n{depth}") for depth in range(DEPTH + 1)]
+    pairs = stored(pairs.select("word", "context", "n", *after), "pairs")
+    tree = kept_contexts(pairs, n, divergence)
+    nodes, total, distinct = tree.index.to_numpy(np.int64), tree["total"].to_numpy(float), tree["words"].to_numpy(float)
+    symbols = n + 0.5 * (v + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            c, end = batch["c"].to_numpy(float), batch["word"] == END
-            spelling = tree.spell([b"" if e else w for w, e in zip(batch["word"], end)])
-            spelling[end] = tree.log10[np.searchsorted(tree.contexts, _cut(np.array([_SPACE], np.uint64), 1)[0]), END[0]]
-            share = np.maximum(c - discount, 0) / max(1, n) + 10.0**spelling * (discount * v / n if n else 1.0)
-            yield pd.DataFrame({"word": batch["word"], "known": c > 0, "base": np.log10((c + 0.5) / (n + 0.5 * (v + 1))), "model": np.log10(np.maximum(share, 1e-300))})
-
-    scored = words.mapInPandas(score, "word binary, known boolean, base double, model double")
-    scored = own.select(F.col("block").alias("of"), "word", "slot").join(scored, "word").select("of", "slot", "known", "base", "model")
+            context = batch["context"].to_numpy(np.int64)
+            p = (batch["n0"].to_numpy(float) + 0.5) / symbols
+            for depth in range(1, DEPTH + 1 if len(nodes) else 1):
+                node = _shorter(context, depth)
+                at = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
+                longer = np.maximum(batch[f"n{depth}"].to_numpy(float) - DISCOUNT, 0) + DISCOUNT * distinct[at] * p
+                p = np.where((nodes[at] == node) & (context >> _BITS * (depth - 1) > 0), longer / total[at], p)
+            yield pd.DataFrame({"word": batch["word"], "context": context, "c": batch["n0"], "model": np.log10(p).astype(np.float32)})
+
+    scored = pairs.mapInPandas(score, "word bigint, context bigint, c bigint, model float")
+    scored = own.drop("seen").join(scored, ["word", "context"]).select(F.col("block").alias("of"), "pair", "c", "model")
     kind = docs.schema[key].dataType.simpleString()
 
-    def add_up(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        table = np.zeros((len(words), 4))
-        table[words["slot"].to_numpy()] = np.c_[np.ones(len(words)), words[["known", "base", "model"]].to_numpy(float)]
-        sums = [np.frombuffer(c, np.int32) @ table[np.frombuffer(i, np.int32)] for i, c in zip(texts["ids"], texts["counts"])]
-        sums = np.array(sums).reshape(-1, 4)
+    def add_up(texts: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+        c, table, expand = pairs["c"].to_numpy(float), np.zeros((len(pairs), 3)), zstandard.ZstdDecompressor()
+        table[pairs["pair"].to_numpy()] = np.c_[c > 0, np.log10((c + 0.5) / symbols), pairs["model"].to_numpy(float)]
+        sums = np.zeros((len(texts), 4))
+        for row, packed in enumerate(texts["ids"]):
+            ids = np.cumsum(np.frombuffer(expand.decompress(packed), "<u4"), dtype=np.int64)
+            sums[row] = len(ids), *table[ids].sum(axis=0)
         out = pd.DataFrame({key: texts[key], "held_out": texts["held_out"], "n_tokens": sums[:, 0].astype(np.int64), "n_known": sums[:, 1].astype(np.int64)})
         return out.assign(train_tokens=int(n), base_score=sums[:, 2], score=sums[:, 3])
 
-    texts = encoded.where("ids is not null").select("block", key, "held_out", "ids", "counts")
+    texts = encoded.where("ids is not null").select("block", key, "held_out", "ids")
     schema = f"{key} {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     return texts.groupBy("block").cogroup(scored.groupBy("of")).applyInPandas(add_up, schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter, defaultdict
-from math import log10
+from math import ceil, log, log10
 from string import ascii_lowercase, ascii_uppercase
 
 import xxhash
@@ -90,3 +90,35 @@ def quotes(docs: dict[int, str | None], items: list[tuple[int, str | None]], win
                     found |= windows[at]
         out[d] = (len(w), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(w))
     return out
+
+
+def suffix_tree_scores(docs: dict[int, str | None], learn: set[int], least_share: float, divergence: float) -> tuple[dict[int, float], list[float]]:
+    """Log10 probability of each text under a suffix tree over words, and the sum of each kept context's distribution."""
+    texts = {k: [*tokens(t), "\n"] for k, t in docs.items()}
+    after: dict[tuple, Counter] = defaultdict(Counter)
+
+    def contexts(words: list[str], at: int) -> list[tuple]:
+        before = ["\n", *words[:at]]
+        return [tuple(before[len(before) - d :]) for d in range(min(3, len(before)) + 1)]
+
+    for k in learn:
+        for at, word in enumerate(texts[k]):
+            for context in contexts(texts[k], at):
+                after[context][word] += 1
+    n, v = after[()].total(), len(after[()])
+
+    def apart(context: tuple) -> float:
+        own, above = after[context], after[context[1:]]
+        return sum(c / own.total() * log(c / own.total() / (above[w] / above.total())) for w, c in own.items())
+
+    kept = {c for c, own in after.items() if c and own.total() >= max(2, ceil(least_share * n)) and apart(c) >= divergence}
+    kept |= {c[i:] for c in kept for i in range(len(c))}
+
+    def share(word: str, context: tuple) -> float:
+        if not context:
+            return (after[()][word] + 0.5) / (n + 0.5 * (v + 1))
+        own = after[context]
+        return (max(own[word] - 0.75, 0) + 0.75 * len(own) * share(word, context[1:])) / own.total()
+
+    scores = {k: sum(log10(share(w, max((c for c in contexts(t, at) if not c or c in kept), key=len))) for at, w in enumerate(t)) for k, t in texts.items()}
+    return scores, [sum(share(w, c) for w in [*after[()], "a word that training lacks"]) for c in kept]

@@ -124,12 +124,19 @@ def test_corpus_scores(docs, texts, none):
     assert suffix_tree.score_corpus(none, F.lit(True)).collect() == []
 
 
-def test_suffix_tree_gives_proper_distributions_and_prefers_likely_spellings(spark):
+def test_suffix_tree_equals_its_definition_and_learns_from_context(spark):
     rng = random.Random(2)
-    words = [(bytearray(w.encode()), n) for w, n in {"".join(rng.choices(SYLLABLES["xa"], k=3)): rng.randint(1, 9) for _ in range(200)}.items()]
-    tree = suffix_tree.fit_suffix_tree(spark.createDataFrame(words, "word binary, c bigint"), 50)
-    assert np.allclose((10.0 ** tree.log10.astype(float)).sum(axis=1), 1, atol=1e-4)
-    assert tree.spell([b"kalomi"])[0] > tree.spell([b"aklmoi"])[0] + 2
+    nouns = {"the": "cat dog cow hen".split(), "der": "hund fisch vogel baum".split()}  # made-up texts in two languages
+    texts = {i: " ".join(f"{a} {rng.choice(nouns[a])} {rng.choice('a b c'.split())}" for a in [rng.choice(["the", "der"])] * rng.randint(1, 30)) for i in range(90)}
+    texts |= {90: None, 91: "", 92: "the"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(3)
+    learn = {k for k in texts if k % 4}
+    want, sums = brute.suffix_tree_scores(texts, learn, least_share=0.02, divergence=0.05)
+    got = by_key(suffix_tree.score_corpus(docs, F.col("doc_id") % 4 != 0, least_share=0.02, divergence=0.05))
+    assert {k: r[-1] for k, r in got.items()} == pytest.approx(want, rel=1e-5)
+    assert len(sums) > 5 and sums == pytest.approx([1] * len(sums))
+    held_out = [got[k] for k in texts if k not in learn]
+    assert sum(r[-1] for r in held_out) > sum(r[-2] for r in held_out) * 0.8
 
 
 def test_winnowing_keeps_its_guarantee(docs, texts, none):
