@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from airshed.llm.common import stored
 
 SEED = 42
+#: Shingles of a text whose hashes are spread into bits at a time, to bound the memory of very long texts.
+HASHED_TOGETHER = 1 << 16
 #: A bucket with more fingerprints is not compared in one task; see ``_links_by_midpoint``.
 BUCKET_IN_ONE_TASK = 4096
 
@@ -39,10 +41,12 @@ def simhash(text: str | None, shingle: int = 4) -> int:
     starts = np.r_[0, ends[:-1] + 1]
     size = min(shingle, len(words))
     digest = xxhash.xxh64_intdigest
-    hashes = [digest(joined[a:b], SEED) for a, b in zip(starts[: len(words) - size + 1].tolist(), ends[size - 1 :].tolist())]
-    bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    votes = bits.sum(axis=0, dtype=np.int64) * 2 > len(hashes)
-    return int(np.packbits(votes, bitorder="little").view("<u8")[0])
+    starts, ends, votes = starts[: len(words) - size + 1], ends[size - 1 :], np.zeros(64, np.int64)
+    for at in range(0, len(starts), HASHED_TOGETHER):
+        some = slice(at, at + HASHED_TOGETHER)
+        hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(starts[some].tolist(), ends[some].tolist())], "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    return int(np.packbits(votes * 2 > len(starts), bitorder="little").view("<u8")[0])
 
 
 def covering_masks(radius: int, bits: int = 64) -> list[int]:

@@ -73,9 +73,10 @@ class TextEncoder:
             for powers in (self.powers, self.inverses):
                 powers[0] = 1
                 np.cumprod(powers, out=powers)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all remembered words."""
         self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.pool, self.used = np.zeros(1 << 16, np.uint32), 0
 
@@ -114,7 +115,7 @@ class TextEncoder:
         new[place < len(self.hashes)] = self.hashes[place[place < len(self.hashes)]] != known[place < len(self.hashes)]
         if new.any():
             if len(self.hashes) > REMEMBERED_WORDS:
-                self._forget()
+                self.forget()
                 return self._by_word(raw)
             self._learn(text, start[at[new]], end[at[new]], known[new], place[new])
             place = np.searchsorted(self.hashes, known)
@@ -214,6 +215,7 @@ def write_token_store(
                         keys, held, size, seq = [], [], 0, seq + 1
         if held:
             yield segment()
+        encoder.forget()  # the worker lives on, and its next task may need the memory
 
     schema = f"part int, seq int, n_ids bigint, keys array<{kind}>, sizes array<int>, planes array<binary>"
     rows = docs.select(*dict.fromkeys([key, "text", *order])).repartitionByRange(*order[:1]).sortWithinPartitions(*order)
