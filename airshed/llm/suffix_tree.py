@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from airshed.llm.common import stored
 
-#: Most words in a context.
-DEPTH = 3
+#: Most words in a context. With 16 bits for each, a context fits 32 bits.
+DEPTH = 2
 #: No word contains it: it ends a document, counts as a token and is the context of the first word.
 END = b"\n"
 #: Tokens after which a task starts a new block of documents, to bound its memory.
@@ -66,21 +66,20 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, lis
         yield pd.concat(rows, ignore_index=True), texts, number.hashes()
 
 
-def _preceding(texts: list[np.ndarray], hashes: np.ndarray, frequent: np.ndarray) -> list[np.ndarray]:
-    """For each token the contexts of 1 to ``DEPTH`` words before it; 0 where a word is rare or the text begins."""
+def _preceding(texts: list[np.ndarray], hashes: np.ndarray, frequent: np.ndarray) -> Iterator[np.ndarray]:
+    """For each token the contexts of 1, then 2, up to ``DEPTH`` words before it; 0 where a word is rare or the text begins."""
     place = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
-    known = np.where(frequent[place] == hashes, place + 1, 0) if len(frequent) else np.zeros(len(hashes), np.int64)
+    known = np.where(frequent[place] == hashes, place + 1, 0) if len(frequent) else np.zeros(len(hashes))
     end = int(np.searchsorted(frequent, _Numbers({END: 0}).hashes()[0])) + 1
-    tokens = known[np.concatenate(texts)]
+    tokens = known.astype(np.uint32)[np.concatenate(texts)]
     end = end if tokens[-1] == end else 0
-    padded = np.r_[np.zeros(DEPTH - 1, np.int64), end, tokens]
-    out, packed, word = [], np.zeros(len(tokens), np.int64), None
+    padded = np.concatenate([np.array([0] * (DEPTH - 1) + [end], np.uint32), tokens])
+    packed, word = np.zeros(len(tokens), np.uint32), None
     for back in range(1, DEPTH + 1):
         earlier, word = word, padded[DEPTH - back : DEPTH - back + len(tokens)]
         alive = word > 0 if earlier is None else (packed > 0) & (earlier != end) & (word > 0)
-        packed = np.where(alive, packed | word << _BITS * (back - 1), 0)
-        out.append(packed)
-    return out
+        packed = np.where(alive, packed | word << np.uint32(_BITS * (back - 1)), np.uint32(0))
+        yield packed
 
 
 def _shorter(context, words: int):
@@ -93,25 +92,25 @@ def frequent_contexts(texts: DataFrame, least: int, frequent: np.ndarray) -> np.
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, words, hashes in _blocks(batches):
-            for packed in _preceding(words, hashes, frequent)[1:]:
+            for packed in _preceding(words, hashes, frequent):
                 context, n = np.unique(packed[packed > 0], return_counts=True)
-                yield pd.DataFrame({"context": context, "n": n})
+                yield pd.DataFrame({"context": context.astype(np.int64), "n": n})
 
-    longer = texts.mapInPandas(run, "context bigint, n bigint").groupBy("context").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return np.unique(np.r_[np.arange(len(frequent) + 1), longer.select("context").toPandas()["context"].to_numpy(np.int64)])
+    found = texts.mapInPandas(run, "context bigint, n bigint").groupBy("context").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return np.unique(np.r_[0, found.select("context").toPandas()["context"].to_numpy(np.int64)])
 
 
 def _encode(docs: DataFrame, key: str, frequent: np.ndarray, contexts: np.ndarray) -> DataFrame:
     """Rows with ``ids`` are documents; the others are the pairs that ``ids`` refer to, with their training count ``seen``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        squeeze = zstandard.ZstdCompressor(level=1)
+        squeeze, known = zstandard.ZstdCompressor(level=1), contexts.astype(np.uint32)
         for number, (rows, texts, hashes) in enumerate(_blocks(batches)):
             block = (TaskContext.get().partitionId() << 32) + number
-            longest = np.zeros(sum(map(len, texts)), np.int64)
+            longest = np.zeros(sum(map(len, texts)), np.int32)
             for packed in _preceding(texts, hashes, frequent):
-                at = np.minimum(np.searchsorted(contexts, packed), len(contexts) - 1)
-                longest = np.where((packed > 0) & (contexts[at] == packed), at, longest)
+                at = np.minimum(np.searchsorted(known, packed), len(known) - 1).astype(np.int32)
+                longest = np.where((packed > 0) & (known[at] == packed), at, longest)
             pairs, ids = np.unique(np.concatenate(texts).astype(np.int64) << 32 | longest, return_inverse=True)
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
             learn = rows["_learn"].to_numpy(bool)
@@ -163,7 +162,7 @@ def _shorter_column(words: int) -> Column:
     return F.col("context").bitwiseAND(F.lit((1 << _BITS * words) - 1))
 
 
-def score_corpus(docs: DataFrame, learn: Column, key: str = "doc_id", least_share: float = 3e-4, divergence: float = 0.05) -> DataFrame:
+def score_corpus(docs: DataFrame, learn: Column, key: str = "doc_id", least_share: float = 1e-3, divergence: float = 0.05) -> DataFrame:
     """Fit the model to the rows where ``learn`` is true and score all rows.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and

@@ -99,7 +99,7 @@ def suffix_tree_scores(docs: dict[int, str | None], learn: set[int], least_share
 
     def contexts(words: list[str], at: int) -> list[tuple]:
         before = ["\n", *words[:at]]
-        return [tuple(before[len(before) - d :]) for d in range(min(3, len(before)) + 1)]
+        return [tuple(before[len(before) - d :]) for d in range(min(2, len(before)) + 1)]
 
     for k in learn:
         for at, word in enumerate(texts[k]):
