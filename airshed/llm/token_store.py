@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -46,26 +47,30 @@ def _visible() -> np.ndarray:
 class TextEncoder:
     """Encodes texts with a tokenizer file, each distinct word once.
 
-    Byte-level tokenizers split a text before they merge: always at a single
-    space before a visible character, at the start of a line, and between a
-    letter and a mark like the full stop. So the ids of a word do not depend on
-    its neighbours. Words are found by a 64-bit hash of their bytes; new ones are
-    encoded and remembered. Any other tokenizer encodes each text whole.
+    Byte-level tokenizers split a text before they merge: always before the last
+    space or line break that precedes a visible character, after that line break,
+    and between a letter and a mark like the full stop. So the ids of a word do
+    not depend on its neighbours. White space before an added token is not split
+    like this, so no word begins near a character that begins one. Words are
+    found by a 64-bit hash of their bytes; new ones are encoded and remembered.
+    Any other tokenizer encodes each text whole.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core already
         with open(path, encoding="utf-8") as f:
             content = f.read()
-        split = json.loads(content).get("pre_tokenizer") or {}
-        self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+        settings = json.loads(content)
+        split, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens") or []
+        self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not settings.get("normalizer")
+        self.by_word &= not any(t["single_word"] or t["lstrip"] or t["rstrip"] or re.search(r"[\s.,;:!?]", t["content"]) for t in added)
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
         if self.by_word:
             vocabulary = self.tokenizer.get_vocab()
             self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
             self.spaced[[i for t, i in vocabulary.items() if t.startswith("\u0120")]] = True
             self.visible = _visible()
+            self.visible[[t["content"].encode()[0] for t in added]] = False
             self.letter, self.mark = (np.isin(np.arange(256), list(x)) for x in (ascii_letters.encode(), b".,;:!?"))
             odd = 0x9E3779B97F4A7C15
             self.values = np.random.default_rng(3).integers(1, 2**63, 256, np.uint64)
@@ -101,7 +106,8 @@ class TextEncoder:
         first = np.cumsum([0, *map(len, raw)])
         begins = np.zeros(len(text) + 1, bool)
         before, after = text[:-1], text[1:]
-        begins[: len(before)] = (before == 32) & self.visible[after]
+        begins[: len(before)] = ((before == 32) | (before == 10)) & self.visible[after]
+        begins[first[1:] - 1] = False  # what follows there is another text
         begins[1 : len(text)] |= self.letter[before] & self.mark[after] | (before == 10) & self.visible[after]
         begins[first] = True
         begins[-1] = False

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from airshed.llm import chat, decontaminate, language, line_dedup, mixing, quality, simhash, suffix_tree, token_store, winnowing
 from tests.llm import brute
@@ -243,7 +244,7 @@ def test_benchmark_quotes(spark, docs, texts, items, none):
 
 @pytest.mark.parametrize("bits", [False, True])
 def test_token_store_round_trip(spark, scratch, docs, texts, none, tokenizer, bits):
-    form = token_store.TextEncoder(tokenizer).tokenizer
+    form = Tokenizer.from_file(tokenizer)
     token_store.write_token_store(docs, f"{scratch}/tokens-{bits}", tokenizer, 2, bits=bits)
     got, start = by_key(token_store.read_token_store(spark.read.parquet(f"{scratch}/tokens-{bits}"))), 0
     for k in sorted(texts):
@@ -255,6 +256,14 @@ def test_token_store_round_trip(spark, scratch, docs, texts, none, tokenizer, bi
     assert token_store.text_encoder(tokenizer).encode(["　 a  b", "x"])[1].tolist() == form.encode("x").ids
 
 
+def test_words_have_the_ids_of_the_whole_text(tokenizer):
+    rng, whole = random.Random(8), Tokenizer.from_file(tokenizer)
+    # Made-up texts of blank lines, odd spaces, marks and the tokenizer's own end mark.
+    pieces = ["\n", "\n\n", " ", "  ", "\t", "\r\n", "\u00a0", "\u3000", "foo", "Bar", ".", "'s", "é", "日", "12", "<", "<b>", "<|endoftext|>"]
+    texts = ["foo.\n\nBar", "a\n\n<|endoftext|>  b", *("".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(20_000))]
+    assert [x.tolist() for x in token_store.TextEncoder(tokenizer).encode(texts)] == [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_null_and_repeated_keys(spark, tokenizer, scratch):
     rows = [(None, "ka lo mi"), (1, "ka lo mi"), (1, "ka lo mi"), (2**52 + 1, None)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
