@@ -9,7 +9,8 @@ the plain word counts, in which all words that training lacks are one symbol.
 
 Documents are encoded in blocks, as numbers of distinct (context, word) pairs.
 Only these pairs are counted, shuffled and scored; the documents then add up the
-scores of their own. Words travel as 64-bit hashes.
+scores of their own. Words and contexts travel as 64-bit hashes. The tree is a
+table that is joined to the pairs, so it can grow with the corpus.
 """
 
 from __future__ import annotations
@@ -21,21 +22,21 @@ import pandas as pd
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.common import stored
 
-#: Most words in a context. With 16 bits for each, a context fits 32 bits.
-DEPTH = 2
+#: Most words in a context.
+DEPTH = 3
 #: No word contains it: it ends a document, counts as a token and is the context of the first word.
 END = b"\n"
 #: Tokens after which a task starts a new block of documents, to bound its memory.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
 #: Taken off each count of a context, to leave room for words not yet seen after it.
 DISCOUNT = 0.75
-#: A context is one number: the word next to the predicted one stands in the lowest bits.
-_BITS = 16
+#: The context of no words.
+ROOT = 0
 
 
 class _Numbers(dict):
@@ -66,103 +67,87 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, lis
         yield pd.concat(rows, ignore_index=True), texts, number.hashes()
 
 
-def _preceding(texts: list[np.ndarray], hashes: np.ndarray, frequent: np.ndarray) -> Iterator[np.ndarray]:
-    """For each token the contexts of 1, then 2, up to ``DEPTH`` words before it; 0 where a word is rare or the text begins."""
-    place = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
-    known = np.where(frequent[place] == hashes, place + 1, 0) if len(frequent) else np.zeros(len(hashes))
-    end = int(np.searchsorted(frequent, _Numbers({END: 0}).hashes()[0])) + 1
-    tokens = known.astype(np.uint32)[np.concatenate(texts)]
-    end = end if tokens[-1] == end else 0
-    padded = np.concatenate([np.array([0] * (DEPTH - 1) + [end], np.uint32), tokens])
-    packed, word = np.zeros(len(tokens), np.uint32), None
-    for back in range(1, DEPTH + 1):
-        earlier, word = word, padded[DEPTH - back : DEPTH - back + len(tokens)]
-        alive = word > 0 if earlier is None else (packed > 0) & (earlier != end) & (word > 0)
-        packed = np.where(alive, packed | word << np.uint32(_BITS * (back - 1)), np.uint32(0))
-        yield packed
-
-
-def _shorter(context, words: int):
-    """The last ``words`` words of a context."""
-    return context & ((1 << _BITS * words) - 1)
-
+def _mix(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hash of a context with one more word."""
+    mixed = (context + word) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ mixed >> np.uint64(29)
 
-def frequent_contexts(texts: DataFrame, least: int, frequent: np.ndarray) -> np.ndarray:
-    """All contexts that precede at least ``least`` tokens, sorted, with the empty one, 0."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, words, hashes in _blocks(batches):
-            for packed in _preceding(words, hashes, frequent):
-                context, n = np.unique(packed[packed > 0], return_counts=True)
-                yield pd.DataFrame({"context": context.astype(np.int64), "n": n})
-
-    found = texts.mapInPandas(run, "context bigint, n bigint").groupBy("context").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return np.unique(np.r_[0, found.select("context").toPandas()["context"].to_numpy(np.int64)])
+def _contexts(words: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each token the contexts of 1, then 2, up to ``DEPTH`` words before it, ``ROOT`` where the text is shorter; and the longest."""
+    end = np.uint64(xxhash.xxh64_intdigest(END))
+    padded = np.r_[np.full(DEPTH, end), words]
+    context, alive, found = np.full(len(words), ROOT, np.uint64), np.ones(len(words), bool), []
+    longest = context
+    for back in range(1, DEPTH + 1):
+        word = padded[DEPTH - back : len(padded) - back]
+        context = np.where(alive, _mix(context, word), np.uint64(ROOT))
+        longest = np.where(alive, context, longest)
+        found.append(context)
+        alive = alive & (word != end)
+    return found, longest
 
 
-def _encode(docs: DataFrame, key: str, frequent: np.ndarray, contexts: np.ndarray) -> DataFrame:
+def _encode(docs: DataFrame, key: str) -> DataFrame:
     """Rows with ``ids`` are documents; the others are the pairs that ``ids`` refer to, with their training count ``seen``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        squeeze, known = zstandard.ZstdCompressor(level=1), contexts.astype(np.uint32)
+        squeeze = zstandard.ZstdCompressor(level=1)
         for number, (rows, texts, hashes) in enumerate(_blocks(batches)):
             block = (TaskContext.get().partitionId() << 32) + number
-            longest = np.zeros(sum(map(len, texts)), np.int32)
-            for packed in _preceding(texts, hashes, frequent):
-                at = np.minimum(np.searchsorted(known, packed), len(known) - 1).astype(np.int32)
-                longest = np.where((packed > 0) & (known[at] == packed), at, longest)
-            pairs, ids = np.unique(np.concatenate(texts).astype(np.int64) << 32 | longest, return_inverse=True)
+            words = hashes.view(np.uint64)[np.concatenate(texts)]
+            contexts, longest = _contexts(words)
+            _, first, ids = np.unique(_mix(longest, ~words), return_index=True, return_inverse=True)
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
             learn = rows["_learn"].to_numpy(bool)
-            seen = np.bincount(ids[np.repeat(learn, sizes)], minlength=len(pairs))
+            seen = np.bincount(ids[np.repeat(learn, sizes)], minlength=len(first))
             own = pd.DataFrame({"block": block, key: rows[key], "held_out": ~learn})
             # The order of a document's pairs does not matter for their sum; sorted, they take little space.
             own["ids"] = [squeeze.compress(np.diff(np.sort(x), prepend=0).astype("<u4").tobytes()) for x in np.split(ids, np.cumsum(sizes)[:-1])]
             yield own.reindex(columns=columns)
-            for at in range(0, len(pairs), 100_000):
-                some = pairs[at : at + 100_000]
-                found = {"block": block, "pair": np.arange(at, at + len(some)), "word": hashes[some >> 32], "context": contexts[some & 0xFFFFFFFF]}
-                yield pd.DataFrame(found | {"seen": seen[at : at + len(some)]}).reindex(columns=columns)
+            for at in range(0, len(first), 100_000):
+                some = first[at : at + 100_000]
+                found = {"block": block, "pair": np.arange(at, at + len(some)), "word": words[some].view(np.int64), "seen": seen[at : at + len(some)]}
+                found |= {f"c{depth}": context[some].view(np.int64) for depth, context in enumerate(contexts, 1)}
+                yield pd.DataFrame(found).reindex(columns=columns)
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"block bigint, {key} {kind}, held_out boolean, ids binary, pair int, word bigint, context bigint, seen bigint"
+    schema = f"block bigint, {key} {kind}, held_out boolean, ids binary, pair int, word bigint, seen bigint"
+    schema += "".join(f", c{depth} bigint" for depth in range(1, DEPTH + 1))
     columns = [c.split()[0] for c in schema.split(", ")]
     return docs.select(key, "text", "_learn").mapInPandas(run, schema)
 
 
-def kept_contexts(pairs: DataFrame, total: int, divergence: float) -> pd.DataFrame:
+def _followers(pairs: DataFrame, words: DataFrame, total: int, least: int) -> DataFrame:
+    """How often (``n``) each ``word`` follows each ``context`` that precedes ``least`` training tokens (``total``); ``parent`` is one word shorter."""
+    found = words.select(F.lit(ROOT).cast("bigint").alias("context"), F.lit(None).cast("bigint").alias("parent"), F.lit(total).cast("bigint").alias("total"), "word", "n")
+    for depth in range(1, DEPTH + 1):
+        parent = F.col(f"c{depth - 1}") if depth > 1 else F.lit(ROOT).cast("bigint")
+        rows = pairs.where((F.col("seen") > 0) & (F.col(f"c{depth}") != ROOT)).select(F.col(f"c{depth}").alias("context"), parent.alias("parent"), "word", "seen")
+        frequent = rows.groupBy("context").agg(F.sum("seen").alias("total")).where(F.col("total") >= least)
+        found = found.union(rows.join(frequent, "context").groupBy("context", "parent", "total", "word").agg(F.sum("seen").alias("n")))
+    return stored(found, "followers")
+
+
+def kept_contexts(followers: DataFrame, divergence: float) -> DataFrame:
     """The tree: per ``context`` that stays, how many tokens (``total``) and distinct words (``words``) follow it.
 
-    ``pairs`` has the count ``n`` of each word with its longest context, and
-    the counts ``n0``, ``n1``, ... of the word after the last 0, 1, ... words of
-    it. A context stays if it diverges from the shorter one by ``divergence``
-    nats, or if a longer one that stays needs it.
+    A context stays if it diverges from the shorter one by ``divergence`` nats,
+    or if a longer one that stays needs it.
     """
-    levels = []
-    for depth in range(1, DEPTH + 1):
-        own, above = F.col(f"n{depth}"), F.col(f"n{depth - 1}")
-        rows = pairs.where((F.col("n") > 0) & (F.shiftright("context", _BITS * (depth - 1)) > 0))
-        rows = rows.groupBy(_shorter_column(depth).alias("context"))
-        # Several rows can share a word and this context; their shares n / own add up to one.
-        level = rows.agg(F.sum("n").alias("total"), F.sum(F.col("n") / own).alias("words"), F.sum(F.col("n") * F.ln(own / above)).alias("apart"))
-        levels.append(level.toPandas().set_index("context").sort_index())
-    tree, needed = [], set()
-    for depth in range(DEPTH, 0, -1):
-        level = levels[depth - 1]
-        parents = _shorter(level.index.to_numpy(np.int64), depth - 1)
-        above = levels[depth - 2]["total"].loc[parents].to_numpy(float) if depth > 1 else float(total)
-        apart = level["apart"] / level["total"] + np.log(above / level["total"])
-        stay = (apart >= divergence).to_numpy() | level.index.isin(needed)
-        needed = set(parents[stay].tolist())
-        tree.append(level[stay])
-    return pd.concat(tree).sort_index()[["total", "words"]]
-
-
-def _shorter_column(words: int) -> Column:
-    return F.col("context").bitwiseAND(F.lit((1 << _BITS * words) - 1))
-
-
-def score_corpus(docs: DataFrame, learn: Column, key: str = "doc_id", least_share: float = 1e-3, divergence: float = 0.05) -> DataFrame:
+    above = followers.select(F.col("context").alias("parent"), "word", (F.col("n") / F.col("total")).alias("above"))
+    share = F.col("n") / F.col("total")
+    nodes = followers.join(above, ["parent", "word"]).groupBy("context", "parent", "total").agg(F.count("*").alias("words"), F.sum(share * F.ln(share / F.col("above"))).alias("apart"))
+    nodes = stored(nodes, "contexts")
+    reached = nodes.where(F.col("apart") >= divergence).select("context", "parent")
+    stay = reached.select("context")
+    for _ in range(DEPTH - 1):
+        reached = nodes.join(reached.select(F.col("parent").alias("context")).distinct(), "context", "left_semi").select("context", "parent")
+        stay = stay.union(reached.select("context"))
+    return stored(nodes.join(stay.distinct(), "context", "left_semi").select("context", "total", "words"), "tree")
+
+
+def score_corpus(docs: DataFrame, learn: Column, key: str = "doc_id", least_count: int = 50, divergence: float = 0.05) -> DataFrame:
     """Fit the model to the rows where ``learn`` is true and score all rows.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and
@@ -172,9 +157,9 @@ def score_corpus(docs: DataFrame, learn: Column, key: str = "doc_id", least_shar
     a count added) and ``score`` (log10 probability by the model). A null
     ``learn`` counts as false.
 
-    A context must precede at least ``least_share`` of the training tokens. So
-    there are at most ``DEPTH / least_share`` of them for any corpus, while the
-    words counted after each grow with it.
+    A context must precede at least ``least_count`` training tokens, enough to
+    tell how the words after it are distributed. So a larger corpus gives a
+    larger tree.
     """
     docs = docs.withColumn("_learn", F.coalesce(learn, F.lit(False))).select(key, "text", "_learn")
     training = docs.where("_learn").select("text")
@@ -185,32 +170,21 @@ def score_corpus(docs: DataFrame, learn: Column, key: str = "doc_id", least_shar
 
     words = stored(training.mapInPandas(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "words")
     n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(2, int(np.ceil(max(least_share, 2.0**-_BITS * 2) * n)))
-    frequent = np.sort(words.where(F.col("n") >= least).select("word").toPandas()["word"].to_numpy(np.int64))
-    encoded = stored(_encode(docs, key, frequent, frequent_contexts(training, least, frequent)), "encoded")
-
-    own = encoded.where("ids is null").select("block", "pair", "word", "context", "seen")
-    pairs = own.groupBy("word", "context").agg(F.sum("seen").alias("n"))
-    # A word has at most one row per context, so these groups are bounded.
-    after = [F.sum("n").over(Window.partitionBy("word", *[_shorter_column(d) for d in range(1, depth + 1)])).alias(f"n{depth}") for depth in range(DEPTH + 1)]
-    pairs = stored(pairs.select("word", "context", "n", *after), "pairs")
-    tree = kept_contexts(pairs, n, divergence)
-    nodes, total, distinct = tree.index.to_numpy(np.int64), tree["total"].to_numpy(float), tree["words"].to_numpy(float)
     symbols = n + 0.5 * (v + 1)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            context = batch["context"].to_numpy(np.int64)
-            p = (batch["n0"].to_numpy(float) + 0.5) / symbols
-            for depth in range(1, DEPTH + 1 if len(nodes) else 1):
-                node = _shorter(context, depth)
-                at = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
-                longer = np.maximum(batch[f"n{depth}"].to_numpy(float) - DISCOUNT, 0) + DISCOUNT * distinct[at] * p
-                p = np.where((nodes[at] == node) & (context >> _BITS * (depth - 1) > 0), longer / total[at], p)
-            yield pd.DataFrame({"word": batch["word"], "context": context, "c": batch["n0"], "model": np.log10(p).astype(np.float32)})
-
-    scored = pairs.mapInPandas(score, "word bigint, context bigint, c bigint, model float")
-    scored = own.drop("seen").join(scored, ["word", "context"]).select(F.col("block").alias("of"), "pair", "c", "model")
+    encoded = stored(_encode(docs, key), "encoded")
+    own = encoded.where("ids is null").drop(key, "held_out", "ids")
+    followers = _followers(own, words, n, least_count)
+    tree = kept_contexts(followers, divergence)
+    followers = followers.join(tree, "context", "left_semi")
+
+    scored = own.join(words.select("word", F.col("n").alias("c")), "word", "left").withColumn("c", F.coalesce("c", F.lit(0)))
+    scored = scored.withColumn("p", (F.col("c") + 0.5) / F.lit(float(symbols)))
+    for depth in range(1, DEPTH + 1):
+        at = F.col("context").alias(f"c{depth}")
+        scored = scored.join(tree.select(at, "total", "words"), f"c{depth}", "left").join(followers.select(at, "word", "n"), [f"c{depth}", "word"], "left")
+        longer = (F.greatest(F.coalesce("n", F.lit(0)) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("words") * F.col("p")) / F.col("total")
+        scored = scored.withColumn("p", F.coalesce(longer, "p")).drop("total", "words", "n")
+    scored = scored.select(F.col("block").alias("of"), "pair", "c", F.log10("p").cast("float").alias("model"))
     kind = docs.schema[key].dataType.simpleString()
 
     def add_up(texts: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:

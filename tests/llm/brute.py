@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter, defaultdict
-from math import ceil, log, log10
+from math import log, log10
 from string import ascii_lowercase, ascii_uppercase
 
 import xxhash
@@ -92,14 +92,14 @@ def quotes(docs: dict[int, str | None], items: list[tuple[int, str | None]], win
     return out
 
 
-def suffix_tree_scores(docs: dict[int, str | None], learn: set[int], least_share: float, divergence: float) -> tuple[dict[int, float], list[float]]:
+def suffix_tree_scores(docs: dict[int, str | None], learn: set[int], least_count: int, divergence: float) -> tuple[dict[int, float], list[float]]:
     """Log10 probability of each text under a suffix tree over words, and the sum of each kept context's distribution."""
     texts = {k: [*tokens(t), "\n"] for k, t in docs.items()}
     after: dict[tuple, Counter] = defaultdict(Counter)
 
     def contexts(words: list[str], at: int) -> list[tuple]:
         before = ["\n", *words[:at]]
-        return [tuple(before[len(before) - d :]) for d in range(min(2, len(before)) + 1)]
+        return [tuple(before[len(before) - d :]) for d in range(min(3, len(before)) + 1)]
 
     for k in learn:
         for at, word in enumerate(texts[k]):
@@ -111,7 +111,7 @@ def suffix_tree_scores(docs: dict[int, str | None], learn: set[int], least_share
         own, above = after[context], after[context[1:]]
         return sum(c / own.total() * log(c / own.total() / (above[w] / above.total())) for w, c in own.items())
 
-    kept = {c for c, own in after.items() if c and own.total() >= max(2, ceil(least_share * n)) and apart(c) >= divergence}
+    kept = {c for c, own in after.items() if c and own.total() >= least_count and apart(c) >= divergence}
     kept |= {c[i:] for c in kept for i in range(len(c))}
 
     def share(word: str, context: tuple) -> float:

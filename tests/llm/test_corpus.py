@@ -132,14 +132,20 @@ def test_suffix_tree_equals_its_definition_and_learns_from_context(spark):
     texts |= {90: None, 91: "", 92: "the"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(3)
     learn = {k for k in texts if k % 4}
-    want, sums = brute.suffix_tree_scores(texts, learn, least_share=0.02, divergence=0.05)
-    got = by_key(suffix_tree.score_corpus(docs, F.col("doc_id") % 4 != 0, least_share=0.02, divergence=0.05))
+    want, sums = brute.suffix_tree_scores(texts, learn, least_count=20, divergence=0.05)
+    got = by_key(suffix_tree.score_corpus(docs, F.col("doc_id") % 4 != 0, least_count=20, divergence=0.05))
     assert {k: r[-1] for k, r in got.items()} == pytest.approx(want, rel=1e-5)
     assert len(sums) > 5 and sums == pytest.approx([1] * len(sums))
     held_out = [got[k] for k in texts if k not in learn]
     assert sum(r[-1] for r in held_out) > sum(r[-2] for r in held_out) * 0.8
 
 
+def test_a_context_counts_however_large_the_corpus_is(spark):
+    rows = [(i, "red fox") for i in range(100)] + [(i, " ".join(f"w{(i * 7 + j) % 997}" for j in range(1500))) for i in range(100, 200)]
+    got = by_key(suffix_tree.score_corpus(spark.createDataFrame(rows, "doc_id bigint, text string"), F.lit(True)))
+    assert got[0][-1] > got[0][-2] / 3  # "fox" always follows "red", which is less than one token in a thousand
+
+
 def test_winnowing_keeps_its_guarantee(docs, texts, none):
     rng = random.Random(3)
     for _ in range(30):
