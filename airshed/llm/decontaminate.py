@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from airshed.llm.common import stored
 
 WINDOW = 13
+#: Words that a near quotation may have more or fewer than the passage, up to any place in it.
+SLACK = 3
 #: Everything in ASCII but digits and letters separates words.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -68,17 +70,20 @@ def build_index(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_key
     )
 
 
-def _alignments(index: PassageIndex, window: int, near: bool = False) -> DataFrame:
+def _with_frequency(index: PassageIndex) -> DataFrame:
+    """The passages' words and how often (``n``) each stands in the corpus."""
+    frequency = index.postings.groupBy("term").agg(F.count("*").alias("n"))
+    return index.passages.join(frequency, "term", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+
+
+def _alignments(index: PassageIndex, window: int) -> DataFrame:
     """Confirmed words: passage position ``at`` of ``item`` stands at ``pos`` in ``row``; ``shift`` is pos - at.
 
     Only alignments are tried that put the rarest word of some window in place.
-    A window with a word that the corpus lacks has no occurrence; a ``near`` one
-    can still have, so there the rarest of its other words counts.
+    A window with a word that the corpus lacks has no occurrence.
     """
-    frequency = index.postings.groupBy("term").agg(F.count("*").alias("n"))
-    passages = index.passages.join(frequency, "term", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    passages = _with_frequency(index)
     word = F.struct("n", "at", "term")
-    word = F.when(F.col("n") > 0, word) if near else word
     ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, window - 1)
     rarest = passages.withColumn("rarest", F.min(word).over(ahead)).where(F.expr(f"at = 0 or at + {window} <= n_words"))
     rarest = rarest.where("rarest.n > 0").select("item", "rarest.at", "rarest.term").distinct()
@@ -101,33 +106,57 @@ def phrase_matches(index: PassageIndex, window: int = WINDOW) -> DataFrame:
     return found.where(F.col("length") >= F.least("n_words", F.lit(window))).select("row", "item", "pos")
 
 
-def proximity_matches(index: PassageIndex, share: float = 0.8, window: int = WINDOW) -> DataFrame:
-    """Near quotations: ``key``, ``item_id``, ``first`` and ``last`` position and the ``share`` of the item's words in place.
+def proximity_matches(index: PassageIndex, share: float = 0.8) -> DataFrame:
+    """Near quotations: ``row``, ``item``, ``first`` and ``last`` position and the ``share`` of the item's words that stand there.
 
-    Unlike a phrase match it may have other words in between.
+    Words may be changed, and up to ``SLACK`` words put in or left out. Of the
+    item's rarest words, one more is looked up than may be missing, so at least
+    one is in every near quotation. The other words count if they stand at most
+    ``SLACK`` places from where that one puts them. A row has its best match of
+    each item.
     """
-    found = _alignments(index, window, near=True).groupBy("row", "item", "shift").agg(
-        F.min("pos").alias("first"), F.max("pos").alias("last"), (F.count("*") / F.first("n_words")).alias("share")
-    )
-    names = index.passages.select("item", "item_id").distinct()
-    return found.where(F.col("share") >= share).join(names, "item").join(index.documents, "row").select(index.key, "item_id", "first", "last", "share")
-
-
-def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_key: str = "item_id", window: int = WINDOW, least_share: int = 20) -> DataFrame:
+    passages = _with_frequency(index)
+    missing = F.floor(F.col("n_words") * (1 - share) + 1e-9)
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("n", "at"))
+    anchors = passages.withColumn("rank", rank).where(F.col("rank") <= missing + 1).select("item", "at", "term")
+    starts = index.postings.join(anchors, "term").select("row", "item", (F.col("pos") - F.col("at")).alias("shift")).distinct()
+    expected = starts.join(index.passages.select("item", "at", "term", "n_words"), "item").withColumn("due", F.col("shift") + F.col("at"))
+    # A stretch of positions is twice as long as the slack or longer, so a word is looked for in two at most.
+    stretch = lambda pos: F.floor(pos / (2 * SLACK + 1))
+    expected = expected.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch(F.col("due") - SLACK), stretch(F.col("due") + SLACK)))))
+    found = expected.join(index.postings.withColumn("stretch", stretch(F.col("pos"))), ["row", "term", "stretch"]).where(F.abs(F.col("pos") - F.col("due")) <= SLACK)
+    found = found.groupBy("row", "item", "shift", "n_words", "at").agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+    found = found.groupBy("row", "item", "shift", "n_words").agg(F.count("*").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+    found = found.where(F.col("n") >= F.col("n_words") - missing).groupBy("row", "item").agg(F.max(F.struct((F.col("n") / F.col("n_words")).alias("share"), "first", "last")).alias("best"))
+    return found.select("row", "item", "best.first", "best.last", "best.share")
+
+
+def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_key: str = "item_id", window: int = WINDOW, least_share: int = 20, near_share: float | None = None) -> DataFrame:
     """How much of each document quotes benchmark items word by word; one row per row of ``docs``.
 
     Returns ``key``, ``n_words``, ``n_hit`` (words inside a quoted window),
     ``n_items``, ``items`` (the quoted item ids, sorted as text) and
     ``contaminated``: at least one word in ``least_share`` is a hit. Null and
     empty texts have no words; null item ids are counted as hits but not listed.
+    With ``near_share``, ``near_items`` lists the items of which at least that
+    share of the words stands close together in the document.
     """
     index = build_index(docs, items, key, item_key)
     found = stored(phrase_matches(index, window), "matches")
     hits = found.select("row", "pos").distinct().groupBy("row").agg(F.count("*").alias("n_hit"))
     names = index.passages.select("item", F.col("item_id").cast("string").alias("item_id")).distinct()
-    quoted = found.select("row", "item").distinct().join(names, "item").groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
-    n_hit, listed = F.coalesce("n_hit", F.lit(0)), F.coalesce("items", F.array().cast("array<string>"))
-    return index.documents.join(hits, "row", "left").join(quoted, "row", "left").select(
-        key, "n_words", n_hit.alias("n_hit"), F.size(listed).cast("bigint").alias("n_items"), listed.alias("items"),
-        ((n_hit > 0) & (n_hit * least_share >= F.col("n_words"))).alias("contaminated"),
+
+    def listed(matches: DataFrame, name: str) -> DataFrame:
+        return matches.select("row", "item").distinct().join(names, "item").groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias(name))
+
+    none = F.array().cast("array<string>")
+    n_hit, items_of = F.coalesce("n_hit", F.lit(0)), F.coalesce("items", none)
+    out = index.documents.join(hits, "row", "left").join(listed(found, "items"), "row", "left")
+    near = []
+    if near_share is not None:
+        out = out.join(listed(proximity_matches(index, near_share), "near_items"), "row", "left")
+        near = [F.coalesce("near_items", none).alias("near_items")]
+    return out.select(
+        key, "n_words", n_hit.alias("n_hit"), F.size(items_of).cast("bigint").alias("n_items"), items_of.alias("items"),
+        ((n_hit > 0) & (n_hit * least_share >= F.col("n_words"))).alias("contaminated"), *near,
     )

@@ -83,10 +83,10 @@ def conversation_digests(turns: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document quotes benchmark items in windows of thirteen words."""
-    found = decontaminate.contamination(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    """How much of every document quotes benchmark items in windows of thirteen words, and which items it nearly quotes."""
+    found = decontaminate.contamination(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"), near_share=0.8)
     items: Column = F.sha2(F.array_join("items", ","), 256)
-    return found.select("doc_id", "n_words", "n_hit", "n_items", items.alias("items_sha256"), "contaminated")
+    return found.select("doc_id", "n_words", "n_hit", "n_items", items.alias("items_sha256"), "contaminated", "near_items")
 
 
 def encode_and_read_back(docs: DataFrame, order: list[str] | None = None) -> DataFrame:

@@ -245,7 +245,18 @@ def test_benchmark_quotes(spark, docs, texts, items, none):
     assert not any(r["contaminated"] for r in decontaminate.contamination(docs, bench.where("false")).collect())
     near = spark.createDataFrame([(1, " ".join(w if i % 9 else "other" for i, w in enumerate(items[0][1].split(), 1)))], "doc_id bigint, text string")
     index = decontaminate.build_index(near, bench)
-    assert decontaminate.phrase_matches(index).isEmpty() and decontaminate.proximity_matches(index).first()["item_id"] == 0
+    assert decontaminate.phrase_matches(index).isEmpty() and decontaminate.proximity_matches(index).count() == 1
+
+
+def test_near_quotes_survive_any_changed_word_and_shifts(spark):
+    item = "one two three four five six seven eight nine ten eleven twelve thirteen".split()
+    near = [[*item[:i], "other", *item[i + 1 :]] for i in range(13)]  # every word is changed once and common elsewhere
+    near += [[*item[:6], "put", "in", *item[6:]], [*item[:6], *item[7:]]]
+    far = [item[:9], item[::-1], ["other"]]
+    docs = spark.createDataFrame([(i, " ".join(["start", *w, "end"])) for i, w in enumerate(near + far)], "doc_id bigint, text string")
+    bench = spark.createDataFrame([("q", " ".join(item))], "item_id string, text string")
+    found = decontaminate.contamination(docs, bench, near_share=0.8).collect()
+    assert {r["doc_id"] for r in found if r["near_items"] == ["q"]} == set(range(len(near))) and len(found) == len(near + far)
 
 
 @pytest.mark.parametrize("bits", [False, True])
