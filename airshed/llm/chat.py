@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
@@ -24,8 +25,8 @@ from tokenizers import AddedToken, Tokenizer
 TURN, TEXT, CLOSE = "<|turn|>", "<|text|>", "<|close|>"
 #: Marks of other common templates, escaped as well so that texts stay harmless to them.
 FOREIGN_MARKS = ("<s>", "</s>", "[INST]", "[/INST]", "<|im_start|>", "<|im_end|>")
-#: Turns of one conversation that are formatted together; a longer one gives several parts.
-PART_TURNS = 1024
+#: Turns, and letters after which no turn is added, of one conversation that are formatted together; a longer one gives several parts.
+PART_TURNS, PART_CHARS = 1024, 1 << 20
 
 
 class ChatFormat:
@@ -85,24 +86,34 @@ def format_conversations(turns: DataFrame, tokenizer: str, key: str = "conv_id",
     """Format rows of ``key``, ``turn``, ``role`` and ``text`` into ``key``, ``part``, ``n_turns``, ``formatted``, ``ids`` and ``loss``.
 
     Turns stand in ascending order, null numbers first and equal numbers by role
-    and text; repeated rows all stay. A null role or text is empty. A
-    conversation of very many turns comes in several parts, whose texts and ids
-    may be joined in order. A null key is a conversation like any other.
+    and text; repeated rows all stay. A null role or text is empty. A long
+    conversation comes in several parts, which several tasks may make; in
+    ascending order of ``part`` their texts and ids may be joined. A null key is a
+    conversation like any other.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        form = chat_format(tokenizer)
+        form, part = chat_format(tokenizer), TaskContext.get().partitionId() << 32
+        of, said, size = None, [], 0
+
+        def made() -> pd.DataFrame:
+            text, spans = form.render(said)
+            ids, loss = form.encode(text, spans, np.array([role == trained_role for role, _ in said]))
+            return pd.DataFrame([(of, part, len(said), text, ids, loss)], columns=["_key", "part", "n_turns", "formatted", "ids", "loss"])
+
         for batch in batches:
-            out = []
-            for said in batch["turns"]:
-                text, spans = form.render([(t["role"], t["text"]) for t in said])
-                ids, loss = form.encode(text, spans, np.array([t["role"] == trained_role for t in said]))
-                out.append((len(said), text, ids, loss))
-            made = pd.DataFrame(out, columns=["n_turns", "formatted", "ids", "loss"])
-            yield pd.concat([batch[[key, "part"]].reset_index(drop=True), made], axis=1)
-
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    part = F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)).cast("bigint")
-    grouped = turns.groupBy(key, part.alias("part")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    kind = turns.schema[key].dataType.simpleString()
-    return grouped.mapInPandas(run, f"{key} {kind}, part bigint, n_turns bigint, formatted string, ids array<int>, loss array<boolean>")
+            keys = batch["_key"].astype(object).where(batch["_key"].notna(), None)
+            for one, role, text in zip(keys, batch["_role"], batch["_text"]):
+                if said and (one != of or len(said) >= PART_TURNS or size >= PART_CHARS):
+                    yield made()
+                    said, size, part = [], 0, part + 1
+                of, size = one, size + len(text)
+                said.append((role, text))
+        if said:
+            yield made()
+
+    # As text, a null among the keys does not turn the others into floating-point numbers.
+    rows = turns.select(F.col(key).cast("string").alias("_key"), F.col("turn").alias("_turn"), *(F.coalesce(c, F.lit("")).alias(f"_{c}") for c in ("role", "text")))
+    rows = rows.repartitionByRange("_key", "_turn", "_role", F.substring("_text", 1, 64)).sortWithinPartitions("_key", "_turn", "_role", "_text")
+    parts = rows.mapInPandas(run, "_key string, part bigint, n_turns bigint, formatted string, ids array<int>, loss array<boolean>")
+    return parts.select(F.col("_key").cast(turns.schema[key].dataType).alias(key), "part", "n_turns", "formatted", "ids", "loss")

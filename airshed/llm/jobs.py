@@ -65,21 +65,39 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame, tokenizer: str) -> DataFrame:
     """Format conversations, and digest what can be read back from the formatted texts, ids and masks."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         form = chat.chat_format(tokenizer)
+        for batch in batches:
+            told = ["".join(f"{role}\n{text}\n" for role, text in form.turns(x)) for x in batch["formatted"]]
+            loss = [form.loss_text(ids, mask) for ids, mask in zip(batch["ids"], batch["loss"])]
+            yield batch[["conv", "part", "n_turns"]].assign(told=told, loss=loss, formatted_chars=batch["formatted"].str.len())
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        of, sums, sha = None, None, None
+
+        def made() -> tuple:
+            return of, sums[0], sha[0].hexdigest(), sums[1], sha[1].hexdigest(), sums[2]
+
         for batch in batches:
             out = []
-            for parts in batch["parts"]:
-                said = [t for p in parts for t in form.turns(p["formatted"])]
-                loss = "".join(form.loss_text(p["ids"], p["loss"]) for p in parts)
-                told = "".join(f"{role}\n{text}\n" for role, text in said)
-                digests = [hashlib.sha256(x.encode()).hexdigest() for x in (told, loss)]
-                out.append((len(said), digests[0], len(loss), digests[1], sum(len(p["formatted"]) for p in parts)))
-            made = pd.DataFrame(out, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
-            yield pd.concat([batch[["conv_id"]].reset_index(drop=True), made], axis=1)
-
-    parts = chat.format_conversations(turns, tokenizer).groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "formatted", "ids", "loss"))).alias("parts"))
-    return parts.mapInPandas(run, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint")
+            for conv, n, told, loss, chars in zip(batch["conv"].where(batch["conv"].notna(), None), batch["n_turns"], batch["told"], batch["loss"], batch["formatted_chars"]):
+                if sums is None or conv != of:
+                    out += [made()] if sums else []
+                    of, sums, sha = conv, [0, 0, 0], [hashlib.sha256(), hashlib.sha256()]
+                sums = [sums[0] + n, sums[1] + len(loss), sums[2] + chars]
+                sha[0].update(told.encode())
+                sha[1].update(loss.encode())
+            yield pd.DataFrame(out, columns=columns)
+        if sums:
+            yield pd.DataFrame([made()], columns=columns)
+
+    schema = "conv string, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+    columns = [c.split()[0] for c in schema.split(", ")]
+    parts = chat.format_conversations(turns, tokenizer).withColumn("conv", F.col("conv_id").cast("string")).drop("conv_id")
+    parts = parts.mapInPandas(read, "conv string, part bigint, n_turns bigint, told string, loss string, formatted_chars bigint")
+    # A task gets all parts of a conversation one after the other and holds few of them at a time.
+    found = parts.repartition("conv").sortWithinPartitions("conv", "part").mapInPandas(digest, schema)
+    return found.select(F.col("conv").cast("bigint").alias("conv_id"), *columns[1:])
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

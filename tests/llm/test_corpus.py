@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airshed.llm import chat, decontaminate, language, line_dedup, mixing, quality, simhash, suffix_tree, token_store, winnowing
+from airshed.llm import chat, decontaminate, jobs, language, line_dedup, mixing, quality, simhash, suffix_tree, token_store, winnowing
 from tests.llm import brute
 
 #: Made-up syllables of three invented languages.
@@ -227,13 +227,26 @@ def test_chat_formatting_reads_back(spark, tokenizer):
     rows = [(c, i, "user" if i % 2 else "assistant", t) for c in range(3) for i, t in enumerate(odd[c:] + odd[:c])] + [(None, None, None, "x"), (5, 2000, "assistant", "far"), (5, 0, "assistant", "near")]
     df = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").withColumn("part", F.lit("x"))
     form = chat.chat_format(tokenizer)
-    got = {(r["conv_id"], r["part"]): r for r in chat.format_conversations(df, tokenizer).collect()}
+    got = {}
+    for r in sorted(chat.format_conversations(df, tokenizer).collect(), key=lambda r: r["part"]):
+        got.setdefault(r["conv_id"], []).append(r)
     for c in range(3):
         said = [(role, text or "") for key, _, role, text in rows if key == c]
-        row = got[c, 0]
-        assert form.turns(row["formatted"]) == said and row["n_turns"] == len(said)
-        assert form.loss_text(row["ids"], row["loss"]) == "".join(t for role, t in said if role == "assistant")
-    assert {k for k in got if k[0] == 5} == {(5, 0), (5, 1)} and chat.format_conversations(df.where("false"), tokenizer).collect() == []
+        assert [t for r in got[c] for t in form.turns(r["formatted"])] == said and sum(r["n_turns"] for r in got[c]) == len(said)
+        assert "".join(form.loss_text(r["ids"], r["loss"]) for r in got[c]) == "".join(t for role, t in said if role == "assistant")
+    assert [t for r in got[5] for t in form.turns(r["formatted"])] == [("assistant", "near"), ("assistant", "far")] and got.keys() == {0, 1, 2, 5, None}
+    assert chat.format_conversations(df.where("false"), tokenizer).collect() == []
+
+
+def test_long_conversations_come_in_bounded_parts(spark, tokenizer):
+    # Made-up turns: one conversation without numbers, one in which all have the same, and a short one without a key.
+    rows = [(c, turn, "assistant", f"{i:04}") for c, turn in ((1, None), (2**60 + 1, 7)) for i in range(2500)] + [(None, 1, "user", "x")]
+    df = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").repartition(3)
+    assert max(r["n_turns"] for r in chat.format_conversations(df, tokenizer).select("n_turns").collect()) <= chat.PART_TURNS
+    got, loss = by_key(jobs.conversation_digests(df, tokenizer)), "".join(f"{i:04}" for i in range(2500))
+    told = "".join(f"assistant\n{i:04}\n" for i in range(2500))
+    assert got.keys() == {1, 2**60 + 1, None} and got[1] == got[2**60 + 1]
+    assert got[1][:4] == (2500, brute.sha(told), 10_000, brute.sha(loss))
 
 
 def test_benchmark_quotes(spark, docs, texts, items, none):
