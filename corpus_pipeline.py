@@ -27,8 +27,13 @@ def _keep(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without letters."""
+    """Drop documents without a recognisable language: null texts and texts without letters.
+
+    If no document names its language, none can be learned, and all texts with letters stay.
+    """
     model = language.fit_language_model(docs.where(fold("doc_id", 3) != 1))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return _keep(docs, language.identify_languages(docs, model).where(F.col("lang_pred") != language.UNDETERMINED))
 
 
