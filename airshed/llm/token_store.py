@@ -52,11 +52,12 @@ class TextEncoder:
     and between a letter and a mark like the full stop. So the ids of a word do
     not depend on its neighbours. White space before an added token is not split
     like this, so no word begins near a character that begins one. Words are
-    found by a 64-bit hash of their bytes; new ones are encoded and remembered.
-    Any other tokenizer encodes each text whole.
+    found by a 64-bit hash and then compared byte by byte; new ones are encoded
+    and remembered. Any other tokenizer encodes each text whole. With
+    ``plain_marks``, strings of added tokens inside a text are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain_marks: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core already
         with open(path, encoding="utf-8") as f:
             content = f.read()
@@ -65,6 +66,7 @@ class TextEncoder:
         self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not settings.get("normalizer")
         self.by_word &= not any(t["single_word"] or t["lstrip"] or t["rstrip"] or re.search(r"[\s.,;:!?]", t["content"]) for t in added)
         self.tokenizer = Tokenizer.from_str(content)
+        self.tokenizer.encode_special_tokens = plain_marks
         if self.by_word:
             vocabulary = self.tokenizer.get_vocab()
             self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -84,6 +86,8 @@ class TextEncoder:
         """Drop all remembered words."""
         self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.pool, self.used = np.zeros(1 << 16, np.uint32), 0
+        self.spellings, self.widths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.spelled, self.letters = np.zeros(1 << 16, np.uint8), 0
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -97,10 +101,13 @@ class TextEncoder:
                 out += self._by_word(raw[at:end])
             else:
                 end = max(end, at + 1)
-                out += [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts[at:end], add_special_tokens=False)]
+                out += self._whole(texts[at:end])
             at = end
         return out
 
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _by_word(self, raw: list[bytes]) -> list[np.ndarray]:
         text = np.frombuffer(b"".join(raw), np.uint8)
         first = np.cumsum([0, *map(len, raw)])
@@ -126,6 +133,9 @@ class TextEncoder:
             self._learn(text, start[at[new]], end[at[new]], known[new], place[new])
             place = np.searchsorted(self.hashes, known)
         place = place[inverse]
+        same = np.array_equal(self.widths[place], end - start)
+        if not same or not np.array_equal(self.spelled[np.repeat(self.spellings[place] - start, end - start) + np.arange(len(text))], text):
+            return self._whole([x.decode() for x in raw])  # two different words share a hash
         sizes = self.sizes[place]
         total = np.r_[0, np.cumsum(sizes)]
         ids = self.pool[np.repeat(self.starts[place] - total[:-1], sizes) + np.arange(total[-1])]
@@ -155,13 +165,21 @@ class TextEncoder:
             self.pool = np.r_[self.pool, np.zeros_like(self.pool)]
         self.pool[self.used : self.used + len(fresh)] = fresh
         self.used += len(fresh)
-        self.hashes, self.starts, self.sizes = (np.insert(old, place, more) for old, more in ((self.hashes, hashes), (self.starts, starts), (self.sizes, sizes)))
+        widths = end - start
+        letters = np.frombuffer(b"".join(whole[a:b] for a, b in zip(start.tolist(), end.tolist())), np.uint8)
+        spellings = self.letters + np.cumsum(widths) - widths
+        while self.letters + len(letters) > len(self.spelled):
+            self.spelled = np.r_[self.spelled, np.zeros_like(self.spelled)]
+        self.spelled[self.letters : self.letters + len(letters)] = letters
+        self.letters += len(letters)
+        for name, more in {"hashes": hashes, "starts": starts, "sizes": sizes, "spellings": spellings, "widths": widths}.items():
+            setattr(self, name, np.insert(getattr(self, name), place, more))
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, plain_marks: bool = False) -> TextEncoder:
     """One encoder per worker process and tokenizer file."""
-    return TextEncoder(path)
+    return TextEncoder(path, plain_marks)
 
 
 def pack_block(ids: np.ndarray, bits: bool = False) -> list[bytes]:

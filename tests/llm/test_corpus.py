@@ -294,6 +294,24 @@ def test_words_have_the_ids_of_the_whole_text(tokenizer):
     assert [x.tolist() for x in token_store.TextEncoder(tokenizer).encode(texts)] == [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_words_that_share_a_hash_keep_their_own_ids(tokenizer):
+    # Made-up words: in this order of two letters, and with the letters swapped, polynomial hashes modulo 2**64 are equal.
+    order = [i.bit_count() % 2 for i in range(1024)]
+    one, two = ("".join(x[i] for i in order) for x in ("ab", "ba"))
+    whole = Tokenizer.from_file(tokenizer)
+    for texts in ([one, two], [two, one], [f"x {one} {two}"]):
+        encoder = token_store.TextEncoder(tokenizer)
+        for _ in range(2):
+            assert [x.tolist() for x in encoder.encode(texts)] == [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_marks_can_be_ordinary_text(tokenizer):
+    whole = Tokenizer.from_file(tokenizer)
+    whole.encode_special_tokens = True
+    texts = ["a <|endoftext|> b", "<|endoftext|>", " x\n\n<|endoftext|>y"]
+    assert [x.tolist() for x in token_store.TextEncoder(tokenizer, plain_marks=True).encode(texts)] == [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_null_and_repeated_keys(spark, tokenizer, scratch):
     rows = [(None, "ka lo mi"), (1, "ka lo mi"), (1, "ka lo mi"), (2**52 + 1, None)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
