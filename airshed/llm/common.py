@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from airshed.session import checkpoint_root
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return it read back.
 
     Cuts the lineage: work that several later steps need runs once, and a lost
     executor costs only the tasks it was running.
     """
     path = f"{checkpoint_root(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import chat, decontaminate, language, line_dedup, mixing, quality, simhash, suffix_tree, token_store
+from airshed.llm import chat, decontaminate, language, line_dedup, mixing, packing, quality, simhash, suffix_tree, token_store
 from airshed.llm.common import documents, fold
 from airshed.session import checkpoint_root
 
@@ -117,3 +117,9 @@ def encode_and_read_back(docs: DataFrame, order: list[str] | None = None) -> Dat
 def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document in the order of the ids, store the tokens and read them back."""
     return encode_and_read_back(documents(spark, tables_dir))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of at most 1,024 tokens; one row per piece, as read back from the sequences."""
+    pieces = packing.read_pieces(packing.pack_documents(documents(spark, tables_dir), tokenizer_path(), END_ID))
+    return pieces.select(F.col("key").alias("doc_id"), "piece", "start", F.col("length").cast("bigint"), F.crc32("ids").alias("ids_crc32"), "sequence_id", F.col("offset").cast("bigint"))
