@@ -14,17 +14,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import chat, decontaminate, language, line_dedup, mixing, packing, quality, simhash, suffix_tree, token_store
+from airshed.llm import alignment, chat, decontaminate, language, line_dedup, mixing, packing, quality, simhash, suffix_tree, token_store
 from airshed.llm.common import documents, fold
 from airshed.session import checkpoint_root
 
 #: Name of the tokenizer file in the folder that TOKENIZER_DIR names.
 TOKENIZER = "byte_bpe_50k.json"
+#: The sentencepiece model beside it.
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,3 +125,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 1,024 tokens; one row per piece, as read back from the sequences."""
     pieces = packing.read_pieces(packing.pack_documents(documents(spark, tables_dir), tokenizer_path(), END_ID))
     return pieces.select(F.col("key").alias("doc_id"), "piece", "start", F.col("length").cast("bigint"), F.crc32("ids").alias("ids_crc32"), "sequence_id", F.col("offset").cast("bigint"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document, and how usual its pairs of tokens are."""
+    return alignment.align_tokenizers(documents(spark, tables_dir), tokenizer_path(), tokenizer_path(name=PIECE_MODEL))
