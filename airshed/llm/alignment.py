@@ -15,6 +15,8 @@ these counts over the corpus and gives every text the figures of its own pairs.
 from __future__ import annotations
 
 import hashlib
+import itertools
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,13 +24,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import sentencepiece
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.common import stored
-from airshed.llm.token_store import TextEncoder, text_encoder
+from airshed.llm.token_store import REMEMBERED_WORDS, TextEncoder, text_encoder
 
 #: Texts that are aligned together, and the size at which no more are added.
 BATCH_TEXTS, BATCH_CHARS = 512, 1 << 19
@@ -46,17 +49,53 @@ def byte_level_spelling(encoder: TextEncoder) -> pa.Array:
     return pa.array([words.get(i, b"") for i in range(max(words) + 1)], pa.binary())
 
 
-@lru_cache(maxsize=2)
-def piece_model(path: str):
-    """A sentencepiece model and the bytes of its ids: U+2581 is a space, ``<0xHH>`` one byte."""
-    import sentencepiece
+class PieceEncoder:
+    """Encodes texts with a sentencepiece model, each distinct word once.
+
+    If no piece of the vocabulary goes from a letter on to a space, nothing is
+    merged across that border, so a text may be cut before the spaces between
+    words. Any other model encodes whole texts.
+    """
 
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    spelled = [
-        bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
-        for i in range(model.get_piece_size())
-    ]
-    return model, pa.array(spelled, pa.binary())
+    #: Spaces (which U+2581 stands for) and the word behind them; the last word also has the spaces that end the text.
+    WORD = re.compile(r"[ ▁]*[^ ▁]+(?:[ ▁]+\Z)?|[ ▁]+\Z")
+
+    def __init__(self, path: str):
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        #: The bytes of each id: U+2581 is a space, ``<0xHH>`` one byte.
+        self.spelling = pa.array([bytes([int(n[3:5], 16)]) if self.model.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)], pa.binary())
+        probe = "".join(n for i in self.model.encode(" a  b  ") for n in [names[i]])
+        self.by_word = probe == "▁▁a▁▁b▁▁" and not any("▁" in n.lstrip("▁") for n in names)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.starts, self.pool = np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def encode(self, texts: list[str]) -> list:
+        """The ids of each text; the model puts a space before it."""
+        if not self.by_word:
+            return self.model.encode(texts, num_threads=1)
+        if len(self.known) > REMEMBERED_WORDS:
+            self.forget()
+        words = [self.WORD.findall(f" {t}") if t else [] for t in texts]
+        new = [w for w in dict.fromkeys(itertools.chain.from_iterable(words)) if w not in self.known]
+        found = self.model.encode([w[1:] for w in new], num_threads=1) if new else []
+        self.known |= {w: len(self.known) + i for i, w in enumerate(new)}
+        self.pool = np.r_[self.pool, np.fromiter(itertools.chain.from_iterable(found), np.int32)]
+        self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))]
+        number = np.fromiter(map(self.known.__getitem__, itertools.chain.from_iterable(words)), np.int64)
+        sizes = np.diff(self.starts)[number]
+        total = np.r_[0, np.cumsum(sizes)]
+        ids = self.pool[np.repeat(self.starts[number] - total[:-1], sizes) + np.arange(total[-1])]
+        return np.split(ids, total[np.cumsum([len(w) for w in words])][:-1])
+
+
+@lru_cache(maxsize=2)
+def piece_encoder(path: str) -> PieceEncoder:
+    """One encoder per worker process and model file."""
+    return PieceEncoder(path)
 
 
 def _tokens(ids: list, spelling: pa.Array, want: list[bytes]) -> tuple[pa.Array, pa.Array, pa.Array, np.ndarray]:
@@ -111,7 +150,7 @@ def _encode(docs: DataFrame, a_path: str, b_path: str, key: str, block_links: in
     """Rows with ``links`` are texts; the others are the pairs of a block of texts, with their number of links ``n``."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], list[pd.DataFrame], list[np.ndarray]]]:
-        encoder, (model, b_spelling) = text_encoder(a_path, plain_marks=True), piece_model(b_path)
+        encoder, pieces = text_encoder(a_path, plain_marks=True), piece_encoder(b_path)
         a_spelling = byte_level_spelling(encoder)
         keys, rows, links, size = [], [], [], 0
         for batch in batches:
@@ -123,7 +162,7 @@ def _encode(docs: DataFrame, a_path: str, b_path: str, key: str, block_links: in
                     end, chars = end + 1, chars + len(texts[end])
                 some = texts[begin:end]
                 spaced = [f" {t}" if t else "" for t in some]
-                found, text, pair = align(encoder.encode(spaced), model.encode(some, num_threads=1), a_spelling, b_spelling, [t.encode() for t in spaced])
+                found, text, pair = align(encoder.encode(spaced), pieces.encode(some), a_spelling, pieces.spelling, [t.encode() for t in spaced])
                 found["groups_sha256"] = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in found.pop("groups")]
                 keys.append(batch.column(0).slice(begin, end - begin))
                 rows.append(found)
@@ -134,7 +173,8 @@ def _encode(docs: DataFrame, a_path: str, b_path: str, key: str, block_links: in
                     keys, rows, links, size = [], [], [], 0
         if rows:
             yield keys, rows, links
-        encoder.forget()
+        encoder.forget()  # the workers live on, and their next tasks may need the memory
+        pieces.forget()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1)

@@ -69,3 +69,15 @@ def test_alignment_equals_its_definition(spark, block):
     assert run(df.where("false")) == []
     odd = df.limit(0).unionByName(spark.createDataFrame([(None, "a b", "", ""), (1, "a b", "", ""), (1, "a b", "", "")], df.schema))
     assert sorted((r["doc_id"] is None, r["n_best"]) for r in run(odd)) == [(False, 2), (False, 2), (True, 2)]
+
+
+def test_words_have_the_pieces_of_the_whole_text():
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), random.Random(5)
+    # Made-up texts of white space, marks and letters that the model lacks.
+    pieces = [" ", "  ", "   ", "\n", "\n\n", "\t", "foo", "Bar", ".", "'s", "é", "日", "12", "▁", "<s>", "<0x0A>", "\x00", "🙂", "the "]
+    texts = ["", " ", "  ", *("".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(20_000))]
+    encoder, whole = alignment.PieceEncoder(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    assert encoder.by_word
+    assert [list(x) for at in range(0, len(texts), 1000) for x in encoder.encode(texts[at : at + 1000])] == whole.encode(texts)
