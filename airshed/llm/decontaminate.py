@@ -2,9 +2,10 @@
 
 The index stores, for every benchmark word, where it stands in the corpus: one
 posting per document and position. Looking up a passage starts from its rarest
-word. Each posting of that word fixes where the passage would have to begin; the
-lists of the other words, shifted by their place in the passage, then confirm or
-refute each of their positions. Everything runs as joins and aggregates.
+words. Each of their postings says where the passage would have to begin. Where
+enough of them agree, the postings of all other words of that document confirm or
+refute the match. So only the short lists of rare words are shuffled. Everything
+runs as joins and aggregates.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from airshed.llm.common import stored
 WINDOW = 13
 #: Words that a near quotation may have more or fewer than the passage, up to any place in it.
 SLACK = 3
+#: Rare words that must agree on a place before the other words are looked up there.
+AGREEING = 3
 #: Everything in ASCII but digits and letters separates words.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -38,7 +41,7 @@ def lower_ascii(word: Column) -> Column:
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """``postings`` (row, pos, term), ``documents`` (row, key, n_words) and ``passages`` (item, item_id, at, term, n_words)."""
+    """``postings`` (row, pos, term), ``documents`` (row, key, n_words) and ``passages`` (item, item_id, at, term, n_words, and ``n``: the term's postings)."""
 
     key: str
     postings: DataFrame
@@ -63,44 +66,44 @@ def build_index(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_key
     spread = spread.withColumn("word", lower_ascii(F.col("word")))
     found = spread.join(vocabulary, "word").select("row", "pos", "term", F.when(F.col("word") == "", F.col(key)).alias(key), (F.col("word") == "").alias("end"))
     found = stored(found, "postings")
+    postings = found.where(~F.col("end")).select("row", "pos", "term")
+    passages = at.join(terms, "word").join(postings.groupBy("term").agg(F.count("*").alias("n")), "term", "left")
     return PassageIndex(
-        key, found.where(~F.col("end")).select("row", "pos", "term"),
-        found.where("end").select("row", key, F.col("pos").cast("bigint").alias("n_words")),
-        stored(at.join(terms, "word").select("item", "item_id", "at", "term", "n_words"), "passages"),
+        key, postings, found.where("end").select("row", key, F.col("pos").cast("bigint").alias("n_words")),
+        stored(passages.select("item", "item_id", "at", "term", "n_words", F.coalesce("n", F.lit(0)).alias("n")), "passages"),
     )
 
 
-def _with_frequency(index: PassageIndex) -> DataFrame:
-    """The passages' words and how often (``n``) each stands in the corpus."""
-    frequency = index.postings.groupBy("term").agg(F.count("*").alias("n"))
-    return index.passages.join(frequency, "term", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+def _small(words: DataFrame) -> DataFrame:
+    """Words of passages, to be sent to all executors if there are few."""
+    return F.broadcast(words) if words.count() <= BROADCAST_WORDS else words
 
 
-def _alignments(index: PassageIndex, window: int) -> DataFrame:
-    """Confirmed words: passage position ``at`` of ``item`` stands at ``pos`` in ``row``; ``shift`` is pos - at.
+def _at_starts(index: PassageIndex, starts: DataFrame) -> DataFrame:
+    """The postings of the rows in ``starts`` (row, item, shift).
 
-    Only alignments are tried that put the rarest word of some window in place.
-    A window with a word that the corpus lacks has no occurrence.
+    Matches are few beside the corpus. Written, their size is known, and Spark
+    sends them to the postings as long as they are small.
     """
-    passages = _with_frequency(index)
-    word = F.struct("n", "at", "term")
-    ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, window - 1)
-    rarest = passages.withColumn("rarest", F.min(word).over(ahead)).where(F.expr(f"at = 0 or at + {window} <= n_words"))
-    rarest = rarest.where("rarest.n > 0").select("item", "rarest.at", "rarest.term").distinct()
-    if index.passages.count() <= BROADCAST_WORDS:
-        rarest = F.broadcast(rarest)
-    starts = index.postings.join(rarest, "term").select("row", "item", (F.col("pos") - F.col("at")).alias("shift")).distinct()
-    expected = starts.join(passages.select("item", "at", "term", "n_words"), "item").withColumn("pos", F.col("shift") + F.col("at"))
-    return expected.join(index.postings, ["row", "pos", "term"]).select("row", "item", "shift", "at", "pos", "n_words")
+    return index.postings.join(stored(starts, "starts"), "row")
 
 
 def phrase_matches(index: PassageIndex, window: int = WINDOW) -> DataFrame:
     """Every word (``row``, ``pos``) that lies in an occurrence of ``window`` consecutive words of an ``item``.
 
-    An item with fewer words counts as one window.
+    An item with fewer words counts as one window. An occurrence has the rarest
+    words of its window in place, all shifted alike; a window with a word that
+    the corpus lacks has none.
     """
+    ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, window - 1)
+    rarest = index.passages.withColumn("rarest", F.slice(F.sort_array(F.collect_list(F.struct("n", "at", "term")).over(ahead)), 1, AGREEING))
+    rarest = rarest.where(F.expr(f"at = 0 or at + {window} <= n_words")).where(F.col("rarest")[0]["n"] > 0)
+    rarest = stored(rarest.select("item", F.size("rarest").alias("least"), F.explode("rarest").alias("r")).select("item", "least", "r.at", "r.term").distinct(), "rarest")
     line = ["row", "item", "shift"]
-    found = _alignments(index, window)
+    starts = index.postings.join(_small(rarest), "term").groupBy("row", "item", (F.col("pos") - F.col("at")).alias("shift"))
+    starts = starts.agg(F.count("*").alias("found"), F.min("least").alias("least")).where("found >= least").select(line)
+    found = _at_starts(index, starts).withColumn("at", F.col("pos") - F.col("shift"))
+    found = found.join(_small(index.passages.select("item", "at", "term", "n_words")), ["item", "at", "term"])
     found = found.withColumn("run", F.col("at") - F.row_number().over(Window.partitionBy(*line).orderBy("at")))
     found = found.withColumn("length", F.count("*").over(Window.partitionBy(*line, "run")))
     return found.where(F.col("length") >= F.least("n_words", F.lit(window))).select("row", "item", "pos")
@@ -110,21 +113,24 @@ def proximity_matches(index: PassageIndex, share: float = 0.8) -> DataFrame:
     """Near quotations: ``row``, ``item``, ``first`` and ``last`` position and the ``share`` of the item's words that stand there.
 
     Words may be changed, and up to ``SLACK`` words put in or left out. Of the
-    item's rarest words, one more is looked up than may be missing, so at least
-    one is in every near quotation. The other words count if they stand at most
-    ``SLACK`` places from where that one puts them. A row has its best match of
-    each item.
+    item's rarest words, ``AGREEING`` more are looked up than may be missing, so
+    that many are in every near quotation, shifted by about the same. The other
+    words count if they stand at most ``SLACK`` places from where one of these
+    puts them. A row has its best match of each item.
     """
-    passages = _with_frequency(index)
     missing = F.floor(F.col("n_words") * (1 - share) + 1e-9)
     rank = F.row_number().over(Window.partitionBy("item").orderBy("n", "at"))
-    anchors = passages.withColumn("rank", rank).where(F.col("rank") <= missing + 1).select("item", "at", "term")
-    starts = index.postings.join(anchors, "term").select("row", "item", (F.col("pos") - F.col("at")).alias("shift")).distinct()
-    expected = starts.join(index.passages.select("item", "at", "term", "n_words"), "item").withColumn("due", F.col("shift") + F.col("at"))
-    # A stretch of positions is twice as long as the slack or longer, so a word is looked for in two at most.
-    stretch = lambda pos: F.floor(pos / (2 * SLACK + 1))
-    expected = expected.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch(F.col("due") - SLACK), stretch(F.col("due") + SLACK)))))
-    found = expected.join(index.postings.withColumn("stretch", stretch(F.col("pos"))), ["row", "term", "stretch"]).where(F.abs(F.col("pos") - F.col("due")) <= SLACK)
+    anchors = index.passages.withColumn("rank", rank).where(F.col("rank") <= missing + AGREEING)
+    anchors = stored(anchors.select("item", "at", "term", (F.col("rank") <= missing + 1).alias("first"), F.least(F.lit(AGREEING), F.col("n_words") - missing).alias("least")), "anchors")
+    shift = F.col("pos") - F.col("at")
+    # Shifts that differ by at most twice the slack lie together in one of the stretches, each of which overlaps the next.
+    width = 2 * SLACK + 1
+    stretch = F.floor(shift / width)
+    starts = index.postings.join(_small(anchors), "term").select("row", "item", "at", "least", F.when(F.col("first"), shift).alias("shift"), F.explode(F.array(stretch - 1, stretch)).alias("stretch"))
+    starts = starts.groupBy("row", "item", "stretch").agg(F.collect_set("at").alias("at"), F.collect_set("shift").alias("shift"), F.min("least").alias("least"))
+    starts = starts.where(F.size("at") >= F.col("least")).select("row", "item", F.explode("shift").alias("shift")).distinct()
+    due = F.col("shift") + F.col("at")
+    found = _at_starts(index, starts).join(_small(index.passages.select("item", "at", "term", "n_words")), ["item", "term"]).where(F.abs(F.col("pos") - due) <= SLACK)
     found = found.groupBy("row", "item", "shift", "n_words", "at").agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
     found = found.groupBy("row", "item", "shift", "n_words").agg(F.count("*").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
     found = found.where(F.col("n") >= F.col("n_words") - missing).groupBy("row", "item").agg(F.max(F.struct((F.col("n") / F.col("n_words")).alias("share"), "first", "last")).alias("best"))
