@@ -91,17 +91,19 @@ def fingerprint(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 def compare_texts(pairs: DataFrame, keep: list[str], text: str, others: list[str]) -> DataFrame:
     """Fingerprint the column ``text`` and each column of ``others``, and say how alike they are.
 
-    Returns the columns ``keep``, ``<column>_fingerprint`` for each text column
-    and ``<column>_likeness`` for each of ``others``. Null texts count as empty.
+    Returns the columns ``keep``, ``<column>_fingerprint`` and
+    ``<column>_positions`` (where the hashed runs start) for each text column, and
+    ``<column>_likeness`` for each of ``others``. Null texts count as empty.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = {c: [winnow(t)[0] for t in batch[c]] for c in [text, *others]}
-            out = {f"{c}_fingerprint": [as_text(h) for h in kept] for c, kept in found.items()}
-            out |= {f"{c}_likeness": [likeness(a, b) for a, b in zip(found[text], found[c])] for c in others}
+            found = {c: [winnow(t) for t in batch[c]] for c in [text, *others]}
+            out = {f"{c}_fingerprint": [as_text(h) for h, _ in kept] for c, kept in found.items()}
+            out |= {f"{c}_positions": [p for _, p in kept] for c, kept in found.items()}
+            out |= {f"{c}_likeness": [likeness(a, b) for (a, _), (b, _) in zip(found[text], found[c])] for c in others}
             yield pd.concat([batch[keep].reset_index(drop=True), pd.DataFrame(out)], axis=1)
 
     schema = [f"{c} {pairs.schema[c].dataType.simpleString()}" for c in keep]
-    schema += [f"{c}_fingerprint string" for c in [text, *others]] + [f"{c}_likeness double" for c in others]
+    schema += [f"{c}_{kind}" for kind in ("fingerprint string", "positions array<int>") for c in [text, *others]] + [f"{c}_likeness double" for c in others]
     return pairs.select(*keep, text, *others).mapInPandas(run, ", ".join(schema))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airshed.llm import chat, decontaminate, jobs, language, line_dedup, mixing, quality, simhash, suffix_tree, token_store, winnowing
+from airshed.llm.neighbours import with_next
 from tests.llm import brute
 
 #: Made-up syllables of three invented languages.
@@ -161,6 +162,23 @@ def test_winnowing_keeps_its_guarantee(docs, texts, none):
     assert winnowing.likeness(*(winnowing.winnow(texts[k])[0] for k in (66, 67))) > 0.5 and winnowing.fingerprint(none).collect() == []
 
 
+def test_next_row_equals_that_of_a_sorted_list(spark):
+    rng = random.Random(12)
+    for keys in (rng.sample(range(-1000, 10**6), 300), [7] * 40 + [None] * 3 + list(range(60)), [5], []):
+        rows = [(k, str(i)) for i, k in enumerate(keys)]
+        order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]), reverse=True)
+        want = [(*a, b[1]) for a, b in zip(order, order[1:] + order[:1])]
+        found = with_next(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3), "text").collect()
+        assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
+
+
+def test_compared_texts_have_likeness_and_positions(spark):
+    a = "a made-up text that is long enough for some windows of hashes, " * 2
+    row = winnowing.compare_texts(spark.createDataFrame([(1, a, a, None)], "id int, text string, same string, none string"), ["id"], "text", ["same", "none"]).first()
+    assert (row["same_likeness"], row["none_likeness"], row["none_fingerprint"], row["none_positions"]) == (1.0, 0.0, "", [])
+    assert row["text_fingerprint"] == winnowing.as_text(winnowing.winnow(a)[0]) and row["text_positions"] == winnowing.winnow(a)[1].tolist()
+
+
 def test_near_duplicates(docs, texts, none, monkeypatch):
     prints = {k: brute.simhash(t) for k, t in texts.items()}
     want = {k: (f"{prints[k]:016x}", c) for k, c in brute.components(prints).items()}
