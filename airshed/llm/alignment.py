@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.common import stored
-from airshed.llm.token_store import REMEMBERED_WORDS, TextEncoder, text_encoder
+from airshed.llm.token_store import REMEMBERED_WORDS, text_encoder
 
 #: Texts that are aligned together, and the size at which no more are added.
 BATCH_TEXTS, BATCH_CHARS = 512, 1 << 19
@@ -39,16 +39,6 @@ BATCH_TEXTS, BATCH_CHARS = 512, 1 << 19
 BLOCK_LINKS = 4_000_000
 
 
-def byte_level_spelling(encoder: TextEncoder) -> pa.Array:
-    """The bytes of each id of a byte-level vocabulary, which writes every byte as one visible character."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    byte_of = {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(0x100) if b not in shown)}
-    marks = {i: t.content for i, t in encoder.tokenizer.get_added_tokens_decoder().items()}
-    words = {i: bytes(byte_of[c] for c in t) for t, i in encoder.tokenizer.get_vocab(with_added_tokens=False).items() if i not in marks}
-    words |= {i: t.encode() for i, t in marks.items()}
-    return pa.array([words.get(i, b"") for i in range(max(words) + 1)], pa.binary())
-
-
 class PieceEncoder:
     """Encodes texts with a sentencepiece model, each distinct word once.
 
@@ -151,7 +141,7 @@ def _encode(docs: DataFrame, a_path: str, b_path: str, key: str, block_links: in
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], list[pd.DataFrame], list[np.ndarray]]]:
         encoder, pieces = text_encoder(a_path, plain_marks=True), piece_encoder(b_path)
-        a_spelling = byte_level_spelling(encoder)
+        a_spelling = pa.array(encoder.spelling(), pa.binary())
         keys, rows, links, size = [], [], [], 0
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]

@@ -27,7 +27,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 BLOCK_IDS = 65_536
 SEGMENT_IDS = 4 * BLOCK_IDS
@@ -55,18 +55,21 @@ class TextEncoder:
     found by a 64-bit hash and then compared byte by byte; new ones are encoded
     and remembered. Any other tokenizer encodes each text whole. With
     ``plain_marks``, strings of added tokens inside a text are ordinary text.
+    ``marks`` are further strings that become a token each.
     """
 
-    def __init__(self, path: str, plain_marks: bool = False):
+    def __init__(self, path: str, plain_marks: bool = False, marks: tuple[str, ...] = ()):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core already
         with open(path, encoding="utf-8") as f:
             content = f.read()
         settings = json.loads(content)
         split, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens") or []
+        added = [*added, *({"content": m, "single_word": False, "lstrip": False, "rstrip": False} for m in marks)]
         self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not settings.get("normalizer")
         self.by_word &= not any(t["single_word"] or t["lstrip"] or t["rstrip"] or re.search(r"[\s.,;:!?]", t["content"]) for t in added)
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = plain_marks
+        self.tokenizer.add_special_tokens([AddedToken(m, normalized=False) for m in marks])
         if self.by_word:
             vocabulary = self.tokenizer.get_vocab()
             self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -89,6 +92,14 @@ class TextEncoder:
         self.spellings, self.widths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.spelled, self.letters = np.zeros(1 << 16, np.uint8), 0
 
+    def spelling(self) -> list[bytes]:
+        """The bytes of each id of a byte-level vocabulary, which writes every byte as one visible character."""
+        shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        byte_of = {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(0x100) if b not in shown)}
+        words = {i: t.content.encode() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        words |= {i: bytes(byte_of[c] for c in t) for t, i in self.tokenizer.get_vocab().items() if i not in words}
+        return [words.get(i, b"") for i in range(max(words) + 1)]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         raw = [t.encode() for t in texts]
