@@ -1,7 +1,7 @@
 """Upserting readings into a latest-readings table keyed by (city, observed_at).
 
 The table is partitioned by observation month. A merge rewrites only the
-months its batch touches: the stored rows of those months and the batch are
+months that its batch changes: the stored rows of those months and the batch are
 reduced to one row per key, written as a new versioned folder, and each
 touched partition is then pointed at its new files. Untouched months are
 never read or rewritten, and old files are never overwritten, so a reader
@@ -46,6 +46,17 @@ def _earlier_copies(spark: SparkSession, folder: str, schema: StructType) -> Dat
         return spark.createDataFrame([], schema)
 
 
+def _changed_months(incoming: DataFrame, stored: DataFrame, key: list[str], order: list[str]) -> list[str]:
+    """The months in which ``incoming`` has a new key, or a row that wins over the stored one."""
+    rest = [c for c in incoming.columns if c not in key]
+    packed = F.struct(*order, *[c for c in rest if c not in order])
+    on = [F.col(f"i.{c}").eqNullSafe(F.col(f"s.{c}")) for c in key]
+    old = stored.select(*key, packed.alias("row"))
+    both = incoming.select(*key, PARTITION_COLUMN, packed.alias("row")).alias("i").join(old.alias("s"), on, "left")
+    changed = both.where(F.col("s.row").isNull() | (F.col("i.row") > F.col("s.row")))
+    return sorted(r[0] for r in changed.select(PARTITION_COLUMN).distinct().collect())
+
+
 def merge_latest(
     spark: SparkSession,
     updates: DataFrame,
@@ -79,7 +90,10 @@ def merge_latest(
         version = f"{table_location(root, table)}/{new_version()}"
         if table_exists(spark, table):
             stored = spark.table(table).where(F.col(PARTITION_COLUMN).isin(months)).select(*cols, PARTITION_COLUMN)
-            merged = latest_per_key(stored.unionByName(incoming), list(key), list(order))
+            months = _changed_months(incoming, stored, list(key), list(order))
+            if not months:
+                return []
+            merged = latest_per_key(stored.unionByName(incoming).where(F.col(PARTITION_COLUMN).isin(months)), list(key), list(order))
         else:
             merged = incoming
         merged.select(*cols, PARTITION_COLUMN).write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(version)

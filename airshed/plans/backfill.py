@@ -58,44 +58,47 @@ def history_frame(spark: SparkSession, tables_dir: str, start: str = DEFAULT_STA
     )
 
 
-def export_history_copies(spark: SparkSession, hist: DataFrame, database: str, root: str) -> str:
-    """Replace the Parquet copy (ordered by city, then time) and the CSV copy of the history.
+def export_history_copies(spark: SparkSession, hist: DataFrame, database: str, root: str, table: str = "history") -> str:
+    """Replace the Parquet copy and the CSV copy of a history, both ordered by city, then time.
 
-    Both are written as new versions and published as the ``history`` and
-    ``history_csv`` tables only after the write succeeded, so a failed export
+    Both are written as new versions and published as ``table`` and
+    ``<table>_csv`` only after the write succeeded, so a failed export
     leaves the previous copies readable, and so does a history without rows,
     which raises ``ValueError``. Returns the Parquet copy's table name.
     """
     order = ["city", "observed_at"]
-    name = f"{database}.history"
+    name = f"{database}.{table}"
     publish_table(spark, hist, name, root, sort_by=order, allow_empty=False)
     published = spark.table(name)
     publish_table(
         spark,
         published,
-        f"{database}.history_csv",
+        f"{name}_csv",
         root,
         fmt="csv",
         options=CSV_OPTIONS,
+        sort_by=order,
     )
     return name
 
 
-def build_history(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    """Backfill job: build the history, fail when no city is usable, export both copies,
-    publish its profile (``history_profile``) and rows per city
-    (``history_rows_per_city``), and return the published history."""
-    hist = history_frame(spark, tables_dir, start, end)
+def publish_history(spark: SparkSession, hist: DataFrame, tables_dir: str, table: str) -> DataFrame:
+    """Export both copies of a history with its profile (``<table>_profile``) and rows per city (``<table>_rows_per_city``)."""
     database, root = _database(spark, tables_dir)
-    name = export_history_copies(spark, hist, database, root)
+    name = export_history_copies(spark, hist, database, root, table)
     published = spark.table(name)
-    publish_table(spark, history.history_profile(published), f"{database}.history_profile", root)
-    publish_table(spark, history.rows_per_city(published), f"{database}.history_rows_per_city", root)
-    profile = spark.table(f"{database}.history_profile").first()
-    log.info("history profile: %s", profile.asDict() if profile else None)
+    publish_table(spark, history.history_profile(published), f"{name}_profile", root)
+    publish_table(spark, history.rows_per_city(published), f"{name}_rows_per_city", root)
+    profile = spark.table(f"{name}_profile").first()
+    log.info("%s profile: %s", table, profile.asDict() if profile else None)
     return published
 
 
+def build_history(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Backfill job: build the history, fail when no city is usable, publish it as ``history`` and return it."""
+    return publish_history(spark, history_frame(spark, tables_dir, start, end), tables_dir, "history")
+
+
 def backfill_exposure(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """From stored hourly responses straight to population exposure per city, as one plan."""
     hist = history_frame(spark, tables_dir, start, end)
@@ -105,8 +108,8 @@ def backfill_exposure(spark: SparkSession, tables_dir: str, start: str = DEFAULT
 def extend_history(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Add the hours of a new backfill that the stored history lacks; stored rows stay as they are.
 
-    The extended history replaces the published one. A backfill without any
-    usable city publishes nothing.
+    The result is published as ``extended_history``, with its copies and profile. A
+    backfill without any usable city publishes nothing.
     """
     pin_utc(spark)
     stored = tables.history_table(spark, tables_dir)
@@ -115,11 +118,8 @@ def extend_history(spark: SparkSession, tables_dir: str, start: str = DEFAULT_ST
         log.error("the backfill has no usable city; the history stays as it is")
         return stored
     key = ["city", "observed_at"]
-    database, root = _database(spark, tables_dir)
-    name = f"{database}.history"
     extended = stored.unionByName(new.join(stored.select(*key), key, "left_anti"))
-    publish_table(spark, extended, name, root, sort_by=key, allow_empty=False)
-    return spark.table(name)
+    return publish_history(spark, extended, tables_dir, "extended_history")
 
 
 def pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def export_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the history as sorted Parquet and CSV copies; return its rows with their positions."""
     pin_utc(spark)
     database, root = _database(spark, tables_dir)
-    name = export_history_copies(spark, tables.history_table(spark, tables_dir), database, root)
+    name = export_history_copies(spark, tables.history_table(spark, tables_dir), database, root, "exported_history")
     published = spark.table(name)
     ranked = with_positions(published, [F.col("city").asc_nulls_last(), F.col("observed_at").asc_nulls_last()])
     return ranked.select(*schemas.HISTORY_COLUMNS, F.col("position").cast("bigint"))

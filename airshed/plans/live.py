@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from airshed import schemas
 from airshed.functions.expressions import AQI_LABELS
 from airshed.operators import cleaning, marts, quality
 from airshed.operators.merge import merge_latest
+from airshed.operators.stations import merge_effects
 from airshed.session import pin_utc, source_tag, workspace
 from airshed.sources import tables
 from airshed.sources.catalog import (
@@ -35,6 +38,8 @@ RAW_TABLE = "raw_weather_readings"
 BUILT_FROM_PROPERTY = "airshed.built_from"
 # Property on the same mart: a digest of the city table's rows.
 CITIES_PROPERTY = "airshed.cities"
+# Property of the database: whether the last refresh passed its checks.
+OUTCOME_PROPERTY = "airshed.refresh"
 MODEL_NAMES = ["stg_cities", "stg_weather", "fct_weather_readings", "agg_weather_by_city", "agg_air_quality_by_country"]
 
 
@@ -233,7 +238,7 @@ def outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def poll_landing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landing records from stored live responses; each poll is landed as one NDJSON file.
+    """Landing records from stored live responses; each poll not yet landed is landed as one NDJSON file.
 
     Returns the records. Polls whose calls all failed land nothing; their
     count is reported in the ``airshed`` log.
@@ -243,13 +248,41 @@ def poll_landing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = assemble_landing_records(tables.stations_table(spark, tables_dir), decode_current_payloads(responses))
     # The files, the count of empty polls and the caller all read the records; the bodies are parsed once.
     records = records.checkpoint()
-    lay = layout(spark, tables_dir)
-    landing_dir = f"{lay.landing}/{_run_id()}"
-    land_polls(records, landing_dir)
+    land_new_polls(records, layout(spark, tables_dir).landing)
     _report_empty_polls(responses, records)
     return records
 
 
+def land_new_polls(records: DataFrame, landing_dir: str) -> None:
+    """Land the polls that the folder lacks; a poll is known by the ``ingested_at`` of its records."""
+    try:
+        landed = records.sparkSession.read.schema("ingested_at string").option("recursiveFileLookup", "true").json(landing_dir)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        records = records.join(landed.distinct(), "ingested_at", "left_anti").select(records.columns)
+    if not records.isEmpty():
+        land_polls(records, landing_dir)
+
+
+def refresh_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole live path: from stored API responses to the air quality of each country.
+
+    Lands new polls as files, ingests these as a stream, reloads the raw table,
+    publishes the models and runs the checks. A second run finds nothing new.
+    """
+    pin_utc(spark)
+    tag = source_tag(tables_dir)
+    lay = LiveLayout(root=workspace(spark, "responses", tag), database=f"airshed_responses_{tag}")
+    ensure_database(spark, lay.database, f"{lay.tables}/_database")
+    decoded = decode_current_payloads(tables.current_responses_table(spark, tables_dir))
+    land_new_polls(assemble_landing_records(tables.stations_table(spark, tables_dir), decoded).checkpoint(), lay.landing)
+    report = refresh_marts(spark, lay.landing, tables.city_reference_table(spark, tables_dir), lay, fail=False)
+    log.info("checks after the refresh: %d of %d passed", report.where("passed").count(), report.count())
+    return spark.table(lay.name("agg_air_quality_by_country"))
+
+
 def _report_empty_polls(responses: DataFrame, records: DataFrame) -> None:
     polls = responses.select(F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("ingested_at")).distinct()
     empty = polls.join(records.select("ingested_at").distinct(), "ingested_at", "left_anti").count()
@@ -257,29 +290,28 @@ def _report_empty_polls(responses: DataFrame, records: DataFrame) -> None:
         log.error("%d poll(s) produced no landing records and wrote nothing", empty)
 
 
-def _run_id() -> str:
-    from airshed.session import new_version
-
-    return new_version()
-
-
 # ---------------------------------------------------------------- incremental ingest and tables
 
 
-def landing_table_source(tables_dir: str) -> tuple[str, str | None]:
-    """Where to stream the landing table from: (folder, file-name filter).
+def table_stream_source(tables_dir: str, table: str) -> tuple[str, str | None]:
+    """Where to stream an input table from: (folder, file-name filter).
 
-    A landing table is normally a folder of Parquet parts, streamed as it is.
-    A table stored as one local file is streamed from its folder, restricted
-    to that file name, because the file stream source only accepts folders.
+    A table is normally a folder of Parquet parts, streamed as it is. A table
+    stored as one local file is streamed from its folder, restricted to that
+    file name, because the file stream source only accepts folders.
     """
-    path = tables.table_path(tables_dir, "landing_records")
+    path = tables.table_path(tables_dir, table)
     local = path[len("file:"):] if path.startswith("file:") else (path if "://" not in path else None)
     if local is not None and os.path.isfile(local):
         return tables_dir.rstrip("/"), os.path.basename(local)
     return path, None
 
 
+def landing_table_source(tables_dir: str) -> tuple[str, str | None]:
+    """Where to stream the landing table from: (folder, file-name filter)."""
+    return table_stream_source(tables_dir, "landing_records")
+
+
 def _landing_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder, name = landing_table_source(tables_dir)
     return landing_stream(spark, folder, fmt="parquet", file_name=name)
@@ -425,7 +457,8 @@ def refresh_marts(
     Stops at the first failing step. By default the checks run after
     publishing and any failure raises ``QualityCheckFailed``; with ``gate`` the
     checks run first and a failure leaves the published tables unchanged.
-    ``fail=False`` returns the report instead of raising. A rerun without new
+    ``fail=False`` returns the report instead of raising. Either way a failure is
+    logged, and ``refresh_outcome`` tells it from then on. A rerun without new
     files and with the same cities leaves every table as it was.
     """
     pin_utc(spark)
@@ -445,16 +478,33 @@ def refresh_marts(
         try:
             report = publish_models(spark, lay, cities, gate=gate)
         except quality.QualityCheckFailed as failed:
+            _record_outcome(spark, lay, failed.report_rows)
             if fail:
                 raise
             return spark.createDataFrame(failed.report_rows)
     rows = report.collect()  # seventeen rows
-    bad = [(r["model"], r["column_name"], r["check"], r["failures"]) for r in rows if not r["passed"]]
+    bad = _record_outcome(spark, lay, rows)
     if bad and fail:
         raise quality.QualityCheckFailed(bad, rows)
     return spark.createDataFrame(rows, report.schema)
 
 
+def _record_outcome(spark: SparkSession, lay: LiveLayout, rows: list) -> list[tuple]:
+    """Log the failed checks and keep the run's outcome as a property of the database; returns the failed checks."""
+    bad = [(r["model"], r["column_name"], r["check"], r["failures"]) for r in rows if not r["passed"]]
+    for model, column, check, failures in bad:
+        log.error("refresh failed: %s.%s %s: %d", model, column, check, failures)
+    spark.sql(f"ALTER DATABASE {lay.database} SET DBPROPERTIES ('{OUTCOME_PROPERTY}' = '{'failed' if bad else 'passed'}')")
+    return bad
+
+
+def refresh_outcome(spark: SparkSession, lay: LiveLayout) -> str | None:
+    """``passed`` or ``failed``, as the last refresh ended; None before the first one. For schedulers, which see no rows."""
+    rows = spark.sql(f"DESCRIBE DATABASE EXTENDED {lay.database}").where("info_name = 'Properties'").collect()
+    found = re.search(rf"\({re.escape(OUTCOME_PROPERTY)},(\w+)\)", rows[0]["info_value"] if rows else "")
+    return found and found.group(1)
+
+
 def refresh_marts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live refresh over the landing table and return its check report without raising."""
     lay = layout(spark, tables_dir)
@@ -484,6 +534,16 @@ def merge_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(name).select(*schemas.RAW_COLUMNS)
 
 
+def merge_touched_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the landing files into a readings table of their own, and log which months each file's merge changed."""
+    pin_utc(spark)
+    lay = layout(spark, tables_dir)
+    ensure_database(spark, lay.database, f"{lay.tables}/_database")
+    landing = tables.landing_table(spark, tables_dir)
+    merge_latest(spark, raw_rows(landing), lay.name("latest_readings_logged"), lay.tables)
+    return merge_effects(cleaning.drop_incomplete_readings(cleaning.flatten_readings(landing)))
+
+
 def stream_upsert_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landing table into the latest-readings table, resuming from its checkpoint."""
     pin_utc(spark)
@@ -728,6 +788,21 @@ FROM (SELECT *, row_number() OVER (PARTITION BY source_file, city, observed_at O
 WHERE rn = 1
 """
 
+MERGE_TOUCHED_MONTHS_SQL = f"""
+WITH offers AS (
+  SELECT source_file, city, observed_at, max(ingested_at) AS ingested_at
+  FROM (SELECT *, CAST(try_strptime(weather.time, '%Y-%m-%dT%H:%M') AS TIMESTAMPTZ) AS observed_at
+        FROM (SELECT city, weather, source_file, CAST(try_strptime(ingested_at, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMPTZ) AS ingested_at
+              FROM landing_records))
+  WHERE city IS NOT NULL AND observed_at IS NOT NULL AND weather.temperature_2m IS NOT NULL GROUP BY ALL),
+stored AS (
+  SELECT *, count(*) OVER earlier AS n, max(coalesce(ingested_at, '-infinity')) OVER earlier AS newest FROM offers
+  WINDOW earlier AS (PARTITION BY city, observed_at ORDER BY source_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT source_file, CAST(date_trunc('month', observed_at) AS DATE) AS month, count(*) FILTER (WHERE n = 0) AS inserted,
+       count(*) FILTER (WHERE n > 0 AND coalesce(ingested_at, '-infinity') > newest) AS replaced
+FROM stored GROUP BY ALL HAVING inserted + replaced > 0
+"""
+
 MERGE_LATEST_READINGS_SQL = f"""
 SELECT city, country, latitude, longitude, observed_at, temperature_2m, relative_humidity_2m, wind_speed_10m,
        weather_code, pm10, pm2_5, european_aqi, ozone, aqi_category, ingested_at
@@ -791,3 +866,6 @@ BUILD_MODELS_SQL = " UNION ALL ".join(
         ("agg_air_quality_by_country", "table"),
     ]
 )
+
+# The country table, with the landing records that the stored responses give.
+REFRESH_FROM_RESPONSES_SQL = f"WITH landing_records AS ({POLL_LANDING_RECORDS_SQL}) {AGG_AIR_QUALITY_BY_COUNTRY_SQL}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from airshed.plans import backfill, dashboard, live
+from airshed.plans import backfill, comparison, dashboard, live
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -33,6 +33,10 @@ CASES = [
     ("merge_latest_readings", live.merge_latest_readings, live.MERGE_LATEST_READINGS_SQL),
     ("stream_upsert_latest_readings", live.stream_upsert_latest_readings, live.MERGE_LATEST_READINGS_SQL),
     ("refresh_marts", live.refresh_marts_report, live.QUALITY_REPORT_SQL),
+    ("refresh_from_responses", live.refresh_from_responses, live.REFRESH_FROM_RESPONSES_SQL),
+    ("merge_touched_months", live.merge_touched_months, live.MERGE_TOUCHED_MONTHS_SQL),
+    ("nearest_history_hour", comparison.nearest_history_hour, comparison.NEAREST_HISTORY_HOUR_SQL),
+    ("neighbouring_stations", comparison.neighbouring_stations, comparison.NEIGHBOURING_STATIONS_SQL),
     ("history_profile", backfill.history_profile, backfill.HISTORY_PROFILE_SQL),
     ("rows_per_city", backfill.rows_per_city, backfill.ROWS_PER_CITY_SQL),
     ("export_history", backfill.export_history, backfill.EXPORT_HISTORY_SQL),
