@@ -78,10 +78,10 @@ def test_filtered_csv_holds_exactly_the_rows(spark, scratch, sf0001):
 def test_history_copies_sorted_and_csv_matches(spark, sf0001):
     ranked = backfill.export_history(spark, sf0001)
     db, _ = backfill._database(spark, sf0001)
-    parquet = spark.table(f"{db}.history")
+    parquet = spark.table(f"{db}.exported_history")
     keys = [(r["city"], r["observed_at"]) for r in parquet.select("city", "observed_at").collect()]
     assert keys == sorted(keys)
-    csv_copy = spark.table(f"{db}.history_csv")
+    csv_copy = spark.table(f"{db}.exported_history_csv")
     assert csv_copy.count() == parquet.count() == ranked.count()
     first = ranked.where(F.col("position") == 1).first()
     assert (first["city"], first["observed_at"]) == keys[0]
