@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from math import pi, sin
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.expressions import WHO_PM25_24H
+from airshed.functions.positions import with_positions
 from airshed.operators.analytics import _pearson
 
 EARTH_RADIUS_KM = 6371.0
@@ -79,6 +81,35 @@ def neighbouring_stations(stations: DataFrame, readings: DataFrame, km: float =
     return out.select("city_a", "city_b", "distance_km", *counts, F.when(F.col("shared_days") >= 3, F.col("r")).alias("pm2_5_correlation"))
 
 
+#: What the weather does to the air everywhere alike.
+WEATHER = ("wind_speed_10m", "temperature_2m", "relative_humidity_2m", "precipitation")
+
+
+def weather_adjusted_ranking(history: DataFrame) -> DataFrame:
+    """Cities by their mean PM2.5 as if all had the same weather, highest first.
+
+    Over all city-days that have every measure, daily PM2.5 is fitted by a level
+    per city and one slope per weather measure. Within a city only the slopes
+    matter, so these follow from a few sums over all days, and the levels from
+    each city's means.
+    """
+    columns = ["pm2_5", *WEATHER]
+    days = history.groupBy("city", F.to_date("observed_at").alias("day")).agg(*[F.avg(c).alias(c) for c in columns]).dropna()
+    days = days.checkpoint()
+    cities = days.groupBy("city").agg(F.count("*").alias("days"), *[F.avg(c).alias(f"{c}_mean") for c in columns])
+    apart = days.join(cities, "city").select(*[(F.col(c) - F.col(f"{c}_mean")).alias(c) for c in columns])
+    products = apart.agg(*[F.coalesce(F.sum(F.col(a) * F.col(b)), F.lit(0.0)) for a in WEATHER for b in columns]).first()
+    sums = np.array(products, float).reshape(len(WEATHER), len(columns))
+    slopes = np.linalg.lstsq(sums[:, 1:], sums[:, 0], rcond=None)[0]
+    usual = days.agg(*[F.avg(c) for c in WEATHER]).first()
+    adjusted = F.col("pm2_5_mean")
+    for c, slope, mean in zip(WEATHER, slopes.tolist(), usual):
+        adjusted = adjusted + F.lit(slope) * (F.lit(mean) - F.col(f"{c}_mean"))
+    found = cities.select("city", "days", F.col("pm2_5_mean").alias("mean_pm2_5"), adjusted.alias("adjusted_pm2_5"))
+    ranked = with_positions(found, [F.desc("adjusted_pm2_5"), F.asc("city")])
+    return ranked.select(F.col("position").cast("int"), "city", "days", "mean_pm2_5", "adjusted_pm2_5")
+
+
 def merge_effects(readings: DataFrame) -> DataFrame:
     """What merging each ``source_file``, in their order, into an empty table of readings changes, per month of observation.
 

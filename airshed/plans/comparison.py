@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators import stations
+from airshed.operators import reference, stations
 from airshed.plans import live
 from airshed.plans.backfill import _database
 from airshed.session import pin_utc
 from airshed.sources import tables
-from airshed.sources.catalog import publish_table
+from airshed.sources.catalog import ensure_database, publish_table
 
 
 def nearest_history_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,6 +41,36 @@ def pm25_percentiles(spark: SparkSession, tables_dir: str, start: str | None = N
     return stations.percentiles(spark.table(name), start, end)
 
 
+def weather_adjusted_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where is the air bad for other reasons than the weather?"""
+    pin_utc(spark)
+    return stations.weather_adjusted_ranking(tables.history_table(spark, tables_dir))
+
+
+def mend_city_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish a ``mended_cities`` table in which each city has one entry, for the marts to join."""
+    lay = live.layout(spark, tables_dir)
+    ensure_database(spark, lay.database, f"{lay.tables}/_database")
+    mended = reference.mend_cities(tables.stations_table(spark, tables_dir), tables.city_reference_in_stored_order(spark, tables_dir))
+    publish_table(spark, mended, lay.name("mended_cities"), lay.tables)
+    return spark.table(lay.name("mended_cities"))
+
+
+def fill_history_from_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the history with live readings in its gaps as ``current_history``, which analytics read between backfills.
+
+    The backfilled history itself stays as it is, so live rows never stand in the way of a later backfill.
+    """
+    pin_utc(spark)
+    filled = reference.fill_from_live(
+        tables.history_table(spark, tables_dir), live.stg_weather(spark, tables_dir),
+        tables.stations_table(spark, tables_dir), tables.city_reference_in_stored_order(spark, tables_dir),
+    )
+    database, root = _database(spark, tables_dir)
+    publish_table(spark, filled, f"{database}.current_history", root, sort_by=["city", "observed_at"])
+    return spark.table(f"{database}.current_history")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of these jobs over the same tables (session zone UTC).
 
@@ -70,3 +100,21 @@ SELECT city_a, city_b, distance_km, count(b.mean) AS shared_days,
 FROM pairs LEFT JOIN daily a ON a.city = city_a LEFT JOIN daily b ON b.city = city_b AND b.day = a.day
 WHERE distance_km <= 300 GROUP BY ALL
 """
+
+MEND_CITY_REFERENCE_SQL = r"""
+WITH refs AS (SELECT *, row_number() OVER () AS nth, lower(regexp_replace(city, '^\s+|\s+$', '', 'g')) AS name FROM city_reference),
+own AS (SELECT *, lower(regexp_replace(city, '^\s+|\s+$', '', 'g')) AS name FROM stations),
+names AS (SELECT country, arg_min(country_name, (-n, country_name)) AS most
+          FROM (SELECT country, country_name, count(*) AS n FROM refs WHERE country_name <> '' GROUP BY ALL) GROUP BY country),
+matched AS (
+  SELECT s.city, s.country, s.latitude, s.longitude,
+         (SELECT {'p': population, 't': timezone} FROM refs r WHERE r.name = s.name ORDER BY (r.city = s.city) DESC, nth DESC LIMIT 1) AS m
+  FROM own s),
+entries AS (
+  SELECT city, country, latitude, longitude, m.p AS population, coalesce(nullif(m.t, ''), 'UTC') AS timezone FROM matched
+  UNION ALL
+  SELECT city, country, latitude, longitude, population, timezone FROM refs
+  WHERE name NOT IN (SELECT name FROM own) QUALIFY row_number() OVER (PARTITION BY city ORDER BY nth DESC) = 1)
+SELECT e.city, e.country, coalesce(most, e.country) AS country_name, e.latitude, e.longitude, e.population, e.timezone
+FROM entries e LEFT JOIN names n ON e.country = n.country
+"""

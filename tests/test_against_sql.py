@@ -37,6 +37,7 @@ CASES = [
     ("merge_touched_months", live.merge_touched_months, live.MERGE_TOUCHED_MONTHS_SQL),
     ("nearest_history_hour", comparison.nearest_history_hour, comparison.NEAREST_HISTORY_HOUR_SQL),
     ("neighbouring_stations", comparison.neighbouring_stations, comparison.NEIGHBOURING_STATIONS_SQL),
+    ("mend_city_reference", comparison.mend_city_reference, comparison.MEND_CITY_REFERENCE_SQL),
     ("history_profile", backfill.history_profile, backfill.HISTORY_PROFILE_SQL),
     ("rows_per_city", backfill.rows_per_city, backfill.ROWS_PER_CITY_SQL),
     ("export_history", backfill.export_history, backfill.EXPORT_HISTORY_SQL),

@@ -13,7 +13,7 @@ import pytest
 from airshed import schemas
 from airshed.operators import stations
 from airshed.operators.merge import merge_latest
-from airshed.plans import backfill, live
+from airshed.plans import backfill, comparison, live
 from airshed.sources import payloads
 from airshed.sources.archive import archived_lines, file_audit
 from airshed.streaming.audit import read_audit, stream_archived_files
@@ -176,3 +176,28 @@ def test_refresh_tells_a_failure_and_follows_a_corrected_city_table(spark, scrat
     refresh([("A", "XA", "Aland", 1.0, 2.0, 10, "UTC")])
     assert live.refresh_outcome(spark, lay) == "passed"
     assert [r["country_name"] for r in spark.table(lay.name("agg_air_quality_by_country")).collect()] == ["Aland"]
+
+
+def test_live_hours_fill_gaps_only(spark, folder):
+    stored = {(r["city"], r["date"]): r for r in spark.read.parquet(f"{folder}/air_history.parquet").collect()}
+    filled = {(r["city"], r["date"]): r for r in comparison.fill_history_from_live(spark, folder).collect()}
+    assert {k: filled[k] for k in stored} == stored and filled.keys() - stored.keys() == {("A", "2025-06-03")}
+    new = filled[("A", "2025-06-03")]  # the reading at a quarter past is not on the hour
+    assert (new["temperature_2m"], new["country_name"], new["weekday"], new["precipitation"], new["aqi_category"]) == (4.0, "Aland", "Tuesday", None, "Unknown")
+
+
+def test_weather_is_taken_out_of_the_ranking(spark):
+    rng = random.Random(8)
+    levels, rows = {"calm": 20.0, "windy": 40.0, "wet": 30.0}, []
+    for city, level in levels.items():
+        for day in range(40):
+            x = [rng.uniform(0, 9) + 20 * (city == "windy"), rng.uniform(0, 30), rng.uniform(20, 90), rng.uniform(0, 5) + 9 * (city == "wet")]
+            pm = level - 1.5 * x[0] + 0.2 * x[1] + 0.05 * x[2] - 0.5 * x[3]
+            rows.append((city, dt.datetime(2025, 6, 1) + dt.timedelta(days=day), pm, *x))
+    rows.append(("gap", dt.datetime(2025, 6, 1), 5.0, None, 1.0, 1.0, 1.0))
+    names = "city string, observed_at timestamp, pm2_5 double, " + ", ".join(f"{c} double" for c in stations.WEATHER)
+    got = stations.weather_adjusted_ranking(spark.createDataFrame(rows, names)).orderBy("position").collect()
+    assert [(r["position"], r["city"], r["days"]) for r in got] == [(1, "windy", 40), (2, "wet", 40), (3, "calm", 40)]
+    top = got[0]["adjusted_pm2_5"]
+    assert [top - r["adjusted_pm2_5"] for r in got] == pytest.approx([0.0, 10.0, 20.0])
+    assert sum(r["adjusted_pm2_5"] for r in got) == pytest.approx(sum(r["mean_pm2_5"] for r in got))
