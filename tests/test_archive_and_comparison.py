@@ -13,7 +13,7 @@ import pytest
 from airshed import schemas
 from airshed.operators import stations
 from airshed.operators.merge import merge_latest
-from airshed.plans import backfill, comparison, live
+from airshed.plans import archive, backfill, comparison, live
 from airshed.sources import payloads
 from airshed.sources.archive import archived_lines, file_audit
 from airshed.streaming.audit import read_audit, stream_archived_files
@@ -201,3 +201,30 @@ def test_weather_is_taken_out_of_the_ranking(spark):
     top = got[0]["adjusted_pm2_5"]
     assert [top - r["adjusted_pm2_5"] for r in got] == pytest.approx([0.0, 10.0, 20.0])
     assert sum(r["adjusted_pm2_5"] for r in got) == pytest.approx(sum(r["mean_pm2_5"] for r in got))
+
+
+def test_archive_jobs_equal_a_plain_reading_of_the_files(spark, sf001):
+    """Every archived file of the shared tables, line by line with the standard library."""
+    number = lambda v: float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+    files = {r["source_file"]: r["content"] for r in spark.read.parquet(f"{sf001}/landing_files.parquet").collect()}
+    audit, newest = {}, {}
+    for name, content in files.items():
+        lines = [x for x in content.replace("\r\n", "\n").split("\n") if x.strip()]
+        unreadable, complete = 0, []
+        for line in lines:
+            try:
+                row = json.loads(line)
+            except ValueError:
+                unreadable += 1
+                continue
+            weather = row.get("weather") or {}
+            time, temperature = weather.get("time"), number(weather.get("temperature_2m"))
+            if isinstance(row.get("city"), str) and isinstance(time, str) and len(time) == 16 and temperature is not None:
+                complete.append((row["city"], time))
+                offer = (row["ingested_at"] or "", temperature)
+                newest[complete[-1]] = max(newest.get(complete[-1], offer), offer)
+        written = len(set(complete))
+        audit[name] = (len(lines), unreadable, len(lines) - unreadable - len(complete), len(complete) - written, written)
+    assert {r[0]: tuple(r)[1:] for r in archive.landing_file_batches(spark, sf001).collect()} == audit
+    got = {(r["city"], r["observed_at"].strftime("%Y-%m-%dT%H:%M")): r["temperature_2m"] for r in archive.replay_landing_files(spark, sf001).collect()}
+    assert got == {k: t for k, (_, t) in newest.items()}
