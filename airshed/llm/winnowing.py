@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 
 GRAM = 12
 WINDOW = 20
+#: Rows whose fingerprints leave a task together, to bound its memory.
+FRAME_ROWS = 500
 
 
 def _spread(x: np.ndarray) -> np.ndarray:
@@ -97,10 +99,10 @@ def compare_texts(pairs: DataFrame, keep: list[str], text: str, others: list[str
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b.iloc[at : at + FRAME_ROWS] for b in batches for at in range(0, len(b), FRAME_ROWS)):
             found = {c: [winnow(t) for t in batch[c]] for c in [text, *others]}
             out = {f"{c}_fingerprint": [as_text(h) for h, _ in kept] for c, kept in found.items()}
-            out |= {f"{c}_positions": [p for _, p in kept] for c, kept in found.items()}
+            out |= {f"{c}_positions": [p.astype(np.int32) for _, p in kept] for c, kept in found.items()}
             out |= {f"{c}_likeness": [likeness(a, b) for (a, _), (b, _) in zip(found[text], found[c])] for c in others}
             yield pd.concat([batch[keep].reset_index(drop=True), pd.DataFrame(out)], axis=1)
 
