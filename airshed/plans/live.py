@@ -312,7 +312,7 @@ def landing_table_source(tables_dir: str) -> tuple[str, str | None]:
     return table_stream_source(tables_dir, "landing_records")
 
 
-def _landing_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landing_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder, name = landing_table_source(tables_dir)
     return landing_stream(spark, folder, fmt="parquet", file_name=name)
 
@@ -321,7 +321,7 @@ def ingest_landing(spark: SparkSession, tables_dir: str, lay: LiveLayout | None
     """Stream the landing table's new files into the processed folder; returns rows per batch."""
     pin_utc(spark)
     lay = lay or layout(spark, tables_dir)
-    return run_ingest(_landing_table_stream(spark, tables_dir), lay.processed, lay.ingest_checkpoint)
+    return run_ingest(landing_table_stream(spark, tables_dir), lay.processed, lay.ingest_checkpoint)
 
 
 def stream_clean_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -550,7 +550,7 @@ def stream_upsert_latest_readings(spark: SparkSession, tables_dir: str) -> DataF
     lay = layout(spark, tables_dir)
     ensure_database(spark, lay.database, f"{lay.tables}/_database")
     name = lay.name("latest_readings")
-    stream_upsert_latest(spark, _landing_table_stream(spark, tables_dir), name, lay.tables, lay.upsert_checkpoint)
+    stream_upsert_latest(spark, landing_table_stream(spark, tables_dir), name, lay.tables, lay.upsert_checkpoint)
     if not table_exists(spark, name):
         # No new batch, and a catalog that does not know the table: merge nothing, which restores it.
         merge_latest(spark, spark.createDataFrame([], schemas.RAW), name, lay.tables)

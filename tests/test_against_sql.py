@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from airshed.plans import backfill, comparison, dashboard, live
+from airshed.plans import backfill, comparison, dashboard, live, watch
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -38,6 +38,9 @@ CASES = [
     ("nearest_history_hour", comparison.nearest_history_hour, comparison.NEAREST_HISTORY_HOUR_SQL),
     ("neighbouring_stations", comparison.neighbouring_stations, comparison.NEIGHBOURING_STATIONS_SQL),
     ("mend_city_reference", comparison.mend_city_reference, comparison.MEND_CITY_REFERENCE_SQL),
+    ("incremental_kpis", watch.incremental_kpis, watch.INCREMENTAL_KPIS_SQL),
+    ("stream_air_alerts", watch.stream_air_alerts, watch.STREAM_AIR_ALERTS_SQL),
+    ("suspect_readings", watch.suspect_readings, watch.SUSPECT_READINGS_SQL),
     ("history_profile", backfill.history_profile, backfill.HISTORY_PROFILE_SQL),
     ("rows_per_city", backfill.rows_per_city, backfill.ROWS_PER_CITY_SQL),
     ("export_history", backfill.export_history, backfill.EXPORT_HISTORY_SQL),
