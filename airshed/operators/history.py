@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed import schemas
@@ -75,32 +75,21 @@ def coerce_measures(df: DataFrame) -> DataFrame:
     return df.select(*[_measure(c) if c in schemas.HOURLY_MEASURES else F.col(c) for c in df.columns])
 
 
-def usable_runs(decoded: DataFrame) -> DataFrame:
-    """Backfill runs (city, fetched_at) whose weather and air calls both succeeded
-    and whose weather body has a non-empty ``hourly.time``. One small row per run."""
-    return (
-        decoded.groupBy("city", "fetched_at")
-        .agg(
-            F.bool_or((F.col("kind") == "weather") & F.col("ok") & (F.size("hourly.time") > 0)).alias("w"),
-            F.bool_or((F.col("kind") == "air") & F.col("ok")).alias("a"),
-        )
-        .where(F.col("w") & F.col("a"))
-        .select("city", "fetched_at")
-    )
-
-
-def join_weather_air(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """Weather positions of usable runs with the air values of the same run and time.
+def join_weather_air(rows: DataFrame) -> DataFrame:
+    """Weather positions with the air values of the same run and time, for runs in which both calls succeeded.
 
-    Weather-only hours stay (NULL air); air-only hours go. The join key
-    (city, fetched_at, time) is fine grained, so a city with many rows spreads
-    over many partitions.
+    ``rows`` holds the positions of both kinds, with air calls marked (see
+    ``explode_hourly``). Weather-only hours stay (NULL air); air-only hours go. All
+    rows of a run come together once. A run is two responses, so none is large,
+    and a city with many rows spreads over its runs.
     """
-    weather = rows.where(F.col("kind") == "weather").select(
-        "city", "fetched_at", "pos", "time", *schemas.HOURLY_WEATHER_ARRAYS
+    is_air = F.col("kind") == "air"
+    run = Window.partitionBy("city", "fetched_at")
+    air = F.min(F.when(is_air & F.col("time").isNotNull(), F.struct(*schemas.HOURLY_AIR_ARRAYS)))
+    both = rows.withColumn("_air", air.over(Window.partitionBy("city", "fetched_at", "time"))).withColumn("_usable", F.max(is_air).over(run))
+    return both.where((F.col("kind") == "weather") & F.col("_usable")).select(
+        "city", "fetched_at", "time", "pos", *schemas.HOURLY_WEATHER_ARRAYS, *[F.col(f"_air.{c}").alias(c) for c in schemas.HOURLY_AIR_ARRAYS]
     )
-    air = rows.where(F.col("kind") == "air").select("city", "fetched_at", "time", *schemas.HOURLY_AIR_ARRAYS)
-    return weather.join(runs, ["city", "fetched_at"], "left_semi").join(air, ["city", "fetched_at", "time"], "left")
 
 
 def attach_station_columns(hourly: DataFrame, stations_meta: DataFrame) -> DataFrame:
@@ -120,8 +109,7 @@ def build_history(responses: DataFrame, stations: DataFrame, seed: DataFrame, st
     outside [start, end], are dropped, and per (city, observed_at) the earliest
     run, then the lowest position, wins.
     """
-    decoded = decode_hourly(responses)
-    hourly = join_weather_air(explode_hourly(decoded, start, end), usable_runs(decoded))
+    hourly = join_weather_air(explode_hourly(decode_hourly(responses), start, end, mark_air=True))
     placed = attach_station_columns(hourly, resolve_station_metadata(stations, seed))
     typed = coerce_measures(
         placed.select(

@@ -1,17 +1,21 @@
-"""Watching the air: alerts and KPIs kept current from the stream, readings to distrust, and lasting changes of level."""
+"""Watching the air: alerts and KPIs kept current from the stream, readings to distrust, lasting changes of level, and forecasts."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed import schemas
-from airshed.operators import levels
+from airshed.operators import forecast, levels
 from airshed.plans import live
 from airshed.session import pin_utc
 from airshed.sources import tables
 from airshed.sources.catalog import ensure_database, publish_table
 from airshed.streaming import revisions
 
+log = logging.getLogger("airshed")
+
 
 def incremental_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily air-quality KPIs per country. Only days that new landing files change are worked out again."""
@@ -51,6 +55,20 @@ def pollution_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return levels.pollution_regimes(tables.history_table(spark, tables_dir))
 
 
+def forecast_pm25(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What PM2.5 will each city have in the hours of the coming day, and how good were such forecasts in the last 30 days?
+
+    The forecasts are published as the table ``pm25_forecast``; their mean error goes to the log.
+    """
+    pin_utc(spark)
+    lay = live.layout(spark, tables_dir)
+    ensure_database(spark, lay.database, f"{lay.tables}/_database")
+    publish_table(spark, forecast.forecast_pm25(tables.history_table(spark, tables_dir)), lay.name("pm25_forecast"), lay.tables)
+    found = spark.table(lay.name("pm25_forecast"))
+    log.info("PM2.5 forecasts: %s", forecast.forecast_errors(found).first().asDict())
+    return found
+
+
 # Independent DuckDB statements of the jobs above, over the input tables.
 
 INCREMENTAL_KPIS_SQL = f"""

@@ -163,3 +163,13 @@ def test_last_seed_row_wins_across_files(spark, scratch):
     seed = city_reference_in_stored_order(spark, folder)
     stations = spark.createDataFrame([("A", "XA", 1.0, 2.0)], schemas.STATIONS)
     assert history.resolve_station_metadata(stations, seed).first()["population"] == 200
+
+
+def test_history_reads_the_responses_once(spark, sf0001):
+    from airshed.sources import tables
+
+    built = history.build_history(
+        tables.hourly_responses_table(spark, sf0001), tables.stations_table(spark, sf0001), tables.city_reference_table(spark, sf0001)
+    )
+    plan = built._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "body" in line for line in plan.split("\n")) == 1

@@ -14,6 +14,7 @@ import pytest
 
 from airshed import schemas
 from airshed.operators import levels
+from airshed.operators.forecast import forecast_errors, forecast_pm25
 from airshed.plans import watch
 from airshed.streaming import revisions
 from tests.compare import assert_same_rows, duck
@@ -117,3 +118,33 @@ def test_median_covers_exactly_the_days_before(spark):
     rows += [("B", t, 1.0) for t in times[1:]] + [("B", base, 99.0), ("C", base, None)] + [("C", t, 1.0) for t in times] + [("D", t, 1.0) for t in times] + [("D", base, 8.0)]
     got = levels.suspect_readings(spark.createDataFrame(rows, "city string, observed_at timestamp, pm2_5 double")).collect()
     assert [tuple(r) for r in got] == [("A", base, 8.5, 1.0, 10)]
+
+
+def test_forecasts_know_only_earlier_days(spark):
+    rng = random.Random(2)
+    rows = [("A", START + dt.timedelta(hours=h), 10.0 + h % 24 + rng.random()) for h in range(24 * 12)]
+    rows += [("B", START, 6.0), ("C", START + dt.timedelta(days=11, hours=5), 3.0), ("D", START, None), rows[0]]
+    frame = lambda some: spark.createDataFrame(some, "city string, observed_at timestamp, pm2_5 double")
+    got = {(r["city"], r["observed_at"]): r for r in forecast_pm25(frame(rows), days=3).collect()}
+    days = lambda city: sorted({at.date().day for c, at in got if c == city})
+    assert (days("A"), days("B"), days("C"), days("D")) == ([10, 11, 12, 13], [10, 11, 12, 13], [13], []) and len(got) == 24 * 9
+    values = {(c, t): v for c, t, v in rows}
+    for (city, at), r in got.items():
+        before = [v for (c, t), v in values.items() if c == city and v is not None and 0 < (at.date() - t.date()).days <= 7]
+        same = [v for (c, t), v in values.items() if c == city and v is not None and 0 < (at.date() - t.date()).days <= 7 and t.hour == at.hour]
+        want = (np.median(before) + np.median(same)) / 2 if same else np.median(before) if before else 6.0
+        assert r["forecast"] == pytest.approx(want)
+        assert (r["actual"], r["naive"]) == (values.get((city, at)), values.get((city, at - dt.timedelta(days=1))))
+    changed = [(c, t, -900.0 if t >= START + dt.timedelta(days=11) and c == "A" else v) for c, t, v in rows]
+    again = {(r["city"], r["observed_at"]): r["forecast"] for r in forecast_pm25(frame(changed), days=3).collect()}
+    assert all(again[k] == r["forecast"] for k, r in got.items() if k[1] < START + dt.timedelta(days=12)) and min(again.values()) >= 0
+
+
+def test_forecasts_beat_the_day_before(spark, data_root):
+    found = forecast_errors(watch.forecast_pm25(spark, os.path.join(data_root, "sf0.1"))).first()
+    assert found["hours"] >= 1000 and found["forecast_error"] < found["naive_error"]
+
+
+def test_no_history_gives_no_rows(spark):
+    none = spark.createDataFrame([], "city string, observed_at timestamp, pm2_5 double")
+    assert forecast_pm25(none).collect() == levels.pollution_regimes(none).collect() == []
