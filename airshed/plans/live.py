@@ -34,7 +34,7 @@ from airshed.streaming.upsert import stream_upsert_latest
 
 # Mart and staging names, as the checks refer to them.
 RAW_TABLE = "raw_weather_readings"
-# Property on the last-published mart: the raw table copy the marts were built from.
+# Property on the last-published mart: the newest batch of readings that the marts were built from.
 BUILT_FROM_PROPERTY = "airshed.built_from"
 # Property on the same mart: a digest of the city table's rows.
 CITIES_PROPERTY = "airshed.cities"
@@ -331,23 +331,34 @@ def stream_clean_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_processed(spark, lay.processed).select(*schemas.PROCESSED_COLUMNS)
 
 
+def processed_version(spark: SparkSession, lay: LiveLayout) -> str | None:
+    """The newest batch of the processed folder; None without readings."""
+    return scan_processed(spark, lay.processed).agg(F.max("batch")).first()[0]
+
+
 def load_raw(spark: SparkSession, lay: LiveLayout) -> int:
-    """Replace the raw table with every processed part; empty or missing input keeps the old table.
+    """Bring the raw table up to date with the processed parts; empty or missing input keeps the table as it is.
 
-    Returns the number of rows loaded (0 when nothing was replaced).
+    The table stands on the processed folder itself, so no reading is copied.
+    Returns its number of rows (0 without input).
     """
-    processed = scan_processed(spark, lay.processed)
-    if processed.isEmpty():
+    version, name = processed_version(spark, lay), lay.name(RAW_TABLE)
+    if version is None:
         return 0
     ensure_database(spark, lay.database, f"{lay.tables}/_database")
-    publish_table(spark, processed.to(schemas.RAW), lay.name(RAW_TABLE), lay.tables)
-    rows = spark.table(lay.name(RAW_TABLE)).count()
-    log.info("%s: %d rows loaded", lay.name(RAW_TABLE), rows)
+    if (table_property(spark, name, VERSION_PROPERTY) or "").startswith(lay.tables):
+        spark.sql(f"DROP TABLE {name}")  # from when the table was a copy
+    if not table_exists(spark, name):
+        spark.catalog.createTable(name, path=lay.processed, source="parquet", schema=schemas.RAW, recursiveFileLookup="true")
+    set_table_property(spark, name, VERSION_PROPERTY, version)
+    spark.catalog.refreshTable(name)
+    rows = spark.table(name).count()
+    log.info("%s: %d rows loaded", name, rows)
     return rows
 
 
 def load_raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest new landing files, then replace the raw table with all processed rows."""
+    """Ingest new landing files and bring the raw table up to date with all processed rows."""
     lay = layout(spark, tables_dir)
     ingest_landing(spark, tables_dir, lay)
     load_raw(spark, lay)
@@ -464,7 +475,7 @@ def refresh_marts(
     pin_utc(spark)
     stream = landing_stream(spark, landing_source, fmt=landing_format, file_name=landing_file_name)
     written = run_ingest(stream, lay.processed, lay.ingest_checkpoint)
-    raw_version = table_property(spark, lay.name(RAW_TABLE), VERSION_PROPERTY)
+    raw_version = processed_version(spark, lay)
     built_from = table_property(spark, lay.name("agg_air_quality_by_country"), BUILT_FROM_PROPERTY)
     same_cities = table_property(spark, lay.name("agg_air_quality_by_country"), CITIES_PROPERTY) == _digest(cities)
     up_to_date = raw_version is not None and raw_version == built_from and same_cities

@@ -201,3 +201,22 @@ def test_landing_table_stored_as_a_folder_of_parts(spark, scratch, sf0001):
     assert live.landing_table_source(sf0001)[1] == "landing_records.parquet"
     from_parts = live.stream_clean_landing(spark, folder).count()
     assert from_parts == live.stream_clean_landing(spark, sf0001).count() > 0
+
+
+def test_lines_of_one_file_in_different_batches_count_once(spark, scratch, sf0001):
+    folder = os.path.join(scratch, "parts-" + uuid.uuid4().hex[:8])
+    src = spark.read.parquet(os.path.join(sf0001, "landing_records.parquet"))
+    src.unionByName(src.limit(50)).repartition(3).write.parquet(f"{folder}/landing")
+    lay = layout_for(folder)
+    written = stream_clean_landing(landing_stream(spark, f"{folder}/landing", fmt="parquet", max_files_per_trigger=1), lay.processed, lay.ingest_checkpoint)
+    assert len(written) == 3 and sum(written) == live.stream_clean_landing(spark, sf0001).count()
+
+
+def test_a_new_file_adds_to_the_raw_table_without_a_copy(spark, place):
+    lay, files = layout_for(place), []
+    for minute in (0, 15):
+        land(place, f"f{minute}.json", [line("A", f"2025-06-14T15:{minute:02d}", 20.0, "2025-06-14T15:50:00Z")])
+        run_ingest(spark, place, lay)
+        live.load_raw(spark, lay)
+        files.append(set(spark.table(lay.name(live.RAW_TABLE)).inputFiles()))
+    assert files[0] < files[1] and all("/processed/batch=" in f for f in files[1])
