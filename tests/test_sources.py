@@ -61,6 +61,19 @@ def test_each_poll_lands_as_one_file(spark, scratch):
     assert all(sum(1 for _ in open(p, encoding="utf-8")) == 3 for p in parts)
 
 
+def test_polls_on_a_mounted_folder_land_as_one_file_each_in_few_folders(spark, scratch):
+    folder = fresh(scratch, "mounted")
+    # Made-up records of fifty polls on one day; a field is missing, a name has letters beyond ASCII.
+    stamps = [f"2025-06-01T00:{minute:02d}:01Z" for minute in range(50)]
+    rows = [(c, None, 1.0, 2.0, ("2025-06-01T00:00", 20.0, 50, None, 1), ("2025-06-01T00:00", 1.0, 2.0, 30, 4.0), s) for c in ["Łódź", "B"] for s in stamps]
+    payloads.land_polls(spark.createDataFrame(rows, schemas.LANDING), f"file:{folder}")
+    parts = glob.glob(os.path.join(folder, "*", "*"))
+    assert len(parts) == 50 and len({os.path.dirname(p) for p in parts}) == 1
+    back = files.scan_landing_json(spark, folder)
+    assert back.groupBy("source_file").agg(F.count_distinct("ingested_at").alias("polls"), F.count("*").alias("n")).where("polls <> 1 or n <> 2").isEmpty()
+    assert sorted(map(tuple, back.drop("source_file").collect()), key=str) == sorted(rows, key=str)
+
+
 def test_filtered_csv_holds_exactly_the_rows(spark, scratch, sf0001):
     out = os.path.join(fresh(scratch, "csv"), "export")
     rows = dashboard.export_filtered_csv(spark, sf0001, None, "2025-07-01", "2025-07-31", path=out)
