@@ -43,6 +43,15 @@ def _newest(readings: DataFrame) -> DataFrame:
     return latest_per_key(ranked, schemas.READING_KEY, ["ingested_at"])
 
 
+def _standing(logged: DataFrame, columns: list[str]) -> DataFrame:
+    """These columns of the reading that holds now for each city and time.
+
+    A batch logs a reading only if it wins over the earlier ones, so that of the
+    newest batch holds. Rows need not be compared whole, which would take a sort of them all.
+    """
+    return logged.groupBy(*schemas.READING_KEY).agg(*[F.max_by(c, "batch").alias(c) for c in columns])
+
+
 def _changed_readings(lines: DataFrame, batch_id: int, folder: str) -> DataFrame:
     """Log the readings of a batch that are new or win over the logged ones, and return them."""
     spark = lines.sparkSession
@@ -64,8 +73,9 @@ def _update_kpis(changed: DataFrame, readings: DataFrame, folder: str, batch_id:
     first, last = changed.agg(F.min(day), F.max(day)).first()
     within = readings.where((F.col("observed_at") >= F.lit(first)) & (F.col("observed_at") < F.date_add(F.lit(last), 1)))
     rows = within.withColumn("day", day).join(changed.select(day.alias("day")).distinct(), "day", "left_semi")
-    means = [F.avg(c).alias(f"avg_{c}") for c in ("pm2_5", "pm10", "european_aqi", "ozone")]
-    _write(_newest(rows).groupBy("country", day.alias("day")).agg(F.count("*").alias("reading_count"), *means), folder, batch_id)
+    measures = ["pm2_5", "pm10", "european_aqi", "ozone"]
+    means = [F.avg(c).alias(f"avg_{c}") for c in measures]
+    _write(_standing(rows, ["country", *measures]).groupBy("country", day.alias("day")).agg(F.count("*").alias("reading_count"), *means), folder, batch_id)
 
 
 def _update_alerts(changed: DataFrame, readings: DataFrame, folder: str, batch_id: int) -> None:
@@ -80,7 +90,7 @@ def _update_alerts(changed: DataFrame, readings: DataFrame, folder: str, batch_i
     since = since.join(begun, "city", "left").select("city", F.coalesce("begun", "since").alias("since")).checkpoint()
     earliest = since.agg(F.min("since")).first()[0]
     rows = readings.where(F.col("observed_at") >= F.lit(earliest)).join(since, "city").where("observed_at >= since")
-    found = air_alerts(_newest(rows)).checkpoint()
+    found = air_alerts(_standing(rows, ["european_aqi"])).checkpoint()
     known = known.join(since, "city").where("raised_at >= since").select(found.columns)
     gone = known.join(found, ALERT_KEY, "left_anti").select(*ALERT_KEY)
     _write(found.subtract(known).unionByName(gone, allowMissingColumns=True), folder, batch_id)

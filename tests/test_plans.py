@@ -8,6 +8,7 @@ import io
 import pytest
 
 from airshed.plans import backfill, dashboard, live
+from airshed.streaming import revisions
 
 
 def plan(df) -> str:
@@ -56,3 +57,8 @@ def test_only_needed_columns_are_read(spark, sf0001):
     text = plan(dashboard.city_metric_ranking(spark, sf0001, "pm2_5"))
     schema = [line for line in text.splitlines() if "ReadSchema" in line][0]
     assert "pm2_5" in schema and "ozone" not in schema and "weekday" not in schema
+
+
+def test_readings_that_hold_now_are_found_without_sorting(spark):
+    text = plan(revisions._standing(spark.createDataFrame([], revisions.READINGS), ["european_aqi"]))
+    assert "HashAggregate" in text and "Sort" not in text
