@@ -86,7 +86,8 @@ def join_weather_air(rows: DataFrame) -> DataFrame:
     is_air = F.col("kind") == "air"
     run = Window.partitionBy("city", "fetched_at")
     air = F.min(F.when(is_air & F.col("time").isNotNull(), F.struct(*schemas.HOURLY_AIR_ARRAYS)))
-    both = rows.withColumn("_air", air.over(Window.partitionBy("city", "fetched_at", "time"))).withColumn("_usable", F.max(is_air).over(run))
+    # Runs first: what is grouped by run need not move again to be grouped by run and time.
+    both = rows.withColumn("_usable", F.max(is_air).over(run)).withColumn("_air", air.over(Window.partitionBy("city", "fetched_at", "time")))
     return both.where((F.col("kind") == "weather") & F.col("_usable")).select(
         "city", "fetched_at", "time", "pos", *schemas.HOURLY_WEATHER_ARRAYS, *[F.col(f"_air.{c}").alias(c) for c in schemas.HOURLY_AIR_ARRAYS]
     )

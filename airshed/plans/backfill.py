@@ -68,17 +68,13 @@ def export_history_copies(spark: SparkSession, hist: DataFrame, database: str, r
     """
     order = ["city", "observed_at"]
     name = f"{database}.{table}"
-    publish_table(spark, hist, name, root, sort_by=order, allow_empty=False)
-    published = spark.table(name)
-    publish_table(
-        spark,
-        published,
-        f"{name}_csv",
-        root,
-        fmt="csv",
-        options=CSV_OPTIONS,
-        sort_by=order,
-    )
+    # Ordered once for both copies; a second ordering would move every row again.
+    ordered = hist.repartitionByRange(*order).sortWithinPartitions(*order).persist()
+    try:
+        publish_table(spark, ordered, name, root, allow_empty=False)
+        publish_table(spark, ordered, f"{name}_csv", root, fmt="csv", options=CSV_OPTIONS)
+    finally:
+        ordered.unpersist()
     return name
 
 
@@ -113,12 +109,14 @@ def extend_history(spark: SparkSession, tables_dir: str, start: str = DEFAULT_ST
     """
     pin_utc(spark)
     stored = tables.history_table(spark, tables_dir)
-    new = history_frame(spark, tables_dir, start, end).to(schemas.HISTORY).checkpoint()
+    key = ["city", "observed_at"]
+    # The new hours stand grouped by this key already, so only the stored keys move to meet them.
+    known = stored.select(*key).distinct().withColumn("_known", F.lit(True))
+    new = history_frame(spark, tables_dir, start, end).to(schemas.HISTORY).join(known, key, "left").checkpoint()
     if new.isEmpty():
         log.error("the backfill has no usable city; the history stays as it is")
         return stored
-    key = ["city", "observed_at"]
-    extended = stored.unionByName(new.join(stored.select(*key), key, "left_anti"))
+    extended = stored.unionByName(new.where("_known is null").select(stored.columns))
     return publish_history(spark, extended, tables_dir, "extended_history")
 
 

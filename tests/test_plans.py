@@ -7,6 +7,8 @@ import io
 
 import pytest
 
+from airshed import schemas
+from airshed.operators import history
 from airshed.plans import backfill, dashboard, live
 from airshed.streaming import revisions
 
@@ -59,6 +61,12 @@ def test_only_needed_columns_are_read(spark, sf0001):
     assert "pm2_5" in schema and "ozone" not in schema and "weekday" not in schema
 
 
+def test_responses_of_a_run_meet_in_one_shuffle(spark):
+    columns = ["city string", "kind string", "fetched_at timestamp", "pos int", "time string"]
+    rows = spark.createDataFrame([], ", ".join(columns + [f"{m} string" for m in schemas.HOURLY_MEASURES]))
+    assert plan(history.join_weather_air(rows)).count(") Exchange\n") == 1
+
+
 def test_readings_that_hold_now_are_found_without_sorting(spark):
     text = plan(revisions._standing(spark.createDataFrame([], revisions.READINGS), ["european_aqi"]))
     assert "HashAggregate" in text and "Sort" not in text
