@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+import uuid
 
 import pytest
 
 from airshed import schemas
 from airshed.operators import history
 from airshed.plans import backfill, dashboard, live
-from airshed.streaming import revisions
+from airshed.streaming import ingest, revisions
 
 
 def plan(df) -> str:
@@ -70,3 +71,14 @@ def test_responses_of_a_run_meet_in_one_shuffle(spark):
 def test_readings_that_hold_now_are_found_without_sorting(spark):
     text = plan(revisions._standing(spark.createDataFrame([], revisions.READINGS), ["european_aqi"]))
     assert "HashAggregate" in text and "Sort" not in text
+
+
+def test_a_stream_lists_its_files_in_few_tasks(spark, scratch, monkeypatch):
+    key, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+    before = spark.conf.get(key)
+    monkeypatch.setattr(ingest, "append_clean_batch", lambda batch, folder, number: seen.append(int(batch.sparkSession.conf.get(key))) or 0)
+    folder = f"{scratch}/listed-{uuid.uuid4().hex}"
+    spark.createDataFrame([], schemas.LANDING_TABLE).write.parquet(f"{folder}/landing")
+    ingest.stream_clean_landing(ingest.landing_stream(spark, f"{folder}/landing", fmt="parquet"), f"{folder}/processed", f"{folder}/checkpoint")
+    assert seen and max(seen) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(key) == before
