@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import pi, sin
 
 import numpy as np
@@ -43,21 +44,23 @@ def _distance_km() -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
-def stations_within(stations: DataFrame, km: float) -> DataFrame:
+def stations_within(stations: DataFrame, km: float, same: Sequence[str] = (), carried: Sequence[str] = ()) -> DataFrame:
     """Pairs of stations at most ``km`` apart: ``city_a`` (first by code point), ``city_b`` and ``distance_km``.
 
     The sphere stands in a grid of cubes as wide as the straight line between two
     points ``km`` apart. So only stations in neighbouring cubes are compared.
+    Rows pair up only if they are equal in the columns ``same``. Of the columns
+    ``carried`` a pair has both values, that of ``city_b`` with the suffix ``_b``.
     """
     width = 2 * sin(min(km / EARTH_RADIUS_KM, pi) / 2) * (1 + 1e-9)
     lat, lon = F.radians("latitude"), F.radians("longitude")
     place = [F.floor(c / width) for c in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
-    placed = stations.select("city", "latitude", "longitude", *[c.alias(f"cube_{i}") for i, c in enumerate(place)])
-    around = placed.select(F.col("city").alias("city_b"), F.col("latitude").alias("latitude_b"), F.col("longitude").alias("longitude_b"), "cube_0", "cube_1", "cube_2")
+    placed = stations.select("city", "latitude", "longitude", *same, *carried, *[c.alias(f"cube_{i}") for i, c in enumerate(place)])
+    around = placed.select(*[F.col(c).alias(f"{c}_b") for c in ("city", "latitude", "longitude", *carried)], *same, "cube_0", "cube_1", "cube_2")
     for i in range(3):
         around = around.withColumn(f"cube_{i}", F.explode(F.array(*[F.col(f"cube_{i}") + step for step in (-1, 0, 1)])))
-    pairs = placed.join(around, ["cube_0", "cube_1", "cube_2"]).where("city < city_b").withColumn("distance_km", _distance_km())
-    return pairs.where(F.col("distance_km") <= km).select(F.col("city").alias("city_a"), "city_b", "distance_km")
+    pairs = placed.join(around, ["cube_0", "cube_1", "cube_2", *same]).where("city < city_b").withColumn("distance_km", _distance_km())
+    return pairs.where(F.col("distance_km") <= km).select(F.col("city").alias("city_a"), "city_b", "distance_km", *carried, *[f"{c}_b" for c in carried])
 
 
 def neighbouring_stations(stations: DataFrame, readings: DataFrame, km: float = 300.0) -> DataFrame:
@@ -66,11 +69,17 @@ def neighbouring_stations(stations: DataFrame, readings: DataFrame, km: float =
     A day is bad when its mean ``pm2_5`` exceeds the daily guideline. Days count
     if both stations have a mean. The correlation is NULL with fewer than three
     such days or when one side never changes.
+
+    There are far more pairs than stations, so the stations' months travel to
+    their neighbourhood. The days of a pair are summed up where they meet.
     """
     pairs = stations_within(stations, km)
     daily = readings.groupBy("city", F.to_date("observed_at").alias("day")).agg(F.avg("pm2_5").alias("mean")).where("mean is not null")
-    side = lambda s: daily.select(F.col("city").alias(f"city_{s}"), "day", F.col("mean").alias(s))
-    shared = pairs.select("city_a", "city_b").join(side("a"), "city_a").join(side("b"), ["city_b", "day"])
+    means = F.array(*[F.max(F.when(F.dayofmonth("day") == day, F.col("mean"))) for day in range(1, 32)])
+    months = daily.groupBy("city", F.trunc("day", "month").alias("month")).agg(means.alias("means"))
+    met = stations_within(stations.join(months, "city"), km, same=["month"], carried=["means"])
+    met = met.select("city_a", "city_b", F.col("means").alias("a"), F.col("means_b").alias("b"))
+    shared = met.select("city_a", "city_b", F.inline(F.arrays_zip("a", "b"))).where("a is not null and b is not null")
     bad_a, bad_b = (F.col(s) > WHO_PM25_24H + 1e-9 for s in "ab")
     found = shared.groupBy("city_a", "city_b").agg(
         F.count("*").alias("shared_days"), F.count_if(bad_a).alias("bad_days_a"), F.count_if(bad_b).alias("bad_days_b"),

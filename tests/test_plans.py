@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 import uuid
 
 import pytest
 
 from airshed import schemas
-from airshed.operators import history
+from airshed.operators import history, stations
 from airshed.plans import backfill, dashboard, live
 from airshed.streaming import ingest, revisions
 
@@ -82,3 +83,16 @@ def test_a_stream_lists_its_files_in_few_tasks(spark, scratch, monkeypatch):
     ingest.stream_clean_landing(ingest.landing_stream(spark, f"{folder}/landing", fmt="parquet"), f"{folder}/processed", f"{folder}/checkpoint")
     assert seen and max(seen) <= 4 * spark.sparkContext.defaultParallelism
     assert spark.conf.get(key) == before
+
+
+def test_days_of_neighbouring_stations_are_not_shuffled_pair_by_pair(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        places = spark.createDataFrame([], "city string, latitude double, longitude double")
+        readings = spark.createDataFrame([], "city string, observed_at timestamp, pm2_5 double")
+        text = plan(stations.neighbouring_stations(places, readings))
+    finally:
+        spark.conf.set(key, before)
+    assert "hashpartitioning(cube_0" in text and not re.search(r"hashpartitioning\(city_b#\d+, day#\d+", text)
