@@ -10,14 +10,28 @@ from pyspark.sql import functions as F
 from airshed.session import checkpoint_root
 
 
-def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+#: Spark's setting to remove the shuffle files of a query as soon as it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, name: str, compression: str = "snappy", free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return it read back.
 
     Cuts the lineage: work that several later steps need runs once, and a lost
-    executor costs only the tasks it was running.
+    executor costs only the tasks it was running. With ``free_shuffles`` the
+    shuffle files of the write go at once, not when the driver next collects
+    its garbage.
     """
     path = f"{checkpoint_root(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path, compression=compression)
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, None)
+    if free_shuffles:
+        conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path, compression=compression)
+    finally:
+        if free_shuffles:
+            conf.unset(FREE_SHUFFLES) if before is None else conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

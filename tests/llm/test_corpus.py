@@ -6,6 +6,7 @@ import os
 import random
 import struct
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from airshed.llm import chat, decontaminate, jobs, language, line_dedup, mixing, quality, simhash, suffix_tree, token_store, winnowing
 from airshed.llm.neighbours import with_next
+from airshed.session import checkpoint_root
 from tests.llm import brute
 
 #: Made-up syllables of three invented languages.
@@ -147,6 +149,23 @@ def test_a_context_counts_however_large_the_corpus_is(spark):
     assert got[0][-1] > got[0][-2] / 3  # "fox" always follows "red", which is less than one token in a thousand
 
 
+def test_the_language_model_stores_less_than_the_texts(spark):
+    rng = random.Random(3)  # made-up texts, in which nearly every run of three words is new
+    words = [f"word{i}" for i in range(3000)]
+    rows = [(i, " ".join(rng.choices(words, [1 / (k + 1) for k in range(3000)], k=2000))) for i in range(100)]
+    sizes = lambda: {f: f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet") if f.is_file()}
+    before = sizes()
+    assert len(suffix_tree.score_corpus(spark.createDataFrame(rows, "doc_id bigint, text string"), F.lit(True)).collect()) == 100
+    assert 0 < sum(n for f, n in sizes().items() if f not in before) < sum(len(text) for _, text in rows)
+
+
+def test_order_of_small_and_large_numbers():
+    rng = np.random.default_rng(1)
+    for top in (1, 7, 2**40):
+        keys = rng.integers(0, top, (2, 500))
+        assert (suffix_tree._order(*keys) == np.lexsort(keys)).all()
+
+
 def test_winnowing_keeps_its_guarantee(docs, texts, none):
     rng = random.Random(3)
     for _ in range(30):
